@@ -21,7 +21,7 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     and other target rows stay.  Keys match by plain equality, so NULL keys never match.
     """
     keys = list(keys)
-    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
