@@ -8,6 +8,7 @@ of rows, which bounds the memory any later reader needs per file.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,29 +87,14 @@ def write_slices(
     )
 
 
-def load_year(
-    spark: SparkSession,
-    source: DataFrame,
-    path: str,
-    year: int,
-    schema=None,
-    max_rows_per_file: int = rules.MAX_ROWS_PER_FILE,
-) -> int:
-    """Load one yearly source into bronze, replacing that year's slice; returns rows written.
-
-    Column names are normalised to snake case and the year is stamped as ``source_year``.
-    An empty source is an error: dynamic overwrite would silently keep the old slice.
-    """
+def _prepared(source: DataFrame, year: int, schema) -> DataFrame:
     rows = normalize_column_names(source)
     if "source_year" in rows.columns:
         rows = rows.drop("source_year")
     rows = rows.withColumn("source_year", F.lit(year).cast("int"))
     if schema is not None:
         rows = conform_to(encode_text(rows), schema)
-    if rows.limit(1).count() == 0:
-        raise MissingSliceError(f"source for year {year} is missing or empty")
-    write_slices(rows, path, max_rows_per_file)
-    return spark.read.parquet(path).filter(F.col("source_year") == year).count()
+    return rows
 
 
 def load_years(
@@ -118,8 +104,33 @@ def load_years(
     schema=None,
     max_rows_per_file: int = rules.MAX_ROWS_PER_FILE,
 ) -> dict[int, int]:
-    """Load several yearly sources, one slice each; returns rows written per year."""
-    return {year: load_year(spark, df, path, year, schema, max_rows_per_file) for year, df in sources.items()}
+    """Load yearly sources into bronze, replacing each loaded year's slice; returns rows per year.
+
+    Column names are normalised to snake case and each year is stamped as
+    ``source_year``.  All years are checked first, in one aggregate: a missing or empty
+    source is an error before anything is written, because dynamic overwrite would
+    silently keep the old slice.  Then all years are written by one job.
+    """
+    years = sorted(sources)
+    rows = reduce(DataFrame.unionByName, [_prepared(sources[y], y, schema) for y in years])
+    counts = slice_counts(rows, years)
+    empty = [y for y, n in counts.items() if n == 0]
+    if empty:
+        raise MissingSliceError(f"source for year(s) {empty} is missing or empty")
+    write_slices(rows, path, max_rows_per_file)
+    return counts
+
+
+def load_year(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    year: int,
+    schema=None,
+    max_rows_per_file: int = rules.MAX_ROWS_PER_FILE,
+) -> int:
+    """Load one yearly source into bronze, replacing only that year's slice; returns rows written."""
+    return load_years(spark, {year: source}, path, schema, max_rows_per_file)[year]
 
 
 def read_bronze(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:

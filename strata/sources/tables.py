@@ -18,7 +18,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.combine import upsert_rows
@@ -28,6 +28,10 @@ log = logging.getLogger(__name__)
 
 _PREFIX = "v"
 _WIDTH = 6
+# Marker of a version made of several parts, written after every part has committed.
+_PARTS_MARKER = "_PARTS_COMMITTED"
+# Text of the error a write raises when its source repeats a key.
+_REPEATED_KEY = "merge source repeats key"
 
 
 class TableExistsError(RuntimeError):
@@ -72,7 +76,8 @@ class TableStore:
 
     def _current_entry(self, name: str) -> str | None:
         for _, entry in reversed(self._entries(name)):
-            if fs.exists(self.spark, f"{self.location(name)}/{entry}/_SUCCESS"):
+            folder = f"{self.location(name)}/{entry}"
+            if fs.exists(self.spark, f"{folder}/_SUCCESS") or fs.exists(self.spark, f"{folder}/{_PARTS_MARKER}"):
                 return entry
         return None
 
@@ -91,20 +96,41 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, part: str | None = None) -> DataFrame:
+        """The table's current rows (or one part of a version written with ``replace_parts``)."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version below {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path if part is None else f"{path}/{part}")
 
-    def _commit(self, name: str, df: DataFrame, created: bool, tag: str | None = None) -> WriteResult:
+    def _next_path(self, name: str, tag: str | None) -> str:
         versions = self._versions(name)
         # Skip past any folder a failed attempt left behind, committed or not.
         number = (versions[-1] + 1) if versions else 1
         folder = f"{_PREFIX}{number:0{_WIDTH}d}" + (f"-{tag}" if tag else "")
-        path = f"{self.location(name)}/{folder}"
+        return f"{self.location(name)}/{folder}"
+
+    def replace_parts(self, name: str, parts: dict[str, DataFrame], tag: str | None = None) -> dict[str, int]:
+        """Commit several data sets as one version: readers see all of them or none."""
+        path = self._next_path(name, tag)
+        rows = {}
+        for part, df in parts.items():
+            counter = Observation(f"rows_{part}")
+            df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{path}/{part}")
+            rows[part] = int(counter.get["rows"])
+        fs.touch(self.spark, f"{path}/{_PARTS_MARKER}")
+        log.info("table %s: committed parts %s at %s", name, rows, path)
+        return rows
+
+    def _commit(self, name: str, df: DataFrame, created: bool, tag: str | None = None) -> WriteResult:
+        path = self._next_path(name, tag)
         counter = Observation(f"rows_{name.replace('/', '_')}")
-        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        try:
+            df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        except Exception as error:
+            if _REPEATED_KEY in str(error):
+                raise DuplicateKeyError(f"{name}: {_REPEATED_KEY}") from error
+            raise
         rows = int(counter.get["rows"])
         log.info("table %s: committed %d rows at %s", name, rows, path)
         return WriteResult(name, path, rows, created)
@@ -126,22 +152,27 @@ class TableStore:
     def merge(self, name: str, source: DataFrame, keys: Sequence[str]) -> WriteResult:
         """Upsert ``source`` into the table on ``keys``: matched rows replaced whole, new rows added.
 
-        A source holding a key twice is rejected before anything is written.
+        A source holding a key twice fails the write, so nothing is committed.
         """
-        check_unique(source, keys)
         target = self.read(name)
-        return self._commit(name, upsert_rows(target, source, keys), created=False)
+        return self._commit(name, upsert_rows(target, unique_keys(source, keys), keys), created=False)
 
     def create_or_merge(self, name: str, df: DataFrame, keys: Sequence[str]) -> WriteResult:
         """Create the table on the first run, upsert into it on later runs."""
         if self.exists(name):
             return self.merge(name, df, keys)
-        check_unique(df, keys)
-        return self._commit(name, df, created=True)
+        return self._commit(name, unique_keys(df, keys), created=True)
+
 
+def unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with a check that fails the job reading it when some key occurs more than once.
 
-def check_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``DuplicateKeyError`` when some key occurs more than once (one aggregate, partial on the map side)."""
-    repeated = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise DuplicateKeyError(f"source repeats key {tuple(repeated[0][k] for k in keys)!r}")
+    The check is a count per key over a window partitioned by the keys, evaluated in the
+    same job as the write: a source already partitioned by its keys (the output of a
+    grouping or of a join on them) is neither shuffled nor computed a second time.
+    """
+    keys = list(keys)
+    repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    message = F.concat(F.lit(f"{_REPEATED_KEY} "), F.to_json(F.struct(*keys)))
+    checked = df.withColumn("_key_rows", repeats)
+    return checked.filter(F.when(F.col("_key_rows") > 1, F.raise_error(message)).otherwise(F.lit(True))).drop("_key_rows")

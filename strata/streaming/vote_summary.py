@@ -6,136 +6,87 @@ outside January to April contributes nothing, and the newest of the remaining sl
 winners is the vote.  A newer row can arrive before or after an older one, and long
 after its creation time, so nothing may be dropped for lateness.
 
-The stream is therefore keyed by vote id.  Per id, the state holds each slice's current
-winner; when a batch changes the id's vote, a retraction of the old contribution and an
-insertion of the new one are emitted as signed counts.  Each micro-batch's signed
-counts are summed per (post, year, month) and added to the stored summary, which is
-committed with the batch id as its tag, so a replayed batch is not added twice.
+Each micro-batch is applied as a small batch job (``foreachBatch``) over two stored data
+sets: ``state``, the current winner per (source_year, id), and ``summary``, the counts.
+For the ids the batch touches, the old winners are read from the state, the new winners
+are chosen from old winners plus the batch's rows, and the difference (the old vote's
+counts retracted, the new vote's counts added) is added to the summary.  Both data sets
+are committed together as one snapshot tagged with the batch id, so a batch replayed
+after a failure is recognised and not applied twice.  Everything runs as Spark joins
+and aggregations; no Python runs per row.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata import rules
+from strata.functions.conditional import fill_unknown
+from strata.operators.filters import filter_months
+from strata.operators.latest import keep_latest
+from strata.plans.silver import VOTE_TIE_ORDER
 from strata.sources.tables import TableStore
 
-SUMMARY = "streaming/vote_summary"
-DELTA_SCHEMA = "post_id long, year int, month int, upvotes long, downvotes long, total_votes long"
-STATE_SCHEMA = "slices string"
-_VALUE_COLUMNS = ("creation_us", "vote_type_id", "post_id", "user_id", "bounty_amount")
-
-
-def make_state_update(
-    first: int = rules.FIRST_MONTH,
-    last: int = rules.LAST_MONTH,
-    up_types: tuple[int, ...] = rules.UPVOTE_TYPES,
-    down_types: tuple[int, ...] = rules.DOWNVOTE_TYPES,
-    unknown: int = rules.UNKNOWN,
-):
-    """The per-id state function for ``applyInPandasWithState``.
-
-    It is a closure over plain values, so Python workers can run it without this
-    package being installed on them.
-    """
-    epoch = dt.datetime(1970, 1, 1)
-    up_set, down_set = frozenset(up_types), frozenset(down_types)
-
-    def rank(values) -> tuple:
-        # Sort key with NULL lowest.
-        return tuple((0, 0) if v is None else (1, v) for v in values)
-
-    def opt(v):
-        return None if v is None or pd.isna(v) else int(v)
-
-    def winner(slices: dict) -> tuple | None:
-        # Newest in-months slice winner; ties go to the later slice.
-        best = None
-        for year, row in slices.items():
-            ts = epoch + dt.timedelta(microseconds=row[0])
-            if not (first <= ts.month <= last):
-                continue
-            vtype = unknown if row[1] is None else row[1]
-            post = unknown if row[2] is None else row[2]
-            key = (row[0], int(year), vtype, post)
-            if best is None or key > best[0]:
-                best = (key, post, vtype, ts)
-        return best
-
-    def contribution(win, sign: int):
-        if win is None:
-            return None
-        _, post, vtype, ts = win
-        if post == unknown or vtype == unknown:
-            return None
-        return [post, ts.year, ts.month, sign * int(vtype in up_set), sign * int(vtype in down_set), sign]
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        slices: dict = json.loads(state.get[0]) if state.exists else {}
-        before = winner(slices)
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                candidate = [int(row.creation_us), opt(row.vote_type_id), opt(row.post_id), opt(row.user_id), opt(row.bounty_amount)]
-                year = str(int(row.source_year))
-                current = slices.get(year)
-                if current is None or rank(candidate) > rank(current):
-                    slices[year] = candidate
-        after = winner(slices)
-        state.update((json.dumps(slices),))
-        rows = []
-        if before != after:
-            for win, sign in ((before, -1), (after, 1)):
-                c = contribution(win, sign)
-                if c is not None:
-                    rows.append(c)
-        yield pd.DataFrame(rows, columns=["post_id", "year", "month", "upvotes", "downvotes", "total_votes"])
-
-    return update
-
-
-def signed_contributions(raw_votes: DataFrame, first: int = rules.FIRST_MONTH, last: int = rules.LAST_MONTH) -> DataFrame:
-    """Signed per-vote changes to the summary, from a stream (or batch) of raw votes."""
-    usable = raw_votes.filter(F.col("id").isNotNull() & F.col("creation_date").isNotNull()).select(
-        "id",
-        F.col("source_year").cast("int").alias("source_year"),
-        F.unix_micros("creation_date").alias("creation_us"),
-        *[F.col(c) for c in _VALUE_COLUMNS[1:]],
-    )
-    return usable.groupBy("id").applyInPandasWithState(
-        make_state_update(first, last), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+SNAPSHOT = "streaming/vote_summary"
+SUMMARY_SCHEMA = "post_id long, year int, month int, upvotes long, downvotes long, total_votes long"
+STATE_COLUMNS = ("id", "post_id", "vote_type_id", "creation_date", "user_id", "bounty_amount", "source_year")
+_COUNTS = ("upvotes", "downvotes", "total_votes")
+
+
+def slice_winners(rows: DataFrame) -> DataFrame:
+    """Newest row per (source_year, id), the rule of the per-slice deduplication."""
+    return keep_latest(rows.select(*STATE_COLUMNS), ["source_year", "id"], ["creation_date", *VOTE_TIE_ORDER])
+
+
+def vote_counts(winners: DataFrame, sign: int, first: int, last: int) -> DataFrame:
+    """Signed counts of the silver votes that slice winners make (one per id at most)."""
+    in_months = filter_months(winners, "creation_date", first, last)
+    votes = keep_latest(in_months, ["id"], ["creation_date", "source_year"])
+    post, vtype = fill_unknown("post_id"), fill_unknown("vote_type_id")
+    valid = votes.filter((post != rules.UNKNOWN) & (vtype != rules.UNKNOWN))
+    return valid.select(
+        post.cast("long").alias("post_id"),
+        F.year("creation_date").alias("year"),
+        F.month("creation_date").alias("month"),
+        (F.when(vtype.isin(list(rules.UPVOTE_TYPES)), 1).otherwise(0) * sign).cast("long").alias("upvotes"),
+        (F.when(vtype.isin(list(rules.DOWNVOTE_TYPES)), 1).otherwise(0) * sign).cast("long").alias("downvotes"),
+        F.lit(sign).cast("long").alias("total_votes"),
     )
 
 
-def add_to_summary(store: TableStore, delta: DataFrame, epoch_id: int) -> None:
-    """Add one batch's signed counts to the stored summary; a batch already committed is skipped."""
+def apply_batch(
+    store: TableStore, batch: DataFrame, epoch_id: int, first: int = rules.FIRST_MONTH, last: int = rules.LAST_MONTH
+) -> None:
+    """Apply one micro-batch of raw votes to the stored state and summary."""
     tag = f"e{epoch_id}"
-    if store.current_tag(SUMMARY) == tag:
+    if store.current_tag(SNAPSHOT) == tag:
         return
-    sums = delta.groupBy("post_id", "year", "month").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("upvotes", "downvotes", "total_votes")]
-    )
-    if store.exists(SUMMARY):
-        old = store.read(SUMMARY).alias("o")
-        joined = old.join(sums.alias("d"), ["post_id", "year", "month"], "full_outer")
-        merged = joined.select(
-            "post_id",
-            "year",
-            "month",
-            *[
-                (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("long").alias(c)
-                for c in ("upvotes", "downvotes", "total_votes")
-            ],
-        )
+    spark = batch.sparkSession
+    fresh = slice_winners(batch.filter(F.col("id").isNotNull() & F.col("creation_date").isNotNull()))
+    if store.exists(SNAPSHOT):
+        state, summary = store.read(SNAPSHOT, "state"), store.read(SNAPSHOT, "summary")
     else:
-        merged = sums
-    store.replace(SUMMARY, merged.filter(F.col("total_votes") != 0), tag=tag)
+        state = spark.createDataFrame([], fresh.schema)
+        summary = spark.createDataFrame([], SUMMARY_SCHEMA)
+    touched = fresh.select("id").distinct()
+    before = state.join(touched, "id", "left_semi").select(*STATE_COLUMNS)
+    after = slice_winners(before.unionByName(fresh))
+    delta = (
+        vote_counts(before, -1, first, last)
+        .unionByName(vote_counts(after, 1, first, last))
+        .groupBy("post_id", "year", "month")
+        .agg(*[F.sum(c).alias(c) for c in _COUNTS])
+    )
+    merged = summary.alias("o").join(delta.alias("d"), ["post_id", "year", "month"], "full_outer")
+    new_summary = merged.select(
+        "post_id",
+        "year",
+        "month",
+        *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("long").alias(c) for c in _COUNTS],
+    ).filter(F.col("total_votes") != 0)
+    new_state = state.join(touched, "id", "left_anti").select(*STATE_COLUMNS).unionByName(after)
+    store.replace_parts(SNAPSHOT, {"state": new_state, "summary": new_summary}, tag=tag)
 
 
 def run_vote_summary(
@@ -146,16 +97,23 @@ def run_vote_summary(
     first: int = rules.FIRST_MONTH,
     last: int = rules.LAST_MONTH,
 ) -> DataFrame:
-    """Process all available input into the stored summary; returns the summary table."""
+    """Process all available input into the stored summary; returns the summary."""
     store = TableStore(spark, lake_root)
+
+    def each_batch(df: DataFrame, epoch_id: int) -> None:
+        df.persist()
+        try:
+            apply_batch(store, df, epoch_id, first, last)
+        finally:
+            df.unpersist()
+
     query = (
-        signed_contributions(stream, first, last)
-        .writeStream.foreachBatch(lambda df, epoch: add_to_summary(store, df, epoch))
+        stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not store.exists(SUMMARY):
-        return spark.createDataFrame([], DELTA_SCHEMA)
-    return store.read(SUMMARY)
+    if not store.exists(SNAPSHOT):
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return store.read(SNAPSHOT, "summary")
