@@ -433,6 +433,54 @@ JOIN (SELECT source_year, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM
 
 DUPLICATE_REPORT = _duplicates("posts", "bronze_posts") + "\nUNION ALL\n" + _duplicates("votes", "bronze_votes")
 
+REQUIRE_NOT_NULL = f"SELECT {_VOTE_COLUMNS} FROM bronze_votes WHERE id IS NOT NULL AND creation_date IS NOT NULL"
+
+EXCLUDE_IDS = f"SELECT {_POST_COLUMNS} FROM bronze_posts WHERE id NOT IN ({_in(rules.ARTIFICIAL_POST_IDS)})"
+
+BOUNTY_VOTES = f"""SELECT {_VOTE_COLUMNS} FROM bronze_votes
+WHERE vote_type_id IN ({_in(rules.BOUNTY_TYPES)}) AND bounty_amount IS NOT NULL"""
+
+VALID_VOTES = f"""WITH {_SILVER_VOTES}
+SELECT post_id_clean AS post_id, vote_type_id_clean, creation_ts, creation_year,
+       strftime({_utc('creation_ts')}, '%Y-%m') AS year_month
+FROM silver_votes WHERE post_id_clean <> -1 AND vote_type_id_clean <> -1"""
+
+FILL_SENTINEL = f"""WITH {_LATEST_VOTE}
+SELECT CAST(source_year AS INTEGER) AS source_year, id, coalesce(post_id, -1) AS post_id_clean,
+       CAST(coalesce(vote_type_id, -1) AS INTEGER) AS vote_type_id_clean
+FROM latest_vote"""
+
+MASK_BY_TYPE = f"""WITH {_LATEST_VOTE}
+SELECT CAST(source_year AS INTEGER) AS source_year, id, vote_type_id,
+       CASE WHEN vote_type_id IN ({_in(rules.USER_KEEPING_TYPES)}) THEN coalesce(user_id, -1) ELSE -1 END AS user_id_clean
+FROM latest_vote"""
+
+IMPUTE_MEDIAN = f"""WITH {_CLEAN_VOTES}
+SELECT c.source_year, c.id, c.vote_type_id_clean, l.bounty_amount, c.bounty_amount_clean
+FROM clean_votes c JOIN latest_vote l ON c.source_year = l.source_year AND c.id = l.id
+WHERE c.vote_type_id_clean IN ({_in(rules.BOUNTY_TYPES)})"""
+
+DERIVE_DATE_PARTS = f"""WITH {_SILVER_VOTES}
+SELECT id, creation_ts, strftime({_utc('creation_ts')}, '%Y-%m-%d') AS creation_date_str,
+       CAST(year({_utc('creation_ts')}) AS INTEGER) AS creation_year,
+       CAST(month({_utc('creation_ts')}) AS INTEGER) AS creation_month
+FROM silver_votes"""
+
+LABEL_POST_TYPE = f"""{_BOTH}
+SELECT Id, PostTypeId, {_label('PostTypeId')} AS post_type FROM silver_posts"""
+
+LATEST_ACROSS_SLICES = f"""WITH {_CLEAN_VOTES}
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY id
+        ORDER BY creation_ts DESC, source_year DESC, vote_type_id_clean DESC, post_id_clean DESC,
+                 user_id_clean DESC, bounty_amount_clean DESC NULLS LAST) AS rn
+    FROM clean_votes WHERE month({_utc('creation_ts')}) BETWEEN {rules.FIRST_MONTH} AND {rules.LAST_MONTH})
+WHERE rn = 1"""
+
+FILTER_MONTHS_WITHOUT_LOAD_DATE = f"""WITH {_CLEAN_VOTES}
+SELECT * FROM clean_votes WHERE month({_utc('creation_ts')}) BETWEEN {rules.FIRST_MONTH} AND {rules.LAST_MONTH}"""
+
 # Jobs with a statement of every column they return.
 ORACLES: dict[str, str] = {
     "bounty_median_exact": BOUNTY_MEDIAN_EXACT,
@@ -477,6 +525,24 @@ ORACLES: dict[str, str] = {
     "latest_post": LATEST_POST,
     "conform_posts": CONFORM_POSTS,
     "streaming_vote_summary": VOTE_SUMMARY,
+    "replace_slice": BRONZE_RELOAD_POSTS,
+    "scan_parquet": BRONZE_VOTES_ROWS,
+    "conform_schema": CONFORM_POSTS,
+    "cast_functions": CONFORM_POSTS,
+    "sort_by_month": MONTHLY_DISTRIBUTION,
+    "row_count": LAYER_ROW_COUNTS,
+    "require_not_null": REQUIRE_NOT_NULL,
+    "exclude_ids": EXCLUDE_IDS,
+    "bounty_votes": BOUNTY_VOTES,
+    "valid_votes": VALID_VOTES,
+    "fill_sentinel": FILL_SENTINEL,
+    "mask_by_type": MASK_BY_TYPE,
+    "impute_median": IMPUTE_MEDIAN,
+    "derive_date_parts": DERIVE_DATE_PARTS,
+    "date_functions": DERIVE_DATE_PARTS,
+    "label_post_type": LABEL_POST_TYPE,
+    "latest_across_slices": LATEST_ACROSS_SLICES,
+    "union_slices": CLEAN_VOTES_WITHOUT_LOAD_DATE,
 }
 
 # Jobs checked on every column except the run time they stamp as load_date.
@@ -491,4 +557,7 @@ WITHOUT_LOAD_DATE: dict[str, str] = {
     "gold_preview": GOLD_PREVIEW_WITHOUT_LOAD_DATE,
     "lakehouse_refresh": VOTE_STATS_PER_POST_WITHOUT_LOAD_DATE,
     "lakehouse_refresh_rerun": VOTE_STATS_PER_POST_WITHOUT_LOAD_DATE,
+    "filter_months": FILTER_MONTHS_WITHOUT_LOAD_DATE,
+    "filter_report_year": VOTE_STATS_PER_POST_WITHOUT_LOAD_DATE,
+    "join_posts_votes": VOTE_STATS_ALL_YEARS_WITHOUT_LOAD_DATE,
 }

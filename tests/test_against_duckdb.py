@@ -4,17 +4,33 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import jobs, sql_checks
+from strata.plans import jobs, sql_checks, steps
 from strata.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
 
+# Names under which the same job is also registered.
+ALIASES = {
+    "replace_slice": "bronze_reload_posts",
+    "scan_parquet": "bronze_ingest_votes",
+    "conform_schema": "conform_posts",
+    "cast_functions": "conform_posts",
+    "sort_by_month": "monthly_distribution",
+    "row_count": "layer_row_counts",
+    "date_functions": "derive_date_parts",
+}
+
+
 def job(name):
-    return getattr(jobs, name, None) or getattr(streaming_jobs, name)
+    name = ALIASES.get(name, name)
+    for module in (jobs, steps, streaming_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
-ALL = sorted({**sql_checks.ORACLES, **sql_checks.WITHOUT_LOAD_DATE})
+ALL = sorted(n for n in {**sql_checks.ORACLES, **sql_checks.WITHOUT_LOAD_DATE} if n not in ALIASES)
 
 
 @pytest.mark.parametrize("name", ALL)
