@@ -332,8 +332,12 @@ def orphan_votes(votes: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def posts_without_votes(posts: DataFrame, votes: DataFrame) -> DataFrame:
-    """Silver posts that no valid vote names."""
-    voted = valid_votes(votes).select(F.col("post_id_clean").alias("Id"))
+    """Silver posts that no valid vote names.
+
+    The voted posts are made distinct first (a partial aggregate), so a post holding a
+    large share of all votes reaches the anti join as one row.
+    """
+    voted = valid_votes(votes).select(F.col("post_id_clean").alias("Id")).distinct()
     return posts.select("Id", "PostTypeId", "CreationDate").join(voted, "Id", "left_anti")
 
 
