@@ -121,6 +121,11 @@ def files_per_dataset(spark: SparkSession, input_dir: str) -> DataFrame:
     return manifest.files_per_dataset(_read(spark, input_dir, "bronze_files"), BRONZE_ROOT)
 
 
+def bronze_slices_present(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parquet files and bytes per bronze dataset and source year, 0 where a slice is missing."""
+    return manifest.slices_present(_read(spark, input_dir, "bronze_files"), BRONZE_ROOT, ["posts", "votes"], rules.SOURCE_YEARS)
+
+
 def scan_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Vote files per source year by the year token in their path."""
     return manifest.scan_year(_read(spark, input_dir, "bronze_files"), VOTES_ROOT, rules.SOURCE_YEARS)
@@ -249,6 +254,20 @@ def silver_posts_after_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     return second.store.read("silver/posts")
 
 
+def silver_posts_reload_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the republished 2023 posts file changes silver posts, per Id, before anything is merged.
+
+    Silver posts are built from bronze as it stands and again from bronze with its 2023
+    slice replaced by the republished file; each Id is 'insert', 'keep', 'same' or 'update'.
+    """
+    posts = _read(spark, input_dir, "bronze_posts")
+    reload = bronze.normalize_column_names(_read(spark, input_dir, "post_reload"))
+    reloaded = posts.filter(F.col("source_year") != 2023).unionByName(
+        bronze.conform_to(bronze.encode_text(reload.withColumn("source_year", F.lit(2023))), rules.BRONZE_POSTS_SCHEMA)
+    )
+    return change_report(silver_posts_frame(reloaded), silver_posts_frame(posts), ["Id"])
+
+
 def silver_votes_change_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How rebuilt silver votes would change the stored table, per id."""
     return change_report(_silver_votes(spark, input_dir), _read(spark, input_dir, "silver_votes_current"), ["id"])
@@ -389,6 +408,10 @@ def top_posts_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.top_posts_by_month(_gold_all_years(spark, input_dir))
 
 
+def vote_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.vote_trend(_gold_all_years(spark, input_dir))
+
+
 def post_score_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.post_score_history(_gold_all_years(spark, input_dir))
 

@@ -376,6 +376,24 @@ def vote_stats_by_type_month(gold: DataFrame) -> DataFrame:
     )
 
 
+def vote_trend(gold: DataFrame) -> DataFrame:
+    """Per post and month, the valid votes and their change from the post's previous month with votes.
+
+    ``previous_total`` and ``change`` are NULL on a post's first month; months without
+    votes have no row, so the previous month is the last one that had votes.
+    """
+    w = Window.partitionBy("post_id").orderBy("year", "month")
+    previous = F.lag("total_votes").over(w)
+    return gold.select(
+        "post_id",
+        "year",
+        "month",
+        "total_votes",
+        previous.alias("previous_total"),
+        (F.col("total_votes") - previous).alias("change"),
+    )
+
+
 def gold_preview(gold: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` gold rows in key order."""
     return gold.orderBy(*rules.GOLD_KEY).limit(n)

@@ -481,6 +481,47 @@ WHERE rn = 1"""
 FILTER_MONTHS_WITHOUT_LOAD_DATE = f"""WITH {_CLEAN_VOTES}
 SELECT * FROM clean_votes WHERE month({_utc('creation_ts')}) BETWEEN {rules.FIRST_MONTH} AND {rules.LAST_MONTH}"""
 
+VOTE_TREND = f"""{_BOTH},{_gold_cte(None)}
+SELECT post_id, year, month, total_votes,
+       lag(total_votes) OVER (PARTITION BY post_id ORDER BY year, month) AS previous_total,
+       total_votes - lag(total_votes) OVER (PARTITION BY post_id ORDER BY year, month) AS change
+FROM gold"""
+
+BRONZE_SLICES_PRESENT = "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS dataset, {y} AS year,
+       count(*) FILTER (WHERE path IS NOT NULL) AS files, CAST(coalesce(sum(length), 0) AS BIGINT) AS total_bytes
+FROM (SELECT path, length FROM bronze_files
+      WHERE starts_with(path, '{_ROOT}{d}/') AND ends_with(path, '.parquet')
+        AND regexp_matches(substr(path, {len(_ROOT) + len(d) + 2}), '(^|[/_.]){y}([/_.]|$)'))"""
+    for d in ("posts", "votes")
+    for y in rules.SOURCE_YEARS
+)
+
+_RELOADED_POSTS = f"""reloaded AS (
+    SELECT {_POST_COLUMNS} FROM bronze_posts WHERE source_year <> 2023
+    UNION ALL
+    SELECT {_RELOAD_AS_BRONZE}, CAST(2023 AS INTEGER) AS source_year FROM ({NORMALIZE_COLUMN_NAMES})
+)"""
+_SILVER_POST_VALUES = [dst for _, dst, _ in rules.POST_CONFORM_RULES if dst != "Id"] + ["creation_date_str", "year", "rank"]
+
+def _silver_posts_from(source: str, name: str) -> str:
+    """The silver posts CTEs over another raw posts relation, the last one named ``name``."""
+    return (
+        _SILVER_POSTS.replace("bronze_posts", source)
+        .replace("latest_post", f"{name}_latest")
+        .replace("clean_posts", f"{name}_clean")
+        .replace("silver_posts AS", f"{name} AS")
+    )
+
+
+SILVER_POSTS_RELOAD_CHANGES = f"""WITH {_RELOADED_POSTS},
+{_silver_posts_from("bronze_posts", "old_posts")},
+{_silver_posts_from("reloaded", "new_posts")}
+SELECT coalesce(s.Id, t.Id) AS Id,
+       CASE WHEN t.Id IS NULL THEN 'insert' WHEN s.Id IS NULL THEN 'keep'
+            WHEN {_same('s', 't', _SILVER_POST_VALUES)} THEN 'same' ELSE 'update' END AS change
+FROM new_posts s FULL OUTER JOIN old_posts t ON s.Id = t.Id"""
+
 # Jobs with a statement of every column they return.
 ORACLES: dict[str, str] = {
     "bounty_median_exact": BOUNTY_MEDIAN_EXACT,
@@ -543,6 +584,9 @@ ORACLES: dict[str, str] = {
     "label_post_type": LABEL_POST_TYPE,
     "latest_across_slices": LATEST_ACROSS_SLICES,
     "union_slices": CLEAN_VOTES_WITHOUT_LOAD_DATE,
+    "vote_trend": VOTE_TREND,
+    "bronze_slices_present": BRONZE_SLICES_PRESENT,
+    "silver_posts_reload_changes": SILVER_POSTS_RELOAD_CHANGES,
 }
 
 # Jobs checked on every column except the run time they stamp as load_date.

@@ -59,3 +59,32 @@ def scan_year(listing: DataFrame, dataset_root: str, years: Iterable[int]) -> Da
     matches = F.array(*[F.when(rest.rlike(year_token(y)), F.lit(y)) for y in years])
     found = listing.filter(inside).select("path", F.explode(matches).alias("year"))
     return found.filter(F.col("year").isNotNull()).select("path", F.col("year").cast("int").alias("year"))
+
+
+def slices_present(listing: DataFrame, root: str, datasets, years: Iterable[int]) -> DataFrame:
+    """Parquet files and bytes per (dataset, year) found by the year token below each dataset's folder.
+
+    One row per requested dataset and year, with 0 files where nothing was found, so a
+    missing slice shows before silver runs.
+    """
+    root = root if root.endswith("/") else root + "/"
+    years = list(years)
+    parts = []
+    for dataset in datasets:
+        found = scan_year(listing, f"{root}{dataset}/", years).join(listing.select("path", "length"), "path")
+        parts.append(found.select(F.lit(dataset).alias("dataset"), "year", "length"))
+    files = parts[0]
+    for p in parts[1:]:
+        files = files.unionByName(p)
+    counted = files.groupBy("dataset", "year").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("total_bytes")
+    )
+    wanted = listing.sparkSession.createDataFrame(
+        [(d, y) for d in datasets for y in years], "dataset string, year int"
+    )
+    return wanted.join(counted, ["dataset", "year"], "left").select(
+        "dataset",
+        "year",
+        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
+        F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes"),
+    )
