@@ -62,11 +62,11 @@ def _refresh(spark: SparkSession, input_dir: str, **kw) -> Refresh:
 
 
 def _silver_votes(spark, input_dir) -> DataFrame:
-    return silver_votes_frame(_read(spark, input_dir, "bronze_votes"))
+    return silver_votes_frame(_read(spark, input_dir, "bronze_votes"), years=rules.SOURCE_YEARS)
 
 
 def _silver_posts(spark, input_dir) -> DataFrame:
-    return silver_posts_frame(_read(spark, input_dir, "bronze_posts"))
+    return silver_posts_frame(_read(spark, input_dir, "bronze_posts"), years=rules.SOURCE_YEARS)
 
 
 def _gold_all_years(spark, input_dir) -> DataFrame:
@@ -334,7 +334,8 @@ def posts_without_votes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     posts, votes = _read(spark, input_dir, "bronze_posts"), _read(spark, input_dir, "bronze_votes")
-    sp, sv = silver_posts_frame(posts), silver_votes_frame(votes)
+    sp = silver_posts_frame(posts, years=rules.SOURCE_YEARS)
+    sv = silver_votes_frame(votes, years=rules.SOURCE_YEARS)
     return reports.row_counts(
         {
             "bronze_posts": posts,

@@ -123,12 +123,12 @@ class Refresh:
     def silver_posts_rows(self) -> DataFrame:
         raw = self._bronze(self.bronze_posts, "bronze posts")
         s = self.settings
-        return silver_posts_frame(raw, self.load_ts, s.first_month, s.last_month)
+        return silver_posts_frame(raw, self.load_ts, s.first_month, s.last_month, years=s.source_years)
 
     def silver_votes_rows(self) -> DataFrame:
         raw = self._bronze(self.bronze_votes, "bronze votes")
         s = self.settings
-        return silver_votes_frame(raw, self.load_ts, s.first_month, s.last_month)
+        return silver_votes_frame(raw, self.load_ts, s.first_month, s.last_month, years=s.source_years)
 
     def build_silver_posts(self) -> WriteResult | None:
         if self.done(SILVER_POSTS):

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import rules
@@ -94,8 +94,8 @@ def clean_votes(
     )
 
 
-def _convert(source: str, kind: str):
-    c = F.col(source)
+def _convert(source: str | Column, kind: str) -> Column:
+    c = F.col(source) if isinstance(source, str) else source
     if kind == "int":
         return c.try_cast("int")
     if kind == "text":
@@ -146,13 +146,33 @@ def clean_posts(
     )
 
 
+def _slice_winners(usable: DataFrame, years: Iterable[int], fields: list[Column]) -> DataFrame:
+    """Per id, the winning row of each slice as a struct column ``_w<year>`` (NULL when absent).
+
+    One aggregate keyed by id alone: partial on the map side, then a single shuffle by id
+    serves both the per-slice and the cross-slice choice.
+    """
+    return usable.groupBy("id").agg(
+        *[F.max(F.when(F.col("source_year") == y, F.struct(*fields))).alias(f"_w{y}") for y in years]
+    )
+
+
 def silver_votes_frame(
     raw_votes: DataFrame,
     load_ts: dt.datetime | None = None,
     first_month: int = rules.FIRST_MONTH,
     last_month: int = rules.LAST_MONTH,
+    years: Iterable[int] | None = None,
 ) -> DataFrame:
-    """Silver votes: cleaned slices, months kept, newest row per id across slices, ``rank`` = 1."""
+    """Silver votes: cleaned slices, months kept, newest row per id across slices, ``rank`` = 1.
+
+    With the slice ``years`` known (rows of other slices are left out), both choices use
+    one shuffle by id: each slice's winner is a conditional ``max(struct)``, and the month
+    filter and the choice across slices are expressions on those winners.  Without
+    ``years`` the slices are discovered from the data with two aggregates.
+    """
+    if years is not None:
+        return _silver_votes_one_shuffle(raw_votes, list(years), load_ts, first_month, last_month)
     cleaned = filter_months(clean_votes(raw_votes, load_ts), "creation_ts", first_month, last_month)
     latest = keep_latest(
         cleaned,
@@ -162,17 +182,97 @@ def silver_votes_frame(
     return latest.select(*[c for c in rules.SILVER_VOTES_COLUMNS if c != "rank"], F.lit(1).alias("rank"))
 
 
+def _silver_votes_one_shuffle(
+    raw_votes: DataFrame, years: list[int], load_ts: dt.datetime | None, first: int, last: int
+) -> DataFrame:
+    medians = bounty_medians(raw_votes, every_slice=False)
+    usable = require_not_null(raw_votes, ["id", "creation_date"]).filter(F.col("source_year").isin(years))
+    fields = [F.col(c) for c in ("creation_date", *VOTE_TIE_ORDER)]
+    per_id = _slice_winners(usable, years, fields)
+    candidates = []
+    for y in years:
+        w = F.col(f"_w{y}")
+        vtype = w["vote_type_id"]
+        # The slice's median as a scalar subquery: one value per slice, no join.
+        median = medians.filter(F.col("source_year") == y).select(F.max("median")).scalar()
+        cleaned = F.struct(
+            w["creation_date"].alias("creation_ts"),
+            F.lit(y).alias("source_year"),
+            fill_unknown(vtype).cast("int").alias("vote_type_id_clean"),
+            fill_unknown(w["post_id"]).cast("long").alias("post_id_clean"),
+            mask_by_type(w["user_id"], vtype, rules.USER_KEEPING_TYPES).cast("long").alias("user_id_clean"),
+            F.when(vtype.isin(list(rules.BOUNTY_TYPES)), F.coalesce(w["bounty_amount"], median, F.lit(0)))
+            .cast("long")
+            .alias("bounty_amount_clean"),
+        )
+        candidates.append(F.when(F.month(w["creation_date"]).between(first, last), cleaned))
+    best = per_id.select("id", F.array_max(F.array(*candidates)).alias("_v")).filter(F.col("_v").isNotNull())
+    v = F.col("_v")
+    return best.select(
+        F.col("id").cast("long").alias("id"),
+        v["post_id_clean"].alias("post_id_clean"),
+        v["vote_type_id_clean"].alias("vote_type_id_clean"),
+        v["creation_ts"].alias("creation_ts"),
+        utc_date_text(v["creation_ts"]).alias("creation_date_str"),
+        F.year(v["creation_ts"]).alias("creation_year"),
+        load_stamp(load_ts).alias("load_date"),
+        v["user_id_clean"].alias("user_id_clean"),
+        v["bounty_amount_clean"].alias("bounty_amount_clean"),
+        F.lit(1).alias("rank"),
+    )
+
+
+def _silver_posts_one_shuffle(
+    raw_posts: DataFrame,
+    years: list[int],
+    load_ts: dt.datetime | None,
+    first: int,
+    last: int,
+    artificial_ids: Iterable[int],
+) -> DataFrame:
+    usable = exclude_ids(raw_posts, "id", artificial_ids).filter(F.col("source_year").isin(years))
+    raw_columns = [c for c in usable.columns if c not in ("id", "source_year")]
+    fields = [post_activity(usable).alias("_activity"), *[F.col(c) for c in raw_columns]]
+    per_id = _slice_winners(usable, years, fields)
+    candidates = []
+    for y in years:
+        w = F.col(f"_w{y}")
+        converted = [
+            _convert(w[src], kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES if src != "id"
+        ]
+        # LastActivityDate (NULL lowest) first, then the later slice, decide across slices.
+        cleaned = F.struct(w["last_activity_date"].alias("_rank_activity"), F.lit(y).alias("_rank_year"), *converted)
+        candidates.append(F.when(F.month(w["creation_date"]).between(first, last), cleaned))
+    best = per_id.select("id", F.array_max(F.array(*candidates)).alias("_v")).filter(F.col("_v").isNotNull())
+    v = F.col("_v")
+    names = [dst for src, dst, _ in rules.POST_CONFORM_RULES if src != "id"]
+    return best.select(
+        F.col("id").alias("Id"),
+        *[v[n].alias(n) for n in names],
+        utc_date_text(v["CreationDate"]).alias("creation_date_str"),
+        F.year(v["CreationDate"]).alias("year"),
+        load_stamp(load_ts).alias("load_date"),
+        F.lit(1).alias("rank"),
+    )
+
+
 def silver_posts_frame(
     raw_posts: DataFrame,
     load_ts: dt.datetime | None = None,
     first_month: int = rules.FIRST_MONTH,
     last_month: int = rules.LAST_MONTH,
+    years: Iterable[int] | None = None,
+    artificial_ids: Iterable[int] = rules.ARTIFICIAL_POST_IDS,
 ) -> DataFrame:
     """Silver posts: cleaned slices, posts created in the months kept, latest version per Id.
 
     Across slices the greatest ``LastActivityDate`` wins, NULL losing to any value (there
-    is no fallback to the creation time here); ties go to the later slice.
+    is no fallback to the creation time here); ties go to the later slice.  With the
+    slice ``years`` known, one shuffle by id serves both choices (see
+    ``silver_votes_frame``); post text then crosses the network once.
     """
-    cleaned = filter_months(clean_posts(raw_posts, load_ts), "CreationDate", first_month, last_month)
+    if years is not None:
+        return _silver_posts_one_shuffle(raw_posts, list(years), load_ts, first_month, last_month, artificial_ids)
+    cleaned = filter_months(clean_posts(raw_posts, load_ts, artificial_ids), "CreationDate", first_month, last_month)
     latest = keep_latest(cleaned, ["Id"], ["LastActivityDate", "source_year"])
     return latest.select(*[c for c in cleaned.columns if c != "source_year"], F.lit(1).alias("rank"))

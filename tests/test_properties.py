@@ -61,3 +61,12 @@ def test_rerun_with_a_fixed_load_time_changes_nothing(spark, sf0001, scratch):
     for table, rows in first.items():
         assert sorted(map(repr, spark_rows(store.read(table)))) == rows, table
     assert spark.read.parquet(f"{scratch}/bronze/votes").count() == bronze_first
+
+
+def test_one_shuffle_silver_equals_the_two_step_plan(spark, odd):
+    posts, votes = raw(spark, odd)
+    for frame, df in ((silver_posts_frame, posts), (silver_votes_frame, votes)):
+        two = frame(df, LOAD)
+        one = frame(df, LOAD, years=rules.SOURCE_YEARS)
+        assert one.columns == two.columns
+        assert sorted(map(repr, spark_rows(one))) == sorted(map(repr, spark_rows(two)))
