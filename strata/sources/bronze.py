@@ -47,8 +47,12 @@ def encode_text(df: DataFrame, columns: Iterable[str] = rules.POST_TEXT_COLUMNS)
 
 
 def conform_to(df: DataFrame, schema) -> DataFrame:
-    """Select ``schema``'s columns in its order and types (explicit casts, e.g. for widened ids)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select ``schema``'s columns in its order and types (explicit casts, e.g. for widened ids).
+
+    Values that do not convert (text such as 'x' for a number or a time, out-of-range
+    numbers) become NULL instead of failing the load.
+    """
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def slice_counts(df: DataFrame, years: Iterable[int]) -> dict[int, int]:

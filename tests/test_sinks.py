@@ -107,3 +107,27 @@ def test_failed_write_is_never_visible(spark, scratch):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "a")]
     store.replace("t", spark.createDataFrame([(5, "e")], "k int, v string"))
     assert [tuple(r) for r in store.read("t").collect()] == [(5, "e")]
+
+
+def test_bad_values_become_null_on_load(spark, scratch):
+    # Made-up source rows whose score and date are not numbers or times.
+    rows = [("1", "x", "2023-01-02 00:00:00"), ("2", "5", "not a date")]
+    src = spark.createDataFrame(rows, "Id string, Score string, CreationDate string")
+    schema = spark.createDataFrame([], "id bigint, score bigint, creation_date timestamp, source_year int").schema
+    path = f"{scratch}/bronze"
+    bronze.load_year(spark, src, path, 2023, schema)
+    got = sorted((r.id, r.score, r.creation_date) for r in spark.read.parquet(path).collect())
+    assert got == [(1, None, dt.datetime(2023, 1, 2)), (2, 5, None)]
+
+
+def test_refresh_fails_on_a_missing_year(spark, sf0001, scratch):
+    from strata.plans.refresh import Refresh, split_years
+
+    posts = spark.read.parquet(f"{sf0001}/bronze_posts.parquet")
+    votes = spark.read.parquet(f"{sf0001}/bronze_votes.parquet")
+    only_2022 = {2022: split_years(votes, [2022])[2022]}
+    with pytest.raises(bronze.MissingSliceError):
+        Refresh(spark, scratch).run(split_years(posts, rules.SOURCE_YEARS), only_2022)
+    empty_2023 = {**only_2022, 2023: votes.limit(0).drop("source_year")}
+    with pytest.raises(bronze.MissingSliceError):
+        Refresh(spark, scratch).run(split_years(posts, rules.SOURCE_YEARS), empty_2023)
