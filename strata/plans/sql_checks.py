@@ -4,7 +4,7 @@ Each statement is a second formulation of a job, in DuckDB's dialect, used to ch
 Spark plans: the views are the input tables under their own names (``bronze_posts``,
 ``bronze_votes``, ...).  Jobs whose rows carry the run time as ``load_date`` have
 statements for every other column, named ``..._WITHOUT_LOAD_DATE``; those are not
-listed in ``ORACLES``, since no outside statement can know the run time.
+listed in ``STATEMENTS``, since no outside statement can know the run time.
 """
 
 from __future__ import annotations
@@ -523,7 +523,7 @@ SELECT coalesce(s.Id, t.Id) AS Id,
 FROM new_posts s FULL OUTER JOIN old_posts t ON s.Id = t.Id"""
 
 # Jobs with a statement of every column they return.
-ORACLES: dict[str, str] = {
+STATEMENTS: dict[str, str] = {
     "bounty_median_exact": BOUNTY_MEDIAN_EXACT,
     "monthly_vote_totals": MONTHLY_VOTE_TOTALS,
     "top_posts_by_month": TOP_POSTS_BY_MONTH,

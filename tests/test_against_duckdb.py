@@ -30,12 +30,12 @@ def job(name):
     raise KeyError(name)
 
 
-ALL = sorted(n for n in {**sql_checks.ORACLES, **sql_checks.WITHOUT_LOAD_DATE} if n not in ALIASES)
+ALL = sorted(n for n in {**sql_checks.STATEMENTS, **sql_checks.WITHOUT_LOAD_DATE} if n not in ALIASES)
 
 
 @pytest.mark.parametrize("name", ALL)
 def test_job_matches_duckdb_sf001(spark, sf001, name):
-    sql = sql_checks.ORACLES.get(name) or sql_checks.WITHOUT_LOAD_DATE[name]
+    sql = sql_checks.STATEMENTS.get(name) or sql_checks.WITHOUT_LOAD_DATE[name]
     assert_same_rows(job(name)(spark, sf001), duck(sf001), sql)
 
 
@@ -61,7 +61,7 @@ ODD = [
 
 @pytest.mark.parametrize("name", ODD)
 def test_job_matches_duckdb_odd_rows(spark, odd, name):
-    sql = sql_checks.ORACLES.get(name) or sql_checks.WITHOUT_LOAD_DATE[name]
+    sql = sql_checks.STATEMENTS.get(name) or sql_checks.WITHOUT_LOAD_DATE[name]
     assert_same_rows(job(name)(spark, odd), duck(odd), sql)
 
 
