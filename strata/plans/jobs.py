@@ -142,26 +142,31 @@ def bronze_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and NULL values of every column of the raw posts and votes."""
     return reports.null_profile(
         {"bronze_posts": _read(spark, input_dir, "bronze_posts"), "bronze_votes": _read(spark, input_dir, "bronze_votes")}
     )
 
 
 def duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per dataset and slice: raw rows, rows without id, distinct ids, repeated-id rows and exact repeats."""
     return reports.duplicate_report(
         {"posts": _read(spark, input_dir, "bronze_posts"), "votes": _read(spark, input_dir, "bronze_votes")}
     )
 
 
 def late_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw votes filed under another year than the UTC year they were cast, by file year and vote year."""
     return reports.late_votes(_read(spark, input_dir, "bronze_votes"))
 
 
 def vote_type_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw votes per file year and vote type, with how many carry a user or a bounty."""
     return reports.vote_type_mix(_read(spark, input_dir, "bronze_votes"))
 
 
 def invalid_text_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw post text values that are not valid UTF-8, one row per raw row and column."""
     return reports.invalid_text_rows(_read(spark, input_dir, "bronze_posts"))
 
 
@@ -183,36 +188,44 @@ def quarantine_posts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bounty_median_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact lower median bounty of each raw vote slice, the value silver fills missing bounties with."""
     return bounty_medians(_read(spark, input_dir, "bronze_votes"))
 
 
 def bounty_median_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median bounty of each raw vote slice, within a rank error of 0.1."""
     return bounty_medians(_read(spark, input_dir, "bronze_votes"), rank_error=rules.MEDIAN_RANK_ERROR)
 
 
 def latest_vote(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Newest raw row of each vote id within each slice, values untouched."""
     return latest_vote_rows(_read(spark, input_dir, "bronze_votes"))
 
 
 def latest_post(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Most recently active raw row of each post id within each slice, values untouched."""
     return latest_post_rows(_read(spark, input_dir, "bronze_posts")).select(
         F.col("source_year").cast("int").alias("source_year"), "id", "creation_date", "last_activity_date", "score"
     )
 
 
 def clean_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each raw vote slice cleaned: newest row per id, unknowns as -1, users and bounties masked by type, bounties imputed."""
     return clean_vote_slices(_read(spark, input_dir, "bronze_votes"))
 
 
 def clean_posts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each raw post slice cleaned: artificial and missing ids dropped, latest version per id, columns typed and decoded."""
     return clean_post_slices(_read(spark, input_dir, "bronze_posts"))
 
 
 def conform_posts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every raw post row with the silver names and types, nothing dropped."""
     return conform_post_rows(_read(spark, input_dir, "bronze_posts"))
 
 
 def monthly_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cleaned posts and votes each slice keeps per month, January to April."""
     return reports.monthly_distribution(
         clean_post_slices(_read(spark, input_dir, "bronze_posts")),
         clean_vote_slices(_read(spark, input_dir, "bronze_votes")),
@@ -220,6 +233,7 @@ def monthly_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cross_slice_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Vote ids cleaned in both slices, their two times and the slice whose row wins."""
     return reports.cross_slice_conflicts(clean_vote_slices(_read(spark, input_dir, "bronze_votes")))
 
 
@@ -277,62 +291,77 @@ def silver_votes_change_report(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def vote_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Up, down and all valid votes per post, year and month over silver votes."""
     return summarize_votes(_silver_votes(spark, input_dir))
 
 
 def monthly_vote_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Site-wide up, down and all valid votes per month, with the distinct posts voted on."""
     return reports.monthly_vote_totals(_silver_votes(spark, input_dir))
 
 
 def approx_distinct_voted_posts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Valid votes per month and an estimate of the distinct posts voted on."""
     return reports.approx_distinct_voted_posts(_silver_votes(spark, input_dir))
 
 
 def vote_count_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of monthly votes per post, per year."""
     return reports.vote_count_quantiles(_silver_votes(spark, input_dir))
 
 
 def bounty_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bounty starts and closes per month: votes, total and largest cleaned amount."""
     return reports.bounty_summary(_silver_votes(spark, input_dir))
 
 
 def favorite_voters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Favourite votes per known user and the distinct posts each marked."""
     return reports.favorite_voters(_silver_votes(spark, input_dir))
 
 
 def top_voted_posts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 posts with most valid votes and their share of all valid votes."""
     return reports.top_voted_posts(_silver_votes(spark, input_dir))
 
 
 def question_answer_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per silver question, its silver answers and whether it names an accepted answer."""
     return reports.question_answer_stats(_silver_posts(spark, input_dir))
 
 
 def unanswered_questions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver questions no silver answer points to."""
     return reports.unanswered_questions(_silver_posts(spark, input_dir))
 
 
 def accepted_answer_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each accepted answer a silver post names exists and answers that post."""
     return reports.accepted_answer_check(_silver_posts(spark, input_dir))
 
 
 def tag_post_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver posts carrying each tag, per year."""
     return reports.tag_post_counts(_silver_posts(spark, input_dir))
 
 
 def posts_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver posts per post type label."""
     return reports.posts_by_type(_silver_posts(spark, input_dir))
 
 
 def orphan_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Valid votes whose post is not in silver posts, which gold drops, per post."""
     return reports.orphan_votes(_silver_votes(spark, input_dir), _silver_posts(spark, input_dir))
 
 
 def posts_without_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver posts no valid vote names, which therefore have no gold row."""
     return reports.posts_without_votes(_silver_posts(spark, input_dir), _silver_votes(spark, input_dir))
 
 
 def layer_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows at each stage of one refresh, from bronze to gold."""
     posts, votes = _read(spark, input_dir, "bronze_posts"), _read(spark, input_dir, "bronze_votes")
     sp = silver_posts_frame(posts, years=rules.SOURCE_YEARS)
     sv = silver_votes_frame(votes, years=rules.SOURCE_YEARS)
@@ -383,11 +412,13 @@ def vote_stats_sql(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Row counts of the stored gold table and its SQL twin, and whether they agree."""
     refresh = _gold_and_twin(spark, input_dir)
     return reports.reconcile_counts(refresh.store.read(GOLD), refresh.store.read(GOLD_TWIN))
 
 
 def twin_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Gold keys where the stored gold table and its SQL twin disagree (empty when both are right)."""
     refresh = _gold_and_twin(spark, input_dir)
     return key_diff(refresh.store.read(GOLD), refresh.store.read(GOLD_TWIN), rules.GOLD_KEY)
 
@@ -398,22 +429,27 @@ def gold_change_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def gold_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first 20 rows of the 2023 gold table in key order."""
     return reports.gold_preview(_gold(spark, input_dir))
 
 
 def vote_stats_by_type_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2023 gold table summed per post type and month."""
     return reports.vote_stats_by_type_month(_gold(spark, input_dir))
 
 
 def top_posts_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten posts with the highest net votes in each month, from all years of gold."""
     return reports.top_posts_by_month(_gold_all_years(spark, input_dir))
 
 
 def vote_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per post and month, valid votes and the change from the post's previous month with votes."""
     return reports.vote_trend(_gold_all_years(spark, input_dir))
 
 
 def post_score_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Running net votes of each post over its months, from all years of gold."""
     return reports.post_score_history(_gold_all_years(spark, input_dir))
 
 

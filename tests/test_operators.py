@@ -6,7 +6,6 @@ import random
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions.math import ratio_half_up
 from strata.functions.text import decode_utf8, snake_case, tag_array
