@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files strata.zip -m strata vote_stats_per_post /data/input /data/out/gold
+    spark-submit --py-files strata.zip strata/__main__.py vote_stats_per_post /data/input /data/out/gold
     python -m strata --list
 """
 
