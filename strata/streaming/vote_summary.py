@@ -14,6 +14,10 @@ counts retracted, the new vote's counts added) is added to the summary.  Both da
 are committed together as one snapshot tagged with the batch id, so a batch replayed
 after a failure is recognised and not applied twice.  Everything runs as Spark joins
 and aggregations; no Python runs per row.
+
+Each batch rewrites the state and the summary whole, so the cost of a batch grows with
+the state (one row per vote id and slice) as well as with the batch; large triggers
+(``maxFilesPerTrigger`` of many files) keep the number of rewrites small.
 """
 
 from __future__ import annotations
