@@ -25,7 +25,7 @@ from strata.plans.common import run_time
 from strata.plans.gold import vote_stats, vote_stats_sql
 from strata.plans.silver import silver_posts_frame, silver_votes_frame
 from strata.session import prepare_session
-from strata.sources import bronze, fs
+from strata.sources import bronze, fs, schema
 from strata.sources.tables import TableStore, WriteResult
 
 log = logging.getLogger(__name__)
@@ -115,18 +115,20 @@ class Refresh:
             log.info("refresh %s: %s wrote %s rows per year", self.run_id, dataset, counts)
             self._mark(dataset)
 
-    def _bronze(self, path: str, what: str) -> DataFrame:
+    def _bronze(self, path: str, what: str, expected) -> DataFrame:
+        """Bronze rows of the source years, after checking the columns and that every year has rows."""
         df = bronze.read_bronze(self.spark, path, self.settings.source_years)
+        schema.schema_report(self.spark, {what: df}, {what: expected})
         bronze.require_slices(df, self.settings.source_years, what)
         return df
 
     def silver_posts_rows(self) -> DataFrame:
-        raw = self._bronze(self.bronze_posts, "bronze posts")
+        raw = self._bronze(self.bronze_posts, "bronze posts", rules.BRONZE_POSTS_SCHEMA)
         s = self.settings
         return silver_posts_frame(raw, self.load_ts, s.first_month, s.last_month, years=s.source_years)
 
     def silver_votes_rows(self) -> DataFrame:
-        raw = self._bronze(self.bronze_votes, "bronze votes")
+        raw = self._bronze(self.bronze_votes, "bronze votes", rules.BRONZE_VOTES_SCHEMA)
         s = self.settings
         return silver_votes_frame(raw, self.load_ts, s.first_month, s.last_month, years=s.source_years)
 

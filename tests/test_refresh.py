@@ -55,3 +55,12 @@ def test_snapshot_parts_commit_together(spark, scratch):
         store.replace_parts("s", {"a": spark.createDataFrame([(3,)], "k int"), "b": bad}, tag="e1")
     assert store.current_tag("s") == "e0"
     assert [r.k for r in store.read("s", "a").collect()] == [1]
+
+
+def test_silver_stops_on_a_changed_bronze_schema(spark, sf0001, scratch):
+    from strata.sources.schema import SchemaMismatchError
+
+    votes = spark.read.parquet(f"{sf0001}/bronze_votes.parquet").withColumn("user_id", F.col("user_id").cast("string"))
+    votes.write.partitionBy("source_year").parquet(f"{scratch}/bronze/votes")
+    with pytest.raises(SchemaMismatchError):
+        Refresh(spark, scratch).build_silver_votes()
