@@ -103,6 +103,15 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version below {self.root}")
         return self.spark.read.parquet(path if part is None else f"{path}/{part}")
 
+    def register_view(self, name: str, view: str | None = None) -> str:
+        """Make the table's current version queryable by name in SQL (a session temp view).
+
+        The view is pinned to the version current now; call again after a new commit.
+        """
+        view = view or name.replace("/", "_")
+        self.read(name).createOrReplaceTempView(view)
+        return view
+
     def _next_path(self, name: str, tag: str | None) -> str:
         versions = self._versions(name)
         # Skip past any folder a failed attempt left behind, committed or not.

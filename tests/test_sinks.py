@@ -131,3 +131,12 @@ def test_refresh_fails_on_a_missing_year(spark, sf0001, scratch):
     empty_2023 = {**only_2022, 2023: votes.limit(0).drop("source_year")}
     with pytest.raises(bronze.MissingSliceError):
         Refresh(spark, scratch).run(split_years(posts, rules.SOURCE_YEARS), empty_2023)
+
+
+def test_tables_can_be_queried_by_name(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.create("silver/posts", spark.createDataFrame([(1, "a"), (2, "b")], "Id long, Title string"))
+    view = store.register_view("silver/posts")
+    assert view == "silver_posts"
+    assert spark.sql("SELECT count(*) AS n FROM silver_posts").collect()[0].n == 2
+    assert spark.table("silver_posts").columns == ["Id", "Title"]
