@@ -65,6 +65,7 @@ class Refresh:
     bronze_posts: str | None = None
     bronze_votes: str | None = None
     written: dict[str, int] = field(default_factory=dict)
+    loaded: dict[str, dict[int, int]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         prepare_session(self.spark)
@@ -112,6 +113,7 @@ class Refresh:
                 raise bronze.MissingSliceError(f"{dataset}: no source for year(s) {missing}")
             counts = bronze.load_years(self.spark, sources, path, schema, self.settings.max_rows_per_file)
             self.written[dataset] = sum(counts.values())
+            self.loaded[path] = counts
             log.info("refresh %s: %s wrote %s rows per year", self.run_id, dataset, counts)
             self._mark(dataset)
 
@@ -119,7 +121,9 @@ class Refresh:
         """Bronze rows of the source years, after checking the columns and that every year has rows."""
         df = bronze.read_bronze(self.spark, path, self.settings.source_years)
         schema.schema_report(self.spark, {what: df}, {what: expected})
-        bronze.require_slices(df, self.settings.source_years, what)
+        known = self.loaded.get(path, {})
+        if not all(known.get(y, 0) > 0 for y in self.settings.source_years):
+            bronze.require_slices(df, self.settings.source_years, what)
         return df
 
     def silver_posts_rows(self) -> DataFrame:
