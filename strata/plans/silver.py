@@ -182,42 +182,50 @@ def silver_votes_frame(
     return latest.select(*[c for c in rules.SILVER_VOTES_COLUMNS if c != "rank"], F.lit(1).alias("rank"))
 
 
+def _choose_across_slices(per_id: DataFrame, years: list[int], rank_field: str, first: int, last: int) -> DataFrame:
+    """Per id, the raw winner of the newest slice whose winner was created in the months kept.
+
+    Candidates are ordered by ``rank_field`` (NULL lowest), then by the later slice;
+    ids without such a slice winner are dropped.  Adds ``_year`` (the winning slice) and
+    ``_raw`` (its raw row).
+    """
+    kept = [F.month(F.col(f"_w{y}")["creation_date"]).between(first, last) for y in years]
+    any_kept = kept[0]
+    for cond in kept[1:]:
+        any_kept = any_kept | cond
+    candidates = [
+        F.when(cond, F.struct(F.col(f"_w{y}")[rank_field].alias("_rank"), F.lit(y).alias("_year"), F.col(f"_w{y}").alias("_raw")))
+        for y, cond in zip(years, kept)
+    ]
+    best = per_id.filter(F.coalesce(any_kept, F.lit(False))).select("id", F.array_max(F.array(*candidates)).alias("_best"))
+    return best.select("id", F.col("_best._year").alias("_year"), F.col("_best._raw").alias("_raw"))
+
+
 def _silver_votes_one_shuffle(
     raw_votes: DataFrame, years: list[int], load_ts: dt.datetime | None, first: int, last: int
 ) -> DataFrame:
     medians = bounty_medians(raw_votes, every_slice=False)
     usable = require_not_null(raw_votes, ["id", "creation_date"]).filter(F.col("source_year").isin(years))
     fields = [F.col(c) for c in ("creation_date", *VOTE_TIE_ORDER)]
-    per_id = _slice_winners(usable, years, fields)
-    candidates = []
+    chosen = _choose_across_slices(_slice_winners(usable, years, fields), years, "creation_date", first, last)
+    # Each slice's median as a scalar subquery: one value per slice, no join.
+    median = None
     for y in years:
-        w = F.col(f"_w{y}")
-        vtype = w["vote_type_id"]
-        # The slice's median as a scalar subquery: one value per slice, no join.
-        median = medians.filter(F.col("source_year") == y).select(F.max("median")).scalar()
-        cleaned = F.struct(
-            w["creation_date"].alias("creation_ts"),
-            F.lit(y).alias("source_year"),
-            fill_unknown(vtype).cast("int").alias("vote_type_id_clean"),
-            fill_unknown(w["post_id"]).cast("long").alias("post_id_clean"),
-            mask_by_type(w["user_id"], vtype, rules.USER_KEEPING_TYPES).cast("long").alias("user_id_clean"),
-            F.when(vtype.isin(list(rules.BOUNTY_TYPES)), F.coalesce(w["bounty_amount"], median, F.lit(0)))
-            .cast("long")
-            .alias("bounty_amount_clean"),
-        )
-        candidates.append(F.when(F.month(w["creation_date"]).between(first, last), cleaned))
-    best = per_id.select("id", F.array_max(F.array(*candidates)).alias("_v")).filter(F.col("_v").isNotNull())
-    v = F.col("_v")
-    return best.select(
+        value = medians.filter(F.col("source_year") == y).select(F.max("median")).scalar()
+        median = F.when(F.col("_year") == y, value) if median is None else median.when(F.col("_year") == y, value)
+    raw = F.col("_raw")
+    vtype = raw["vote_type_id"]
+    bounty = F.when(vtype.isin(list(rules.BOUNTY_TYPES)), F.coalesce(raw["bounty_amount"], median, F.lit(0)))
+    return chosen.select(
         F.col("id").cast("long").alias("id"),
-        v["post_id_clean"].alias("post_id_clean"),
-        v["vote_type_id_clean"].alias("vote_type_id_clean"),
-        v["creation_ts"].alias("creation_ts"),
-        utc_date_text(v["creation_ts"]).alias("creation_date_str"),
-        F.year(v["creation_ts"]).alias("creation_year"),
+        fill_unknown(raw["post_id"]).cast("long").alias("post_id_clean"),
+        fill_unknown(vtype).cast("int").alias("vote_type_id_clean"),
+        raw["creation_date"].alias("creation_ts"),
+        utc_date_text(raw["creation_date"]).alias("creation_date_str"),
+        F.year(raw["creation_date"]).alias("creation_year"),
         load_stamp(load_ts).alias("load_date"),
-        v["user_id_clean"].alias("user_id_clean"),
-        v["bounty_amount_clean"].alias("bounty_amount_clean"),
+        mask_by_type(raw["user_id"], vtype, rules.USER_KEEPING_TYPES).cast("long").alias("user_id_clean"),
+        bounty.cast("long").alias("bounty_amount_clean"),
         F.lit(1).alias("rank"),
     )
 
@@ -233,24 +241,15 @@ def _silver_posts_one_shuffle(
     usable = exclude_ids(raw_posts, "id", artificial_ids).filter(F.col("source_year").isin(years))
     raw_columns = [c for c in usable.columns if c not in ("id", "source_year")]
     fields = [post_activity(usable).alias("_activity"), *[F.col(c) for c in raw_columns]]
-    per_id = _slice_winners(usable, years, fields)
-    candidates = []
-    for y in years:
-        w = F.col(f"_w{y}")
-        converted = [
-            _convert(w[src], kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES if src != "id"
-        ]
-        # LastActivityDate (NULL lowest) first, then the later slice, decide across slices.
-        cleaned = F.struct(w["last_activity_date"].alias("_rank_activity"), F.lit(y).alias("_rank_year"), *converted)
-        candidates.append(F.when(F.month(w["creation_date"]).between(first, last), cleaned))
-    best = per_id.select("id", F.array_max(F.array(*candidates)).alias("_v")).filter(F.col("_v").isNotNull())
-    v = F.col("_v")
-    names = [dst for src, dst, _ in rules.POST_CONFORM_RULES if src != "id"]
-    return best.select(
+    # Across slices: greatest LastActivityDate (the raw last_activity_date), NULL lowest, then the later slice.
+    chosen = _choose_across_slices(_slice_winners(usable, years, fields), years, "last_activity_date", first, last)
+    raw = F.col("_raw")
+    converted = [_convert(raw[src], kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES if src != "id"]
+    return chosen.select(
         F.col("id").alias("Id"),
-        *[v[n].alias(n) for n in names],
-        utc_date_text(v["CreationDate"]).alias("creation_date_str"),
-        F.year(v["CreationDate"]).alias("year"),
+        *converted,
+        utc_date_text(raw["creation_date"]).alias("creation_date_str"),
+        F.year(raw["creation_date"]).alias("year"),
         load_stamp(load_ts).alias("load_date"),
         F.lit(1).alias("rank"),
     )
