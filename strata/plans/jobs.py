@@ -279,7 +279,8 @@ def silver_posts_reload_changes(spark: SparkSession, input_dir: str) -> DataFram
     reloaded = posts.filter(F.col("source_year") != 2023).unionByName(
         bronze.conform_to(bronze.encode_text(reload.withColumn("source_year", F.lit(2023))), rules.BRONZE_POSTS_SCHEMA)
     )
-    return change_report(silver_posts_frame(reloaded), silver_posts_frame(posts), ["Id"])
+    years = rules.SOURCE_YEARS
+    return change_report(silver_posts_frame(reloaded, years=years), silver_posts_frame(posts, years=years), ["Id"])
 
 
 def silver_votes_change_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -140,3 +140,11 @@ def test_tables_can_be_queried_by_name(spark, scratch):
     assert view == "silver_posts"
     assert spark.sql("SELECT count(*) AS n FROM silver_posts").collect()[0].n == 2
     assert spark.table("silver_posts").columns == ["Id", "Title"]
+
+
+def test_an_older_source_row_still_replaces_the_stored_row(spark, scratch):
+    store = TableStore(spark, scratch)
+    newer, older = dt.datetime(2023, 3, 1), dt.datetime(2022, 3, 1)
+    store.create("t", spark.createDataFrame([(1, newer)], "k int, ts timestamp"))
+    store.merge("t", spark.createDataFrame([(1, older)], "k int, ts timestamp"), ["k"])
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, older)]
