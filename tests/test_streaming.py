@@ -81,3 +81,31 @@ def test_months_close_after_the_allowance_and_late_rows_drop(spark, scratch):
     got = sorted(tuple(r) for r in out.collect())
     # January and February closed once April's rows arrived; their late rows were dropped.
     assert got == [(2023, 1, 2), (2023, 2, 1)]
+
+
+def test_retraction_and_replayed_batches(spark, scratch):
+    from strata.sources.tables import TableStore
+    from strata.streaming.vote_summary import SNAPSHOT, apply_batch
+
+    store = TableStore(spark, scratch)
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(i, p, t, c, None, None, sy) for i, p, t, c, sy in rows], rules.BRONZE_VOTES_SCHEMA
+        )
+
+    def summary():
+        return sorted(tuple(r) for r in store.read(SNAPSHOT, "summary").collect())
+
+    jan, feb, may = dt.datetime(2023, 1, 5), dt.datetime(2023, 2, 5), dt.datetime(2023, 5, 5)
+    apply_batch(store, batch([(1, 10, 2, feb, 2023), (2, 10, 3, jan, 2023)]), 0)
+    assert summary() == [(10, 2023, 1, 0, 1, 1), (10, 2023, 2, 1, 0, 1)]
+    # An older row for vote 1 changes nothing; a newer one moves the vote to May, outside the months.
+    apply_batch(store, batch([(1, 10, 3, jan, 2023)]), 1)
+    assert summary() == [(10, 2023, 1, 0, 1, 1), (10, 2023, 2, 1, 0, 1)]
+    apply_batch(store, batch([(1, 10, 2, may, 2023)]), 2)
+    assert summary() == [(10, 2023, 1, 0, 1, 1)]
+    # The same batch id again (a replay after a failure) is not applied twice.
+    apply_batch(store, batch([(3, 11, 2, jan, 2023)]), 3)
+    apply_batch(store, batch([(3, 11, 2, jan, 2023)]), 3)
+    assert summary() == [(10, 2023, 1, 0, 1, 1), (11, 2023, 1, 1, 0, 1)]
