@@ -146,7 +146,9 @@ class Refresh:
     def build_silver_votes(self) -> WriteResult | None:
         if self.done(SILVER_VOTES):
             return None
-        result = self._record(self.store.create_or_merge(SILVER_VOTES, self.silver_votes_rows(), ["id"]))
+        result = self._record(
+            self.store.create_or_merge(SILVER_VOTES, self.silver_votes_rows(), ["id"], sort_by=["creation_ts"])
+        )
         self._mark(SILVER_VOTES)
         return result
 
@@ -169,7 +171,9 @@ class Refresh:
         step = GOLD if (year is None and month is None) else f"{GOLD}/{year}-{month}"
         if self.done(step):
             return None
-        result = self._record(self.store.create_or_merge(GOLD, self.gold_rows(year, month), rules.GOLD_KEY))
+        result = self._record(
+            self.store.create_or_merge(GOLD, self.gold_rows(year, month), rules.GOLD_KEY, sort_by=["year", "month"])
+        )
         self._mark(step)
         return result
 

@@ -131,8 +131,14 @@ class TableStore:
         log.info("table %s: committed parts %s at %s", name, rows, path)
         return rows
 
-    def _commit(self, name: str, df: DataFrame, created: bool, tag: str | None = None) -> WriteResult:
+    def _commit(
+        self, name: str, df: DataFrame, created: bool, tag: str | None = None, sort_by: Sequence[str] = ()
+    ) -> WriteResult:
         path = self._next_path(name, tag)
+        if sort_by:
+            # Local sort only: rows of each file are clustered, so Parquet min/max
+            # statistics let range filters on these columns skip row groups.
+            df = df.sortWithinPartitions(*sort_by)
         counter = Observation(f"rows_{name.replace('/', '_')}")
         try:
             df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
@@ -158,19 +164,21 @@ class TableStore:
         """
         return self._commit(name, df, created=not self.exists(name), tag=tag)
 
-    def merge(self, name: str, source: DataFrame, keys: Sequence[str]) -> WriteResult:
+    def merge(self, name: str, source: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> WriteResult:
         """Upsert ``source`` into the table on ``keys``: matched rows replaced whole, new rows added.
 
         A source holding a key twice fails the write, so nothing is committed.
+        ``sort_by`` orders the rows within each written file.
         """
         target = self.read(name)
-        return self._commit(name, upsert_rows(target, unique_keys(source, keys), keys), created=False)
+        merged = upsert_rows(target, unique_keys(source, keys), keys)
+        return self._commit(name, merged, created=False, sort_by=sort_by)
 
-    def create_or_merge(self, name: str, df: DataFrame, keys: Sequence[str]) -> WriteResult:
+    def create_or_merge(self, name: str, df: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> WriteResult:
         """Create the table on the first run, upsert into it on later runs."""
         if self.exists(name):
-            return self.merge(name, df, keys)
-        return self._commit(name, unique_keys(df, keys), created=True)
+            return self.merge(name, df, keys, sort_by)
+        return self._commit(name, unique_keys(df, keys), created=True, sort_by=sort_by)
 
 
 def unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

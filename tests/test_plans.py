@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
+
 from strata import rules
 from strata.plans import jobs
 from strata.plans.gold import vote_stats
@@ -55,3 +59,13 @@ def test_gold_join_sees_votes_already_aggregated(spark, sf0001):
     plan = vote_stats(posts, votes)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [post_id_clean" in plan[join_at:]
+
+
+def test_stored_silver_votes_are_clustered_by_time(spark, sf0001, scratch):
+    refresh = Refresh(spark, scratch, bronze_posts=f"{sf0001}/bronze_posts.parquet", bronze_votes=f"{sf0001}/bronze_votes.parquet")
+    refresh.build_silver_votes()
+    path = refresh.store.current_path("silver/votes").replace("file:", "")
+    for f in glob.glob(f"{path}/*.parquet"):
+        table = pq.read_table(f, columns=["creation_ts"])
+        values = table.column("creation_ts").to_pylist()
+        assert values == sorted(values)
