@@ -53,22 +53,23 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_report(datasets: Mapping[str, DataFrame], id_col: str = "id") -> DataFrame:
     """Per dataset and slice: rows, rows without id, distinct ids, repeated-id rows, exact repeats.
 
-    Both distinct counts are two-level aggregates, so repeated ids and repeated rows are
-    combined on the map side before the shuffle.
+    One scan per dataset and three aggregate levels: whole rows (copies combine on the
+    map side before the shuffle), then ids, then slices.  NULL equals NULL in whole rows.
     """
     parts = []
     for name, df in datasets.items():
-        per_id = df.groupBy("source_year", id_col).agg(F.count(F.lit(1)).alias("_n"))
-        ids = per_id.groupBy("source_year").agg(
-            F.sum("_n").alias("raw_rows"),
-            F.coalesce(F.sum(F.when(F.col(id_col).isNull(), F.col("_n"))), F.lit(0)).alias("null_id_rows"),
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        ids = rows.groupBy("source_year", id_col).agg(
+            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
+        )
+        slices = ids.groupBy("source_year").agg(
+            F.sum("_rows").alias("raw_rows"),
+            F.coalesce(F.sum(F.when(F.col(id_col).isNull(), F.col("_rows"))), F.lit(0)).alias("null_id_rows"),
             F.count(F.col(id_col)).alias("distinct_ids"),
+            F.sum("_distinct_rows").alias("distinct_rows"),
         )
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        rows = whole.groupBy("source_year").agg(F.count(F.lit(1)).alias("distinct_rows"))
-        joined = ids.join(rows, "source_year", "inner")
         parts.append(
-            joined.select(
+            slices.select(
                 F.lit(name).alias("dataset"),
                 F.col("source_year").cast("int").alias("source_year"),
                 F.col("raw_rows").cast("long").alias("raw_rows"),
