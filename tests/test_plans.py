@@ -69,3 +69,9 @@ def test_stored_silver_votes_are_clustered_by_time(spark, sf0001, scratch):
         table = pq.read_table(f, columns=["creation_ts"])
         values = table.column("creation_ts").to_pylist()
         assert values == sorted(values)
+
+
+def test_monthly_top_k_is_limited_before_the_shuffle(spark, sf0001):
+    plan = executed(jobs.top_posts_by_month(spark, sf0001))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
