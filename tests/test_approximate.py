@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 from strata.plans import jobs
-from tests.conftest import duck
+from tests.conftest import data_root, duck
+
+FOLDERS = ["sf0.01", "odd"]
 
 
-def test_bounty_median_rank_bound(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bounty_median_rank_bound(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     con = duck(sf001)
     got = {r.source_year: r for r in jobs.bounty_median_approx(spark, sf001).collect()}
     for year, row in got.items():
@@ -23,7 +30,9 @@ def test_bounty_median_rank_bound(spark, sf001):
         assert any(math.floor(0.4 * n) <= r <= math.ceil(0.6 * n) for r in ranks)
 
 
-def test_distinct_posts_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_distinct_posts_within_five_percent(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     exact = {(r.year, r.month): r for r in jobs.monthly_vote_totals(spark, sf001).collect()}
     for r in jobs.approx_distinct_voted_posts(spark, sf001).collect():
         e = exact[(r.year, r.month)]
@@ -31,7 +40,9 @@ def test_distinct_posts_within_five_percent(spark, sf001):
         assert math.floor(0.95 * e.posts) <= r.posts_approx <= math.ceil(1.05 * e.posts)
 
 
-def test_vote_count_quantiles_rank_bound(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_vote_count_quantiles_rank_bound(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     summary = jobs.vote_summary(spark, sf001).collect()
     for row in jobs.vote_count_quantiles(spark, sf001).collect():
         t = sorted(r.total_votes for r in summary if r.year == row.year)
