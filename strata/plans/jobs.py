@@ -316,6 +316,16 @@ def bounty_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.bounty_summary(_silver_votes(spark, input_dir))
 
 
+def bounty_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per post with bounty votes in silver: starts, closes, amounts offered and awarded."""
+    return reports.bounty_activity(_silver_votes(spark, input_dir))
+
+
+def votes_by_post_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Valid silver votes per post type label, vote type and month, on posts present in silver."""
+    return reports.votes_by_post_type(_silver_votes(spark, input_dir), _silver_posts(spark, input_dir))
+
+
 def favorite_voters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Favourite votes per known user and the distinct posts each marked."""
     return reports.favorite_voters(_silver_votes(spark, input_dir))

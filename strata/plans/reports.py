@@ -255,6 +255,46 @@ def vote_count_quantiles(votes: DataFrame, rank_error: float = 0.01) -> DataFram
     return approx_quantiles(summary, "total_votes", ["year"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}, rank_error)
 
 
+def bounty_activity(votes: DataFrame) -> DataFrame:
+    """Per post with bounty votes: bounty starts and closes and the cleaned amounts of each."""
+    vtype = F.col("vote_type_id_clean")
+    start, close = rules.BOUNTY_TYPES
+    return (
+        votes.filter(vtype.isin(list(rules.BOUNTY_TYPES)) & (F.col("post_id_clean") != rules.UNKNOWN))
+        .groupBy(F.col("post_id_clean").alias("post_id"))
+        .agg(
+            F.count_if(vtype == start).alias("starts"),
+            F.count_if(vtype == close).alias("closes"),
+            F.coalesce(F.sum(F.when(vtype == start, F.col("bounty_amount_clean"))), F.lit(0)).cast("long").alias("offered"),
+            F.coalesce(F.sum(F.when(vtype == close, F.col("bounty_amount_clean"))), F.lit(0)).cast("long").alias("awarded"),
+        )
+    )
+
+
+def votes_by_post_type(votes: DataFrame, posts: DataFrame) -> DataFrame:
+    """Valid votes per post type label, vote type and month, for votes on posts in silver.
+
+    Votes are counted per post first, so a post with a large share of all votes reaches
+    the join with posts as one row per vote type and month.
+    """
+    per_post = (
+        valid_votes(votes)
+        .groupBy(
+            F.col("post_id_clean").alias("post_id"),
+            F.col("vote_type_id_clean").alias("vote_type_id"),
+            F.year("creation_ts").alias("year"),
+            F.month("creation_ts").alias("month"),
+        )
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    labels = posts.select(F.col("Id").alias("post_id"), label_post_type("PostTypeId").alias("post_type"))
+    return (
+        per_post.join(labels, "post_id", "inner")
+        .groupBy("post_type", "vote_type_id", "year", "month")
+        .agg(F.sum("_n").cast("long").alias("votes"))
+    )
+
+
 # ---------------------------------------------------------------- silver posts
 
 

@@ -522,6 +522,21 @@ SELECT coalesce(s.Id, t.Id) AS Id,
             WHEN {_same('s', 't', _SILVER_POST_VALUES)} THEN 'same' ELSE 'update' END AS change
 FROM new_posts s FULL OUTER JOIN old_posts t ON s.Id = t.Id"""
 
+BOUNTY_ACTIVITY = f"""WITH {_SILVER_VOTES}
+SELECT post_id_clean AS post_id,
+       count(*) FILTER (WHERE vote_type_id_clean = {rules.BOUNTY_TYPES[0]}) AS starts,
+       count(*) FILTER (WHERE vote_type_id_clean = {rules.BOUNTY_TYPES[1]}) AS closes,
+       CAST(coalesce(sum(bounty_amount_clean) FILTER (WHERE vote_type_id_clean = {rules.BOUNTY_TYPES[0]}), 0) AS BIGINT) AS offered,
+       CAST(coalesce(sum(bounty_amount_clean) FILTER (WHERE vote_type_id_clean = {rules.BOUNTY_TYPES[1]}), 0) AS BIGINT) AS awarded
+FROM silver_votes
+WHERE vote_type_id_clean IN ({_in(rules.BOUNTY_TYPES)}) AND post_id_clean <> -1
+GROUP BY post_id_clean"""
+
+VOTES_BY_POST_TYPE = f"""{_BOTH}
+SELECT {_label('p.PostTypeId')} AS post_type, v.vote_type AS vote_type_id, v.year, v.month, count(*) AS votes
+FROM valid_votes v JOIN silver_posts p ON p.Id = v.post_id
+GROUP BY ALL"""
+
 # Jobs with a statement of every column they return.
 STATEMENTS: dict[str, str] = {
     "bounty_median_exact": BOUNTY_MEDIAN_EXACT,
@@ -587,6 +602,8 @@ STATEMENTS: dict[str, str] = {
     "vote_trend": VOTE_TREND,
     "bronze_slices_present": BRONZE_SLICES_PRESENT,
     "silver_posts_reload_changes": SILVER_POSTS_RELOAD_CHANGES,
+    "bounty_activity": BOUNTY_ACTIVITY,
+    "votes_by_post_type": VOTES_BY_POST_TYPE,
 }
 
 # Jobs checked on every column except the run time they stamp as load_date.
