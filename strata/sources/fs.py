@@ -30,3 +30,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its folders)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time in ms) of every file below ``root``, at any depth.
+
+    Unlike Spark's recursive file lookup this keeps names that start with '_' or '.',
+    since yearly folders such as ``_2022/`` can hold data.  A missing root gives an
+    empty list.  The listing runs on the driver, like Spark's own file index.
+    """
+    fs, hpath = _fs_and_path(spark, root)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return found

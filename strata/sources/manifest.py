@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources import fs
+
 PARQUET_SUFFIX = ".parquet"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """A listing (``path, length, modification_time``) of every file below ``root``, at any depth.
 
-    File contents are not read.  Hadoop's recursive lookup skips names that start with
-    '_' or '.'; pass explicit globs to the reader for layouts that use such folders.
+    File contents are not read.  Names that start with '_' or '.' are kept (see
+    ``strata.sources.fs.list_files``); a missing root gives an empty listing.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", F.col("modificationTime").alias("modification_time"))
-    )
+    rows = [(p, n, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)) for p, n, ms in fs.list_files(spark, root)]
+    return spark.createDataFrame(rows, "path string, length long, modification_time timestamp")
+
+
+def scan_slice(spark: SparkSession, listing: DataFrame, dataset_root: str, year: int) -> DataFrame:
+    """The rows of one yearly slice: every Parquet file whose path holds the year token, read as one relation.
+
+    The files are passed to the reader explicitly, so folders such as ``_2022/`` are read
+    too.  The file list (not the data) goes through the driver.  A year without files is
+    an error.
+    """
+    paths = [r.path for r in scan_year(listing, dataset_root, [year]).select("path").collect()]
+    if not paths:
+        raise FileNotFoundError(f"no Parquet files for {year} below {dataset_root}")
+    return spark.read.parquet(*paths)
 
 
 def _below(root: str) -> tuple[Column, Column]:

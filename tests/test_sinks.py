@@ -148,3 +148,16 @@ def test_an_older_source_row_still_replaces_the_stored_row(spark, scratch):
     store.create("t", spark.createDataFrame([(1, newer)], "k int, ts timestamp"))
     store.merge("t", spark.createDataFrame([(1, older)], "k int, ts timestamp"), ["k"])
     assert [tuple(r) for r in store.read("t").collect()] == [(1, older)]
+
+
+def test_a_year_slice_is_read_from_every_folder_holding_its_token(spark, scratch):
+    lake = f"{scratch}/lake"
+    for folder, ids in (("_2022", [1, 2]), ("2022", [3]), ("archive/2022", [4]), ("12022", [9]), ("2023", [5])):
+        spark.createDataFrame([(i,) for i in ids], "id long").coalesce(1).write.parquet(f"{lake}/votes/{folder}")
+    listing = manifest.list_files(spark, lake)
+    assert any("/_2022/" in r.path for r in listing.collect())
+    got = sorted(r.id for r in manifest.scan_slice(spark, listing, f"file:{lake}/votes/", 2022).collect())
+    assert got == [1, 2, 3, 4]
+    with pytest.raises(FileNotFoundError):
+        manifest.scan_slice(spark, listing, f"file:{lake}/votes/", 2021)
+    assert manifest.list_files(spark, f"{scratch}/missing").count() == 0
