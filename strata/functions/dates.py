@@ -21,6 +21,11 @@ def month_in(ts: Column | str, first: int, last: int) -> Column:
 def year_range(ts: Column | str, year: int) -> Column:
     """``year(ts) = year`` written as a half-open timestamp range, so Parquet can prune it."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    start = F.lit(dt.datetime(year, 1, 1)).cast("timestamp")
-    end = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp")
-    return (col >= start) & (col < end)
+    return (col >= utc_instant(dt.datetime(year, 1, 1))) & (col < utc_instant(dt.datetime(year + 1, 1, 1)))
+
+
+def utc_instant(when: dt.datetime):
+    """A timestamp literal for ``when``; a naive value is read as UTC, whatever the host's zone."""
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=dt.timezone.utc)
+    return F.lit(when).cast("timestamp")

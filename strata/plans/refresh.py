@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import rules
-from strata.functions.dates import year_range
-from strata.plans.common import run_time
+from strata.functions.dates import utc_instant, year_range
+from strata.plans.common import load_stamp, run_time
 from strata.plans.gold import vote_stats, vote_stats_sql
 from strata.plans.silver import silver_posts_frame, silver_votes_frame
 from strata.session import prepare_session
@@ -161,7 +161,7 @@ class Refresh:
                 raise ValueError("a month needs a year")
             start = dt.datetime(year, month, 1)
             end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
-            votes = votes.filter((F.col("creation_ts") >= F.lit(start)) & (F.col("creation_ts") < F.lit(end)))
+            votes = votes.filter((F.col("creation_ts") >= utc_instant(start)) & (F.col("creation_ts") < utc_instant(end)))
         elif year is not None:
             votes = votes.filter(year_range("creation_ts", year))
         return vote_stats(self.store.read(SILVER_POSTS), votes, year, self.load_ts)
@@ -182,7 +182,7 @@ class Refresh:
         year = self.settings.report_year
         posts, votes = self.store.read(SILVER_POSTS), self.store.read(SILVER_VOTES)
         twin = vote_stats_sql(self.spark, posts, votes, rules.REPORT_YEAR if year is None else year)
-        twin = twin.withColumn("load_date", F.lit(self.load_ts).cast("timestamp"))
+        twin = twin.withColumn("load_date", load_stamp(self.load_ts))
         return self._record(self.store.create(GOLD_TWIN, twin))
 
     def run(

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import random
+import time
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.functions.dates import year_range
 from strata.functions.math import ratio_half_up
 from strata.functions.text import decode_utf8, snake_case, tag_array
 from strata.operators.combine import change_report, upsert_rows
 from strata.operators.latest import keep_latest
 from strata.operators.stats import approx_median, approx_quantiles, lower_median
+from strata.plans.common import load_stamp
 from strata.sources.bronze import normalize_column_names
 
 
@@ -135,3 +141,18 @@ def test_change_report_labels(spark):
     new = spark.createDataFrame([(1, "a", None), (2, "b", 1.5), (3, "c", 0.0)], "k int, v string, x double")
     got = {r.k: r.change for r in change_report(new, old, ["k"]).collect()}
     assert got == {1: "same", 2: "update", 3: "insert", 4: "keep"}
+
+
+def test_time_literals_do_not_depend_on_the_python_zone(spark):
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "America/Los_Angeles"
+    time.tzset()
+    try:
+        df = spark.range(1).select(F.expr("make_timestamp(2023, 1, 1, 0, 0, 0)").alias("t"))
+        row = df.select(year_range("t", 2023).alias("a"), year_range("t", 2022).alias("b")).collect()[0]
+        assert (row.a, row.b) == (True, False)
+        text = spark.range(1).select(F.date_format(load_stamp(dt.datetime(2024, 5, 1, 12)), "yyyy-MM-dd HH:mm").alias("s"))
+        assert text.collect()[0].s == "2024-05-01 12:00"
+    finally:
+        os.environ["TZ"] = old or "UTC"
+        time.tzset()
