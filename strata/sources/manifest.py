@@ -19,7 +19,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     File contents are not read.  Names that start with '_' or '.' are kept (see
     ``strata.sources.fs.list_files``); a missing root gives an empty listing.
     """
-    rows = [(p, n, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)) for p, n, ms in fs.list_files(spark, root)]
+    rows = [(p, n, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)) for p, n, ms in fs.list_files(spark, root)]
     return spark.createDataFrame(rows, "path string, length long, modification_time timestamp")
 
 
