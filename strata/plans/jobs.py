@@ -36,8 +36,8 @@ from strata.sources import bronze, manifest, schema
 from strata.sources.inputs import read_table
 from strata.sources.tables import TableStore
 
-BRONZE_ROOT = "s3a://lake-bronze/"
-VOTES_ROOT = "s3a://lake-bronze/votes/"
+BRONZE_ROOT = rules.BRONZE_STORE_ROOT
+VOTES_ROOT = rules.BRONZE_VOTES_ROOT
 
 
 def _read(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

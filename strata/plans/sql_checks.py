@@ -365,8 +365,8 @@ SELECT {_POST_COLUMNS} FROM bronze_posts WHERE source_year = 2022
 UNION ALL
 SELECT {_RELOAD_AS_BRONZE}, CAST(2023 AS INTEGER) AS source_year FROM ({NORMALIZE_COLUMN_NAMES})"""
 
-_ROOT = "s3a://lake-bronze/"
-_VOTES_ROOT = "s3a://lake-bronze/votes/"
+_ROOT = rules.BRONZE_STORE_ROOT
+_VOTES_ROOT = rules.BRONZE_VOTES_ROOT
 
 FILE_MANIFEST = f"""
 SELECT path, split_part(substr(path, {len(_ROOT) + 1}), '/', 1) AS dataset, length

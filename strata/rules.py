@@ -54,6 +54,10 @@ MEDIAN_RANK_ERROR = 0.1
 # Largest number of rows per bronze file.
 MAX_ROWS_PER_FILE = 50_000
 
+# Root of the bronze object store, and of its votes dataset, in store listings.
+BRONZE_STORE_ROOT = "s3a://lake-bronze/"
+BRONZE_VOTES_ROOT = "s3a://lake-bronze/votes/"
+
 # Raw column layouts of the bronze datasets, in table order.
 BRONZE_VOTES_SCHEMA = T.StructType(
     [
