@@ -185,6 +185,10 @@ class Refresh:
         twin = twin.withColumn("load_date", load_stamp(self.load_ts))
         return self._record(self.store.create(GOLD_TWIN, twin))
 
+    def written_rows(self) -> DataFrame:
+        """Rows written per table by this run, as a small DataFrame (one row per table)."""
+        return self.spark.createDataFrame(sorted(self.written.items()), "table string, rows long")
+
     def run(
         self,
         posts_sources: Mapping[int, DataFrame] | None = None,

@@ -64,3 +64,13 @@ def test_silver_stops_on_a_changed_bronze_schema(spark, sf0001, scratch):
     votes.write.partitionBy("source_year").parquet(f"{scratch}/bronze/votes")
     with pytest.raises(SchemaMismatchError):
         Refresh(spark, scratch).build_silver_votes()
+
+
+def test_rows_written_are_reported_per_table(spark, sf0001, scratch):
+    posts, votes = sources(spark, sf0001)
+    refresh = Refresh(spark, scratch)
+    gold = refresh.run(posts, votes)
+    report = {r.table: r.rows for r in refresh.written_rows().collect()}
+    assert report[GOLD] == gold.count()
+    assert report[SILVER_VOTES] == refresh.store.read(SILVER_VOTES).count()
+    assert report["bronze/votes"] == votes[2022].count() + votes[2023].count()
