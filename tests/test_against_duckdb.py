@@ -56,6 +56,9 @@ ODD = [
     "silver_votes_change_report",
     "gold_change_report",
     "invalid_text_rows",
+    "bounty_activity",
+    "votes_by_post_type",
+    "silver_posts_reload_changes",
 ]
 
 
