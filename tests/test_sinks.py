@@ -161,3 +161,14 @@ def test_a_year_slice_is_read_from_every_folder_holding_its_token(spark, scratch
     with pytest.raises(FileNotFoundError):
         manifest.scan_slice(spark, listing, f"file:{lake}/votes/", 2021)
     assert manifest.list_files(spark, f"{scratch}/missing").count() == 0
+
+
+@pytest.mark.parametrize("job", ["ingest_parquet", "bronze_ingest_votes"])
+def test_ingest_jobs_write_files_of_at_most_50000_rows(spark, job):
+    from strata.plans import jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    out = getattr(jobs, job)(spark, folder)
+    per_file = out.groupBy(F.input_file_name().alias("f")).count().collect()
+    assert len(per_file) > 1 and max(r["count"] for r in per_file) <= rules.MAX_ROWS_PER_FILE
+    assert sum(r["count"] for r in per_file) == spark.read.parquet(f"{folder}/bronze_votes.parquet").count()
