@@ -55,7 +55,7 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle_words: int =
         .join(sketch, "shingle").groupBy("doc_id", "text_key", "item_key", "shingle").agg(F.first("least").alias("least"))
         .groupBy("doc_id", "text_key", "item_key").agg(F.count("*").alias("n"), F.first("least").alias("least"))
         .filter("n >= least").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item_key")
-    )
+    )
     found = stored(found, "candidates")
     mine = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
     held = F.size(F.array_intersect("item", shingles_of(F.col("words"), shingle_words)))
@@ -63,7 +63,7 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle_words: int =
         documents.select("doc_id", "text").join(found, mine).select("doc_id", "key", "item_key", words_of(F.col("text")).alias("words"))
         .join(sized, "item_key").select("doc_id", F.col("key").alias("text_key"), "item_id", "n_shingles", (held / F.col("n_shingles")).alias("containment"))
         .filter(F.col("containment") >= min_share).distinct()
-    )
+    )
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **options) -> DataFrame:

@@ -50,7 +50,7 @@ EXPRESSION = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 FREEDOM = {
     "all-rights-reserved": 0.0, "cc-by-nc": 0.2, "cc-by-nd": 0.3, "agpl": 0.4, "gpl": 0.5, "cc-by-sa": 0.6, "lgpl": 0.7, "mpl": 0.7, "epl": 0.7,
     "cc-by": 0.9, "apache": 0.9, "mit": 0.9, "bsd": 0.9, "isc": 0.9, "zlib": 0.9, "cc0": 1.0, "unlicense": 1.0, "0bsd": 1.0,
-}
+}
 UNKNOWN = 0.1
 EXCEPTION = 0.2  # what an exception adds
 STRENGTH = {"or": 1, "and": 2, "with": 3}

@@ -62,7 +62,7 @@ def measure(text: str) -> tuple:
     return (
         len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), len(filled) - len(set(filled)), repeated_words(words),
         list(lines), [x for x, _ in lines.values()], [x for _, x in lines.values()],
-    )
+    )
 
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,11 +106,11 @@ def line_rules(
         .groupBy("host", "line").agg(F.sum("n").alias("n"), F.count("*").alias("places"))
         .filter((F.col("n") > max_documents) & (2 * F.col("places") >= F.col("n")))
         .join(hosts, "host").filter(F.col("n") > max_share * F.col("of_host"))
-    )
+    )
     removed = (
         lines.join(stored(common.select("host", "line"), "lines-common"), ["host", "line"])
         .groupBy("row").agg(F.collect_list("line").alias("removed"), F.sum("size").alias("lost"))
-    )
+    )
     n = F.col("n_words")
     base_failed = (n < min_words) | (F.col("n_repeat_words") > max_repeated * n)
     return (
@@ -118,7 +118,7 @@ def line_rules(
         .withColumn("words_left", n - F.coalesce("lost", F.lit(0))).drop("lost")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * n))
-    )
+    )
 
 
 def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:

@@ -80,12 +80,12 @@ def mix(
     ordered = (
         counted.join(given, list(levels)).withColumn("place", F.xxhash64(F.lit(seed), "full", "doc_id", "text_key"))
         .withColumn("bucket", F.shiftrightunsigned("place", 64 - BUCKET_BITS))
-    )
+    )
     before = F.sum("in_bucket").over(Window.partitionBy(*levels).orderBy("bucket")) - F.col("in_bucket")
     ends = (
         ordered.groupBy(*levels, "rest", "bucket").agg(F.sum("n_tokens").alias("in_bucket")).withColumn("before", before)
         .filter("before <= rest").groupBy(*levels).agg(F.max(F.struct("bucket", "before")).alias("end"))
-    )
+    )
     ordered = ordered.join(stored(ends, "mix-ends"), list(levels))
     within = F.sum("n_tokens").over(Window.partitionBy(*levels).orderBy("place", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, 0))
     last = ordered.filter("bucket = end.bucket").withColumn("more", (within + F.col("end.before") - F.col("n_tokens") / 2 <= F.col("rest")).cast("int"))

@@ -77,7 +77,7 @@ def close_fingerprints(prints: DataFrame, distance: int, blocks: int, bucket_row
     buckets = (
         rows.join(crowded, ["part", "bits"], "left").select("part", "bits", "fp", F.explode(meets).alias("piece"))
         .groupBy("part", "bits", "piece").agg(F.collect_list("fp").alias("members")).filter(F.size("members") > 1)
-    )
+    )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

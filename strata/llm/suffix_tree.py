@@ -179,7 +179,7 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
                 yield found.astype({"doc_id": "Int64"}).assign(
                     n_tokens=lengths, n_common=np.add.reduceat(~rare, starts, dtype=np.int64), base=np.add.reduceat(root[ids], starts), tree=np.add.reduceat(logs, starts),
                     rare=np.split(hashes[codes[rare]], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))[:-1]),
-                )
+                )
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, base double, tree double, rare array<bigint>"
     scored = stored(rows.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
@@ -187,9 +187,9 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     rare = (
         scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("row")
         .agg(F.sum(F.log10((seen + 1) / F.lit(float(floor)))).alias("rest"), F.sum((seen > 0).cast("bigint")).alias("known"))
-    )
+    )
     rest = F.coalesce("rest", F.lit(0.0))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") + rest).alias("base_score"), (F.col("tree") + rest).alias("score"),
-    )
+    )

@@ -74,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 10_000)
              ("WARC-Concurrent-To", response), ("Content-Type", F.lit("application/warc-fields"))],
             F.concat_ws("", F.lit("page-id: "), page_id.cast("string"), F.lit(END)),
         ),
-    )
+    )
     rows.select(captures.alias("value")).write.option("lineSep", END + END).option("maxRecordsPerFile", records_per_file).text(path)
 
 
@@ -153,7 +153,7 @@ def captured_pages(captures: DataFrame) -> DataFrame:
     rows = captures.select(
         F.col("metadata.fields")["page-id"].cast("bigint").alias("page_id"), F.col("response.payload_bytes"), F.col("response.payload_digest"),
         F.col("response.type").alias("record_type"), F.col("response.record_id"), F.col("response.refers_to").alias("refers_id"),
-    )
+    )
     rows = stored(rows, "captures")
     named = rows.filter("refers_id IS NOT NULL").select(F.col("refers_id").alias("record_id")).distinct()
     named = stored(rows.join(named, "record_id", "left_semi").select(F.col("record_id").alias("refers_id"), F.col("page_id").alias("refers_to")), "captures-named")
