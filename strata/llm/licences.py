@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import ahocorasick
 import pandas as pd
@@ -107,7 +106,6 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
     return labels, values[0][1]
 
 
-@cache
 def automaton() -> ahocorasick.Automaton:
     """Finds phrases in words that are joined, begun and ended by single spaces."""
     found = ahocorasick.Automaton()
@@ -117,12 +115,12 @@ def automaton() -> ahocorasick.Automaton:
     return found
 
 
-def scan(text: str) -> tuple:
+def scan(text: str, phrases: ahocorasick.Automaton) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     text = text.translate(UPPER) if not text.isascii() else text.lower()
     words = WORD.findall(text)
     line = f" {' '.join(words)} "
-    found = [(end, phrase) for end, phrase in automaton().iter(line)]
+    found = [(end, phrase) for end, phrase in phrases.iter(line)]
     if not found:
         return len(words), 0, None, None, "", "", 0.0
     base = [(end - len(phrase) - 1, PHRASES[phrase]) for end, phrase in found if phrase in PHRASES]
@@ -144,8 +142,9 @@ SCHEMA = "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_
 
 
 def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    phrases = automaton()
     for batch in batches:
-        found = pd.DataFrame([scan(x or "") for x in batch["text"]], columns=COLUMNS).astype({"first_word": "Int64", "last_word": "Int64"})
+        found = pd.DataFrame([scan(x or "", phrases) for x in batch["text"]], columns=COLUMNS).astype({"first_word": "Int64", "last_word": "Int64"})
         found.insert(0, "doc_id", batch["doc_id"].astype("Int64").values)
         yield found
 
