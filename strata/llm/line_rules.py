@@ -25,7 +25,7 @@ WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SCHEMA = (
     "doc_id bigint, text_key bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, "
-    "n_dup_lines bigint, n_repeat_words bigint, line array<bigint>, around array<bigint>, size array<int>"
+    "n_dup_lines bigint, n_repeat_words bigint, line array<bigint>, around array<bigint>, size array<int>, places array<array<int>>"
 )
 
 
@@ -51,23 +51,24 @@ def line_hash(line: str) -> int:
 
 
 def measure(text: str) -> tuple:
-    """Measures of one text, then its distinct lines: hash, hash of both neighbours, words."""
+    """Measures of one text, then its distinct lines: hash, hash of both neighbours, words, line numbers."""
     words = WORD.findall(text)
-    filled = [x for x in text.split("\n") if WORD.search(x)]
+    numbered = [(i, x) for i, x in enumerate(text.split("\n")) if WORD.search(x)]
+    filled = [x for _, x in numbered]
     hashes = [0, *map(line_hash, filled), 0]
-    lines: dict[int, tuple[int, int]] = {}
-    for i, line in enumerate(filled, 1):
-        around, size = lines.get(hashes[i]) or (hash((hashes[i - 1], hashes[i + 1])), 0)
-        lines[hashes[i]] = (around, size + len(WORD.findall(line)))
+    lines: dict[int, tuple[int, int, list[int]]] = {}
+    for i, (place, line) in enumerate(numbered, 1):
+        around, size, places = lines.get(hashes[i]) or (hash((hashes[i - 1], hashes[i + 1])), 0, [])
+        lines[hashes[i]] = (around, size + len(WORD.findall(line)), [*places, place])
     return (
         len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), len(filled) - len(set(filled)), repeated_words(words),
-        list(lines), [x for x, _ in lines.values()], [x for _, x in lines.values()],
+        list(lines), *([x[i] for x in lines.values()] for i in range(3)),
     )
 
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = pd.DataFrame([measure(x or "") for x in batch.pop("text")], columns=[*MEASURES, "line", "around", "size"])
+        found = pd.DataFrame([measure(x or "") for x in batch.pop("text")], columns=[*MEASURES, "line", "around", "size", "places"])
         yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
 
@@ -90,7 +91,7 @@ def line_rules(
     windows.  It is depleted when removal leaves less than ``min_left`` of its words.
 
     Returns one row per input row: doc_id, text_key (hash of the text), host, the five
-    measures, removed (hashes of its removed lines), words_left, base_failed and kept.
+    measures, removed (numbers of its removed lines, from 0, or null), words_left, base_failed and kept.
     A null text counts as empty and fails; rows without a host form one host; repeated
     rows are judged alike; an empty table gives an empty result; other columns are ignored.
     """
@@ -98,7 +99,7 @@ def line_rules(
     measured = stored(
         narrow.mapInPandas(_measure_batches, SCHEMA).withColumn("row", F.monotonically_increasing_id()), "lines-measured"
     )
-    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("line", "around", "size")).alias("x"))
+    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("line", "around", "size", "places")).alias("x"))
     lines = lines.select("row", "host", "x.*")
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("of_host"))
     common = (
@@ -109,35 +110,26 @@ def line_rules(
     )
     removed = (
         lines.join(stored(common.select("host", "line"), "lines-common"), ["host", "line"])
-        .groupBy("row").agg(F.collect_list("line").alias("removed"), F.sum("size").alias("lost"))
+        .groupBy("row").agg(F.flatten(F.collect_list("places")).alias("removed"), F.sum("size").alias("lost"))
     )
     n = F.col("n_words")
     base_failed = (n < min_words) | (F.col("n_repeat_words") > max_repeated * n)
     return (
-        measured.drop("line", "around", "size").join(removed, "row", "left").drop("row")
+        measured.drop("line", "around", "size", "places").join(removed, "row", "left").drop("row")
         .withColumn("words_left", n - F.coalesce("lost", F.lit(0))).drop("lost")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * n))
     )
 
 
-def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
-    kept = []
-    for body, gone in zip(text, removed):
-        gone = set(gone)
-        kept.append("\n".join(x for x in body.split("\n") if line_hash(x) not in gone))
-    return pd.Series(kept, dtype=object)
-
-
 def apply_line_rules(documents: DataFrame, **limits) -> DataFrame:
     """The documents that pass ``line_rules``, without the removed lines; same columns, ``n_chars`` follows."""
     verdicts = line_rules(documents, **limits).filter("kept").dropDuplicates(["doc_id", "text_key"])
     verdicts = verdicts.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("removed").alias("__removed"))
     mine = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key"))
-    cut = F.pandas_udf(_without_lines, "string")(F.col("text"), F.col("__removed"))
-    joined = documents.join(verdicts, mine)
-    # Only documents that lose lines go through Python.
-    whole, changed = joined.filter("__removed IS NULL"), joined.filter("__removed IS NOT NULL").withColumn("text", cut)
+    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__removed", i))
+    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    cut = documents.join(verdicts, mine).withColumn("text", text)
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return whole.unionByName(changed).select(documents.columns)
+        cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return cut.select(documents.columns)
