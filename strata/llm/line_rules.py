@@ -20,7 +20,7 @@ from strata.llm.common import stored
 
 WORD = re.compile(r"[^ \t-\r]+")
 SYMBOLS = "#*$%&|<>"
-DIGITS = str.maketrans("123456789", "000000000")
+NUMBER = re.compile(r"[0-9]+")
 WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SCHEMA = (
@@ -43,11 +43,11 @@ def repeated_words(words: list[str]) -> int:
 
 
 def line_hash(line: str) -> int:
-    """Signed 64-bit hash of a line without regard to case, spacing and digits; 0 without a word."""
+    """Signed 64-bit hash of a line without regard to case, spacing and numbers; 0 without a word."""
     words = WORD.findall(line)
     if not words:
         return 0
-    return xxhash.xxh64_intdigest(" ".join(words).lower().translate(DIGITS)) - (1 << 63)
+    return xxhash.xxh64_intdigest(NUMBER.sub("0", " ".join(words).lower())) - (1 << 63)
 
 
 def measure(text: str) -> tuple:

@@ -73,7 +73,8 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, min_bl
     """
     spark = documents.sparkSession
     rows = documents.drop("shard", "slot")
-    rows = rows.withColumn("__key", F.xxhash64(F.lit(seed), *rows.columns))
+    columns = rows.columns
+    rows = rows.withColumn("__key", F.xxhash64(F.lit(seed), *columns))
     blocks = max(min_blocks, -(-rows.count() // block_rows))
     rows = rows.withColumn("__block", F.pmod("__key", F.lit(blocks)).cast("int"))
     sizes = sorted(tuple(x) for x in rows.groupBy("__block").agg(F.count("*")).collect())
@@ -89,14 +90,14 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, min_bl
     firsts = dealt.groupBy("shard", "__piece").agg(F.count("*").alias("n")).select("shard", "__piece", first.alias("__first"))
     within = F.row_number().over(Window.partitionBy("shard", "__piece").orderBy("__place", "__key"))
     placed = dealt.withColumn("__within", within).join(firsts, ["shard", "__piece"])
-    return placed.select(*[x for x in rows.columns if not x.startswith("__")], "shard", (F.col("__first") + F.col("__within") - 1).alias("slot"))
+    return placed.select(*columns, "shard", (F.col("__first") + F.col("__within") - 1).alias("slot"))
 
 
 def sharded_documents(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Whole documents with their shard and slot; only keys go through the shuffle, texts move once."""
     documents = documents.drop("shard", "slot")
     keyed = documents.withColumn("__row", F.xxhash64(*documents.columns))
-    places = shuffle_into_shards(keyed.select("doc_id", F.col("__row").alias("row")), shards, seed)
-    places = places.groupBy("doc_id", "row").agg(F.collect_list(F.struct("shard", "slot")).alias("__places")).withColumnRenamed("doc_id", "__id")
-    mine = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__row") == F.col("row"))
+    places = shuffle_into_shards(keyed.select("doc_id", F.col("__row").alias("__of")), shards, seed)
+    places = places.groupBy("doc_id", "__of").agg(F.collect_list(F.struct("shard", "slot")).alias("__places")).withColumnRenamed("doc_id", "__id")
+    mine = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__row") == F.col("__of"))
     return keyed.dropDuplicates(["doc_id", "__row"]).join(places, mine).select(*documents.columns, F.inline("__places"))

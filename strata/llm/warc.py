@@ -72,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 10_000)
         _record(
             [("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", _record_id("metadata", page_id, digest)), *common,
              ("WARC-Concurrent-To", response), ("Content-Type", F.lit("application/warc-fields"))],
-            F.concat_ws("", F.lit("page-id: "), page_id.cast("string"), F.lit(END)),
+            F.concat_ws("", F.concat(F.lit("page-id: "), page_id.cast("string"), F.lit(END))),
         ),
     )
     rows.select(captures.alias("value")).write.option("lineSep", END + END).option("maxRecordsPerFile", records_per_file).text(path)
