@@ -86,31 +86,44 @@ def vote_stats(
     )
 
 
-def _label_case(column: str) -> str:
-    arms = " ".join(f"WHEN {code} THEN '{label}'" for code, label in rules.POST_TYPE_LABELS.items())
-    return f"CASE {column} {arms} ELSE '{rules.OTHER_LABEL}' END"
-
-
 # The gold statement written once more as a single Spark SQL query over the silver tables,
-# so that a second, independent formulation can be stored and reconciled with gold.
-VOTE_STATS_SPARK_SQL = f"""
+# so that a second, independent formulation can be stored and reconciled with gold.  Its codes
+# and labels are written out, so a wrong one in the shared constants shows as a difference.
+VOTE_STATS_SPARK_SQL = """
 WITH valid AS (
     SELECT post_id_clean AS post_id, vote_type_id_clean AS vote_type, creation_ts
-    FROM {{silver_votes}}
+    FROM {silver_votes}
     WHERE post_id_clean IS NOT NULL AND post_id_clean <> -1 AND vote_type_id_clean <> -1
-      AND creation_ts >= make_timestamp(:report_year, 1, 1, 0, 0, 0)
-      AND creation_ts < make_timestamp(:report_year + 1, 1, 1, 0, 0, 0)
+      AND creation_ts >= make_timestamp(coalesce(CAST(:report_year AS INT), 1), 1, 1, 0, 0, 0)
+      AND creation_ts < make_timestamp(coalesce(CAST(:report_year AS INT), 9998) + 1, 1, 1, 0, 0, 0)
 ),
 monthly AS (
     SELECT post_id, year(creation_ts) AS year, month(creation_ts) AS month,
-           count_if(vote_type IN ({", ".join(map(str, rules.UPVOTE_TYPES))})) AS upvotes,
-           count_if(vote_type IN ({", ".join(map(str, rules.DOWNVOTE_TYPES))})) AS downvotes,
+           count_if(vote_type IN (2, 18, 20, 21, 32)) AS upvotes,
+           count_if(vote_type IN (3, 33)) AS downvotes,
            count(*) AS total_votes
     FROM valid
     GROUP BY post_id, year(creation_ts), month(creation_ts)
 )
 SELECT CAST(p.Id AS BIGINT) AS post_id,
-       {_label_case("p.PostTypeId")} AS post_type,
+       CASE p.PostTypeId
+           WHEN 1 THEN 'Question'
+           WHEN 2 THEN 'Answer'
+           WHEN 3 THEN 'Orphaned Tag Wiki'
+           WHEN 4 THEN 'Tag Wiki Excerpt'
+           WHEN 5 THEN 'Tag Wiki'
+           WHEN 6 THEN 'Moderator Nomination'
+           WHEN 7 THEN 'Wiki Placeholder'
+           WHEN 8 THEN 'Privilege Wiki'
+           WHEN 9 THEN 'Article'
+           WHEN 10 THEN 'Help Article'
+           WHEN 12 THEN 'Collection'
+           WHEN 13 THEN 'Moderator Questionnaire Response'
+           WHEN 14 THEN 'Announcement'
+           WHEN 15 THEN 'Collective Discussion'
+           WHEN 17 THEN 'Collective Collection'
+           ELSE 'Other'
+       END AS post_type,
        CAST(m.year AS INT) AS year,
        CAST(m.month AS INT) AS month,
        p.ViewCount, p.AnswerCount, p.CommentCount, p.FavoriteCount,
@@ -119,11 +132,11 @@ SELECT CAST(p.Id AS BIGINT) AS post_id,
        CAST(((2000 * m.upvotes + m.total_votes) div (2 * m.total_votes)) / 1000.0 AS DOUBLE) AS upvote_pct,
        CAST(((2000 * m.downvotes + m.total_votes) div (2 * m.total_votes)) / 1000.0 AS DOUBLE) AS downvote_pct,
        current_timestamp() AS load_date
-FROM {{silver_posts}} p
+FROM {silver_posts} p
 JOIN monthly m ON p.Id = m.post_id
 """
 
 
-def vote_stats_sql(spark: SparkSession, posts: DataFrame, votes: DataFrame, year: int = rules.REPORT_YEAR) -> DataFrame:
-    """The gold rows built by the single SQL statement ``VOTE_STATS_SPARK_SQL``."""
+def vote_stats_sql(spark: SparkSession, posts: DataFrame, votes: DataFrame, year: int | None = rules.REPORT_YEAR) -> DataFrame:
+    """The gold rows built by the single SQL statement ``VOTE_STATS_SPARK_SQL``; every year's when ``year`` is None."""
     return spark.sql(VOTE_STATS_SPARK_SQL, args={"report_year": year}, silver_posts=posts, silver_votes=votes)

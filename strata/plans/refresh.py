@@ -118,8 +118,8 @@ class Refresh:
             self._mark(dataset)
 
     def _bronze(self, path: str, what: str, expected) -> DataFrame:
-        """Bronze rows of the source years, after checking the columns and that every year has rows."""
-        df = bronze.read_bronze(self.spark, path, self.settings.source_years)
+        """Bronze rows, after checking the columns and that every source year has rows."""
+        df = bronze.read_bronze(self.spark, path)
         schema.schema_report(self.spark, {what: df}, {what: expected})
         known = self.loaded.get(path, {})
         if not all(known.get(y, 0) > 0 for y in self.settings.source_years):
@@ -181,7 +181,7 @@ class Refresh:
         """Create the SQL twin of gold; fails if the twin table exists."""
         year = self.settings.report_year
         posts, votes = self.store.read(SILVER_POSTS), self.store.read(SILVER_VOTES)
-        twin = vote_stats_sql(self.spark, posts, votes, rules.REPORT_YEAR if year is None else year)
+        twin = vote_stats_sql(self.spark, posts, votes, year)
         twin = twin.withColumn("load_date", load_stamp(self.load_ts))
         return self._record(self.store.create(GOLD_TWIN, twin))
 

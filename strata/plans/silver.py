@@ -201,11 +201,17 @@ def _choose_across_slices(per_id: DataFrame, years: list[int], rank_field: str,
     return best.select("id", F.col("_best._year").alias("_year"), F.col("_best._raw").alias("_raw"))
 
 
+def known_slices(raw: DataFrame, years: list[int]) -> DataFrame:
+    """``raw`` with a check that fails the job reading it when a row's slice is not in ``years``."""
+    message = F.concat(F.lit(f"source years are {years}, but there are rows of "), F.col("source_year").cast("string"))
+    return raw.filter(F.when(F.col("source_year").isin(years), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+
+
 def _silver_votes_one_shuffle(
     raw_votes: DataFrame, years: list[int], load_ts: dt.datetime | None, first: int, last: int
 ) -> DataFrame:
     medians = bounty_medians(raw_votes, every_slice=False)
-    usable = require_not_null(raw_votes, ["id", "creation_date"]).filter(F.col("source_year").isin(years))
+    usable = require_not_null(known_slices(raw_votes, years), ["id", "creation_date"])
     fields = [F.col(c) for c in ("creation_date", *VOTE_TIE_ORDER)]
     chosen = _choose_across_slices(_slice_winners(usable, years, fields), years, "creation_date", first, last)
     # Each slice's median as a scalar subquery: one value per slice, no join.
@@ -238,7 +244,7 @@ def _silver_posts_one_shuffle(
     last: int,
     artificial_ids: Iterable[int],
 ) -> DataFrame:
-    usable = exclude_ids(raw_posts, "id", artificial_ids).filter(F.col("source_year").isin(years))
+    usable = exclude_ids(known_slices(raw_posts, years), "id", artificial_ids)
     raw_columns = [c for c in usable.columns if c not in ("id", "source_year")]
     fields = [post_activity(usable).alias("_activity"), *[F.col(c) for c in raw_columns]]
     # Across slices: greatest LastActivityDate (the raw last_activity_date), NULL lowest, then the later slice.

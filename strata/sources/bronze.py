@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import rules
@@ -49,10 +49,22 @@ def encode_text(df: DataFrame, columns: Iterable[str] = rules.POST_TEXT_COLUMNS)
 def conform_to(df: DataFrame, schema) -> DataFrame:
     """Select ``schema``'s columns in its order and types (explicit casts, e.g. for widened ids).
 
-    Values that do not convert (text such as 'x' for a number or a time, out-of-range
-    numbers) become NULL instead of failing the load.
+    A value that does not convert (text such as 'x' for a number or a time, out-of-range
+    numbers) fails the load, as bronze holds the source's values unchanged.
     """
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def converted(name: str, kind) -> Column:
+        value = F.col(name).try_cast(kind)
+        message = F.concat(F.lit(f"{name}: not a {kind.simpleString()}: "), F.col(name).cast("string"))
+        return F.when(F.col(name).isNotNull() & value.isNull(), F.raise_error(message).cast(kind)).otherwise(value)
+
+    kinds = dict(df.dtypes)
+    return df.select(
+        *[
+            F.col(f.name) if kinds[f.name] == f.dataType.simpleString() else converted(f.name, f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def slice_counts(df: DataFrame, years: Iterable[int]) -> dict[int, int]:

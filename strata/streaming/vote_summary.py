@@ -62,10 +62,11 @@ def vote_counts(winners: DataFrame, sign: int, first: int, last: int) -> DataFra
 def apply_batch(
     store: TableStore, batch: DataFrame, epoch_id: int, first: int = rules.FIRST_MONTH, last: int = rules.LAST_MONTH
 ) -> None:
-    """Apply one micro-batch of raw votes to the stored state and summary."""
-    tag = f"e{epoch_id}"
-    if store.current_tag(SNAPSHOT) == tag:
-        return
+    """Apply one micro-batch of raw votes to the stored state and summary.
+
+    State and summary are committed together, so a batch that is applied again changes
+    nothing, and batch numbers that start anew with another checkpoint do no harm.
+    """
     spark = batch.sparkSession
     fresh = slice_winners(batch.filter(F.col("id").isNotNull() & F.col("creation_date").isNotNull()))
     if store.exists(SNAPSHOT):
@@ -90,7 +91,7 @@ def apply_batch(
         *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("long").alias(c) for c in _COUNTS],
     ).filter(F.col("total_votes") != 0)
     new_state = state.join(touched, "id", "left_anti").select(*STATE_COLUMNS).unionByName(after)
-    store.replace_parts(SNAPSHOT, {"state": new_state, "summary": new_summary}, tag=tag)
+    store.replace_parts(SNAPSHOT, {"state": new_state, "summary": new_summary}, tag=f"e{epoch_id}")
 
 
 def run_vote_summary(

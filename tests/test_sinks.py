@@ -109,15 +109,36 @@ def test_failed_write_is_never_visible(spark, scratch):
     assert [tuple(r) for r in store.read("t").collect()] == [(5, "e")]
 
 
-def test_bad_values_become_null_on_load(spark, scratch):
-    # Made-up source rows whose score and date are not numbers or times.
-    rows = [("1", "x", "2023-01-02 00:00:00"), ("2", "5", "not a date")]
-    src = spark.createDataFrame(rows, "Id string, Score string, CreationDate string")
+def test_bad_values_fail_the_load(spark, scratch):
+    # Made-up source rows whose score or date is not a number or a time.
     schema = spark.createDataFrame([], "id bigint, score bigint, creation_date timestamp, source_year int").schema
-    path = f"{scratch}/bronze"
-    bronze.load_year(spark, src, path, 2023, schema)
-    got = sorted((r.id, r.score, r.creation_date) for r in spark.read.parquet(path).collect())
-    assert got == [(1, None, dt.datetime(2023, 1, 2)), (2, 5, None)]
+    for row in (("1", "x", "2023-01-02 00:00:00"), ("2", "5", "not a date")):
+        src = spark.createDataFrame([row], "Id string, Score string, CreationDate string")
+        with pytest.raises(Exception, match="not a (bigint|timestamp)"):
+            bronze.load_year(spark, src, f"{scratch}/bronze", 2023, schema)
+    good = spark.createDataFrame([("3", None, "2023-01-02 00:00:00")], "Id string, Score string, CreationDate string")
+    bronze.load_year(spark, good, f"{scratch}/bronze", 2023, schema)
+    assert [(r.id, r.score, r.creation_date) for r in spark.read.parquet(f"{scratch}/bronze").collect()] == [(3, None, dt.datetime(2023, 1, 2))]
+
+
+def test_upsert_without_success_markers(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        store = TableStore(spark, scratch)
+        store.create_or_merge("t", spark.createDataFrame([(1, "a")], "k int, v string"), ["k"])
+        store.create_or_merge("t", spark.createDataFrame([(2, "b")], "k int, v string"), ["k"])
+        assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "b")]
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_rows_of_an_unexpected_slice_fail_silver(spark, sf0001):
+    from strata.plans.silver import silver_posts_frame, silver_votes_frame
+
+    for name, build in (("bronze_posts", silver_posts_frame), ("bronze_votes", silver_votes_frame)):
+        with pytest.raises(Exception, match="there are rows of 2023"):
+            build(spark.read.parquet(f"{sf0001}/{name}.parquet"), years=[2022]).collect()
 
 
 def test_refresh_fails_on_a_missing_year(spark, sf0001, scratch):

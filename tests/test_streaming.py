@@ -109,3 +109,15 @@ def test_retraction_and_replayed_batches(spark, scratch):
     apply_batch(store, batch([(3, 11, 2, jan, 2023)]), 3)
     apply_batch(store, batch([(3, 11, 2, jan, 2023)]), 3)
     assert summary() == [(10, 2023, 1, 0, 1, 1), (11, 2023, 1, 1, 0, 1)]
+
+
+def test_batches_of_a_new_checkpoint_are_applied(spark, scratch):
+    """Batch numbers start at 0 again with another checkpoint; a batch applied twice counts once."""
+    from strata.sources.tables import TableStore
+    from strata.streaming.vote_summary import SNAPSHOT, apply_batch
+
+    store, schema = TableStore(spark, scratch), "id bigint, post_id bigint, vote_type_id int, creation_date timestamp, user_id bigint, bounty_amount bigint, source_year int"
+    for vote in (1, 2, 2):  # made-up votes on one post
+        row = (vote, 9, 2, dt.datetime(2023, 1, vote), None, None, 2023)
+        apply_batch(store, spark.createDataFrame([row], schema), 0)
+    assert [r.total_votes for r in store.read(SNAPSHOT, "summary").collect()] == [2]
