@@ -69,12 +69,21 @@ def _silver_posts(spark, input_dir) -> DataFrame:
     return silver_posts_frame(_read(spark, input_dir, "bronze_posts"), years=rules.SOURCE_YEARS)
 
 
+def _silver_posts_without_text(spark, input_dir) -> DataFrame:
+    """Silver posts without the body and the columns after it, which are then never read.
+
+    Ties between versions are decided in column order, so the other columns are the same.
+    """
+    raw = _read(spark, input_dir, "bronze_posts").drop("body", "title", "tags", "content_license", "parent_id")
+    return silver_posts_frame(raw, years=rules.SOURCE_YEARS)
+
+
 def _gold_all_years(spark, input_dir) -> DataFrame:
-    return vote_stats(_silver_posts(spark, input_dir), _silver_votes(spark, input_dir), year=None)
+    return vote_stats(_silver_posts_without_text(spark, input_dir), _silver_votes(spark, input_dir), year=None)
 
 
 def _gold(spark, input_dir, year: int = rules.REPORT_YEAR) -> DataFrame:
-    return vote_stats(_silver_posts(spark, input_dir), _silver_votes(spark, input_dir), year=year)
+    return vote_stats(_silver_posts_without_text(spark, input_dir), _silver_votes(spark, input_dir), year=year)
 
 
 # ------------------------------------------------------------------ bronze
@@ -323,7 +332,7 @@ def bounty_activity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def votes_by_post_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Valid silver votes per post type label, vote type and month, on posts present in silver."""
-    return reports.votes_by_post_type(_silver_votes(spark, input_dir), _silver_posts(spark, input_dir))
+    return reports.votes_by_post_type(_silver_votes(spark, input_dir), _silver_posts_without_text(spark, input_dir))
 
 
 def favorite_voters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -358,17 +367,17 @@ def tag_post_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def posts_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver posts per post type label."""
-    return reports.posts_by_type(_silver_posts(spark, input_dir))
+    return reports.posts_by_type(_silver_posts_without_text(spark, input_dir))
 
 
 def orphan_votes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Valid votes whose post is not in silver posts, which gold drops, per post."""
-    return reports.orphan_votes(_silver_votes(spark, input_dir), _silver_posts(spark, input_dir))
+    return reports.orphan_votes(_silver_votes(spark, input_dir), _silver_posts_without_text(spark, input_dir))
 
 
 def posts_without_votes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver posts no valid vote names, which therefore have no gold row."""
-    return reports.posts_without_votes(_silver_posts(spark, input_dir), _silver_votes(spark, input_dir))
+    return reports.posts_without_votes(_silver_posts_without_text(spark, input_dir), _silver_votes(spark, input_dir))
 
 
 def layer_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -250,7 +250,7 @@ def _silver_posts_one_shuffle(
     # Across slices: greatest LastActivityDate (the raw last_activity_date), NULL lowest, then the later slice.
     chosen = _choose_across_slices(_slice_winners(usable, years, fields), years, "last_activity_date", first, last)
     raw = F.col("_raw")
-    converted = [_convert(raw[src], kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES if src != "id"]
+    converted = [_convert(raw[src], kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES if src in raw_columns]
     return chosen.select(
         F.col("id").alias("Id"),
         *converted,
@@ -274,7 +274,8 @@ def silver_posts_frame(
     Across slices the greatest ``LastActivityDate`` wins, NULL losing to any value (there
     is no fallback to the creation time here); ties go to the later slice.  With the
     slice ``years`` known, one shuffle by id serves both choices (see
-    ``silver_votes_frame``); post text then crosses the network once.
+    ``silver_votes_frame``); post text then crosses the network once.  Raw columns that
+    are not there have no silver column then, so reports can leave out the text.
     """
     if years is not None:
         return _silver_posts_one_shuffle(raw_posts, list(years), load_ts, first_month, last_month, artificial_ids)

@@ -106,7 +106,7 @@ def derive_date_parts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def label_post_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver posts with their type label."""
-    return jobs._silver_posts(spark, input_dir).select("Id", "PostTypeId", post_type_label("PostTypeId").alias("post_type"))
+    return jobs._silver_posts_without_text(spark, input_dir).select("Id", "PostTypeId", post_type_label("PostTypeId").alias("post_type"))
 
 
 def latest_across_slices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -125,4 +125,4 @@ def union_slices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def join_posts_votes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every year's gold rows: silver posts joined to their monthly vote counts."""
-    return vote_stats(jobs._silver_posts(spark, input_dir), jobs._silver_votes(spark, input_dir), year=None)
+    return vote_stats(jobs._silver_posts_without_text(spark, input_dir), jobs._silver_votes(spark, input_dir), year=None)
