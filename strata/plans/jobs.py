@@ -20,7 +20,7 @@ from strata import rules
 from strata.operators.combine import change_report, key_diff
 from strata.plans import reports
 from strata.plans.gold import vote_stats, vote_summary as summarize_votes
-from strata.plans.refresh import GOLD, GOLD_TWIN, QUARANTINE_POSTS, QUARANTINE_VOTES, Refresh, split_years
+from strata.plans.refresh import CATALOG_NAMES, GOLD, GOLD_TWIN, QUARANTINE_POSTS, QUARANTINE_VOTES, Refresh, split_years
 from strata.plans.silver import (
     bounty_medians,
     clean_posts as clean_post_slices,
@@ -78,6 +78,16 @@ def _silver_posts_without_text(spark, input_dir) -> DataFrame:
     return silver_posts_frame(raw, years=rules.SOURCE_YEARS)
 
 
+def _stored_posts(
+    spark: SparkSession, input_dir: str, *columns: str, last_month: int = rules.LAST_MONTH
+) -> DataFrame:
+    """Some columns of silver posts, built and stored once for reports that read them several times."""
+    posts = silver_posts_frame(_read(spark, input_dir, "bronze_posts"), last_month=last_month, years=rules.SOURCE_YEARS)
+    path = fresh_dir(spark, "silver-posts")
+    posts.select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _gold_all_years(spark, input_dir) -> DataFrame:
     return vote_stats(_silver_posts_without_text(spark, input_dir), _silver_votes(spark, input_dir), year=None)
 
@@ -347,17 +357,20 @@ def top_voted_posts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def question_answer_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per silver question, its silver answers and whether it names an accepted answer."""
-    return reports.question_answer_stats(_silver_posts(spark, input_dir))
+    columns = ("Id", "PostTypeId", "ParentId_clean", "AcceptedAnswerId_clean")
+    return reports.question_answer_stats(_stored_posts(spark, input_dir, *columns))
 
 
 def unanswered_questions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver questions no silver answer points to."""
-    return reports.unanswered_questions(_silver_posts(spark, input_dir))
+    columns = ("Id", "PostTypeId", "ParentId_clean", "CreationDate", "Title", "AnswerCount")
+    return reports.unanswered_questions(_stored_posts(spark, input_dir, *columns))
 
 
 def accepted_answer_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each accepted answer a silver post names exists and answers that post."""
-    return reports.accepted_answer_check(_silver_posts(spark, input_dir))
+    columns = ("Id", "PostTypeId", "ParentId_clean", "AcceptedAnswerId_clean")
+    return reports.accepted_answer_check(_stored_posts(spark, input_dir, *columns))
 
 
 def tag_post_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -365,6 +378,23 @@ def tag_post_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.tag_post_counts(_silver_posts(spark, input_dir))
 
 
+def tag_vote_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Votes per tag and month, on questions with the tag and on the answers to them."""
+    posts = _stored_posts(spark, input_dir, "Id", "PostTypeId", "ParentId_clean", "Tags")
+    return reports.tag_vote_stats(posts, _silver_votes(spark, input_dir))
+
+
+def author_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per author: posts written, answers accepted, and votes received over all months."""
+    return reports.author_profiles(_silver_posts_without_text(spark, input_dir), _silver_votes(spark, input_dir))
+
+
+def answer_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per month of questions (all twelve): how many were answered, and the median wait for the first answer."""
+    posts = _stored_posts(spark, input_dir, "Id", "PostTypeId", "ParentId_clean", "CreationDate", last_month=12)
+    return reports.answer_wait_times(posts)
+
+
 def posts_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver posts per post type label."""
     return reports.posts_by_type(_silver_posts_without_text(spark, input_dir))
@@ -492,3 +522,11 @@ def lakehouse_refresh_rerun(spark: SparkSession, input_dir: str) -> DataFrame:
     sources = (split_years(posts, rules.SOURCE_YEARS), split_years(votes, rules.SOURCE_YEARS))
     Refresh(spark, root).run(*sources)
     return Refresh(spark, root).run(*sources)
+
+
+def publish_lake_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Refresh the lake, publish its tables under their catalog names, and describe what is found there."""
+    refresh = _refresh(spark, input_dir)
+    refresh.run()
+    refresh.publish()
+    return reports.table_columns({name: spark.table(name) for name in CATALOG_NAMES.values()})

@@ -36,6 +36,8 @@ GOLD = "gold/vote_stats_per_post"
 GOLD_TWIN = "gold/vote_stats_per_post_sql"
 QUARANTINE_VOTES = "silver/quarantine_votes"
 QUARANTINE_POSTS = "silver/quarantine_posts"
+# Names under which SQL users find the tables.
+CATALOG_NAMES = {SILVER_POSTS: "silver.posts", SILVER_VOTES: "silver.votes", GOLD: "gold.vote_stats_per_post"}
 
 
 @dataclass
@@ -100,17 +102,22 @@ class Refresh:
     ) -> None:
         """Load each yearly source file into its bronze slice (snake case names, bounded files).
 
-        A dataset given as None is left as it is.
+        Slices without a source stay as they are, but every source year must have a slice
+        or a source in each dataset given, or nothing is loaded.
         """
-        for dataset, sources, path, schema in (
+        loads = [
             ("bronze/posts", posts_sources, self.bronze_posts, rules.BRONZE_POSTS_SCHEMA),
             ("bronze/votes", votes_sources, self.bronze_votes, rules.BRONZE_VOTES_SCHEMA),
-        ):
-            if sources is None or self.done(dataset):
-                continue
-            missing = [y for y in self.settings.source_years if y not in sources]
+        ]
+        loads = [x for x in loads if x[1] is not None]
+        for dataset, sources, path, _ in loads:
+            present = {*sources, *bronze.years_present(self.spark, path)}
+            missing = [y for y in self.settings.source_years if y not in present]
             if missing:
                 raise bronze.MissingSliceError(f"{dataset}: no source for year(s) {missing}")
+        for dataset, sources, path, schema in loads:
+            if not sources or self.done(dataset):
+                continue
             counts = bronze.load_years(self.spark, sources, path, schema, self.settings.max_rows_per_file)
             self.written[dataset] = sum(counts.values())
             self.loaded[path] = counts
@@ -185,6 +192,11 @@ class Refresh:
         twin = twin.withColumn("load_date", load_stamp(self.load_ts))
         return self._record(self.store.create(GOLD_TWIN, twin))
 
+    def publish(self) -> None:
+        """Let the catalog names show the newest silver and gold tables."""
+        for table, name in CATALOG_NAMES.items():
+            self.store.publish(table, name)
+
     def written_rows(self) -> DataFrame:
         """Rows written per table by this run, as a small DataFrame (one row per table)."""
         return self.spark.createDataFrame(sorted(self.written.items()), "table string, rows long")
@@ -203,6 +215,26 @@ class Refresh:
         return self.store.read(GOLD)
 
 
+def refresh_lake(
+    spark: SparkSession,
+    root: str,
+    posts: Mapping[int, DataFrame],
+    votes: Mapping[int, DataFrame],
+    report_year: int | None = rules.REPORT_YEAR,
+) -> Refresh:
+    """Load yearly sources into the lasting lake at ``root``, merge them into its tables, and publish these.
+
+    Silver is built from every slice bronze then holds, the ones of earlier runs included.
+    A year that only one of the two datasets has is an error.  Returns the finished run.
+    """
+    present = [bronze.years_present(spark, f"{root.rstrip('/')}/bronze/{x}") for x in ("posts", "votes")]
+    years = sorted({*posts, *votes, *present[0], *present[1]})
+    refresh = Refresh(spark, root, RefreshSettings(source_years=tuple(years), report_year=report_year))
+    refresh.run(posts, votes)
+    refresh.publish()
+    return refresh
+
+
 def split_years(df: DataFrame, years: Iterable[int]) -> dict[int, DataFrame]:
     """A multi-year data set with ``source_year`` as one source per year (without that column)."""
     return {y: df.filter(F.col("source_year") == y).drop("source_year") for y in years}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata import rules
 from strata.functions.conditional import label_post_type
 from strata.functions.text import is_valid_utf8, tag_array
+from strata.operators.combine import union_slices
 from strata.operators.filters import filter_months, valid_votes
 from strata.operators.stats import approx_quantiles
 from strata.plans.gold import vote_summary
@@ -353,6 +354,89 @@ def tag_post_counts(posts: DataFrame) -> DataFrame:
     return tagged.groupBy("year", "tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def tag_vote_stats(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Votes per tag and month on questions with the tag and on the answers to them.
+
+    ``questions`` and ``answers`` count the posts voted on in that month; a post with
+    several tags counts in full for each.  Votes are summed per post and month first.
+    """
+    tagged = _questions(posts).select("Id", tag_array("Tags").alias("tags"))
+    answers = posts.filter(F.col("PostTypeId") == rules.ANSWER_TYPE).select(F.col("Id").alias("post_id"), "ParentId_clean")
+    of_answers = answers.join(tagged.withColumn("ParentId_clean", F.col("Id").cast("string")), "ParentId_clean")
+    carried = tagged.select(F.col("Id").alias("post_id"), "tags", F.lit(True).alias("asked")).unionByName(
+        of_answers.select("post_id", "tags", F.lit(False).alias("asked"))
+    )
+    per_tag = vote_summary(votes).join(carried, "post_id").withColumn("tag", F.explode("tags"))
+    return per_tag.groupBy("tag", "year", "month").agg(
+        F.count_if("asked").alias("questions"),
+        F.count_if(~F.col("asked")).alias("answers"),
+        *[F.sum(c).alias(c) for c in ("upvotes", "downvotes", "total_votes")],
+    )
+
+
+def author_profiles(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per author: posts, questions, answers, accepted answers, and the votes on all of them."""
+    kinds = ("upvotes", "downvotes", "total_votes")
+    voted = vote_summary(votes).groupBy(F.col("post_id").alias("Id")).agg(*[F.sum(c).alias(c) for c in kinds])
+    accepted = _questions(posts).select(F.col("AcceptedAnswerId_clean").alias("_answer"), F.lit(True).alias("accepted")).distinct()
+    written = posts.filter(F.col("OwnerUserId_clean").isNotNull()).select(
+        "Id", "OwnerUserId_clean", "PostTypeId", F.col("Id").cast("string").alias("_answer")
+    )
+    is_answer = F.col("PostTypeId") == rules.ANSWER_TYPE
+    return (
+        written.join(accepted, "_answer", "left").join(voted, "Id", "left").groupBy("OwnerUserId_clean")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_if(F.col("PostTypeId") == rules.QUESTION_TYPE).alias("questions"),
+            F.count_if(is_answer).alias("answers"),
+            F.count_if(is_answer & F.col("accepted")).alias("accepted_answers"),
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in kinds],
+        )
+    )
+
+
+def answer_wait_times(posts: DataFrame) -> DataFrame:
+    """Per month of questions: how many were answered, and the lower median wait for the first answer.
+
+    Answers older than their question do not count.  Questions are counted per distinct
+    wait before they are ranked, so that step grows with the seconds in the span, not with
+    the questions.
+    """
+    asked = _questions(posts).select("Id", F.col("Id").cast("string").alias("_parent"), F.col("CreationDate").alias("asked"))
+    answers = posts.filter(F.col("PostTypeId") == rules.ANSWER_TYPE).select(
+        F.col("ParentId_clean").alias("_parent"), F.col("CreationDate").alias("answered")
+    )
+    first = asked.join(answers, "_parent").filter("answered >= asked").groupBy("Id").agg(F.min("answered").alias("answered"))
+    wait = F.expr("(unix_micros(answered) - unix_micros(asked)) div 1000000")
+    waits = asked.join(first, "Id", "left").groupBy(F.year("asked").alias("year"), F.month("asked").alias("month"), wait.alias("wait"))
+    month = Window.partitionBy("year", "month")
+    known = F.when(F.col("wait").isNotNull(), F.col("n"))
+    ranked = waits.agg(F.count(F.lit(1)).alias("n")).withColumns(
+        {"up_to": F.sum(known).over(month.orderBy("wait")), "answered": F.coalesce(F.sum(known).over(month), F.lit(0))}
+    )
+    return ranked.groupBy("year", "month").agg(
+        F.sum("n").alias("questions"),
+        F.max("answered").alias("answered"),
+        F.min(F.when(2 * F.col("up_to") >= F.col("answered"), F.col("wait"))).alias("median_wait_seconds"),
+    )
+
+
+def table_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's columns in order, with their type, the table's rows and the values that are not NULL."""
+    parts = []
+    for name, df in tables.items():
+        counted = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.count(F.col(c)) for c in df.columns]).alias("filled"))
+        described = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type")) for c, t in df.dtypes])
+        listed = counted.select("rows", F.posexplode(F.arrays_zip(described.alias("about"), "filled")))
+        parts.append(
+            listed.select(
+                F.lit(name).alias("table_name"), "col.about.column_name", (F.col("pos") + 1).alias("position"),
+                "col.about.data_type", "rows", "col.filled",
+            )
+        )
+    return union_slices(parts)
+
+
 def posts_by_type(posts: DataFrame) -> DataFrame:
     """Silver posts per post type label."""
     return posts.groupBy(label_post_type("PostTypeId").alias("post_type")).agg(F.count(F.lit(1)).alias("posts"))

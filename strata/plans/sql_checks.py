@@ -264,6 +264,51 @@ suffixes AS (SELECT year, Id, unnest(list_transform(range(2, len(parts) + 1), la
 tags AS (SELECT year, Id, CASE WHEN strpos(s, '>') > 0 THEN substr(s, 1, strpos(s, '>') - 1) END AS tag FROM suffixes)
 SELECT year, tag, count(DISTINCT Id) AS posts FROM tags WHERE tag IS NOT NULL AND tag <> '' GROUP BY year, tag"""
 
+TAG_VOTE_STATS = f"""{_BOTH},
+split AS (SELECT Id, string_split(Tags, '<') AS parts FROM silver_posts WHERE Tags IS NOT NULL AND PostTypeId = 1),
+suffixes AS (SELECT Id, unnest(list_transform(range(2, len(parts) + 1), lambda i: array_to_string(parts[i:], '<'))) AS s FROM split),
+tags AS (SELECT DISTINCT Id, substr(s, 1, strpos(s, '>') - 1) AS tag FROM suffixes WHERE strpos(s, '>') > 1),
+carried AS (
+    SELECT Id AS post_id, tag, 1 AS question FROM tags
+    UNION ALL
+    SELECT a.Id, t.tag, 0 FROM silver_posts a JOIN tags t ON a.ParentId_clean = CAST(t.Id AS VARCHAR) WHERE a.PostTypeId = 2
+)
+SELECT c.tag, s.year, s.month, count(DISTINCT CASE WHEN question = 1 THEN post_id END) AS questions,
+       count(DISTINCT CASE WHEN question = 0 THEN post_id END) AS answers,
+       CAST(sum(s.upvotes) AS BIGINT) AS upvotes, CAST(sum(s.downvotes) AS BIGINT) AS downvotes,
+       CAST(sum(s.total_votes) AS BIGINT) AS total_votes
+FROM carried c JOIN vote_summary s USING (post_id) GROUP BY c.tag, s.year, s.month"""
+
+AUTHOR_PROFILES = f"""{_BOTH},
+marked AS (
+    SELECT *, PostTypeId = 2 AND CAST(Id AS VARCHAR) IN (
+        SELECT AcceptedAnswerId_clean FROM silver_posts WHERE PostTypeId = 1 AND AcceptedAnswerId_clean IS NOT NULL) AS accepted
+    FROM silver_posts WHERE OwnerUserId_clean IS NOT NULL
+),
+votes_on AS (
+    SELECT m.OwnerUserId_clean, sum(s.upvotes) AS up, sum(s.downvotes) AS down, sum(s.total_votes) AS total
+    FROM marked m JOIN vote_summary s ON s.post_id = m.Id GROUP BY m.OwnerUserId_clean
+)
+SELECT OwnerUserId_clean, count(*) AS posts, count(*) FILTER (WHERE PostTypeId = 1) AS questions,
+       count(*) FILTER (WHERE PostTypeId = 2) AS answers, count(*) FILTER (WHERE accepted) AS accepted_answers,
+       CAST(coalesce(any_value(up), 0) AS BIGINT) AS upvotes, CAST(coalesce(any_value(down), 0) AS BIGINT) AS downvotes,
+       CAST(coalesce(any_value(total), 0) AS BIGINT) AS total_votes
+FROM marked LEFT JOIN votes_on USING (OwnerUserId_clean) GROUP BY OwnerUserId_clean"""
+
+_YEAR_ROUND_POSTS = _SILVER_POSTS.replace(f"BETWEEN {rules.FIRST_MONTH} AND {rules.LAST_MONTH}", "BETWEEN 1 AND 12")
+
+ANSWER_WAIT_TIMES = f"""WITH {_YEAR_ROUND_POSTS},
+waits AS (
+    SELECT q.Id, any_value(q.CreationDate) AS asked,
+           (epoch_us(min(a.CreationDate)) - epoch_us(any_value(q.CreationDate))) // 1000000 AS wait
+    FROM silver_posts q LEFT JOIN silver_posts a
+      ON a.PostTypeId = 2 AND a.ParentId_clean = CAST(q.Id AS VARCHAR) AND a.CreationDate >= q.CreationDate
+    WHERE q.PostTypeId = 1 GROUP BY q.Id
+)
+SELECT CAST(year({_utc('asked')}) AS INTEGER) AS year, CAST(month({_utc('asked')}) AS INTEGER) AS month,
+       count(*) AS questions, count(wait) AS answered, quantile_disc(wait, 0.5) AS median_wait_seconds
+FROM waits GROUP BY ALL"""
+
 POSTS_BY_TYPE = f"""{_BOTH}
 SELECT {_label('PostTypeId')} AS post_type, count(*) AS posts FROM silver_posts GROUP BY ALL"""
 
@@ -548,6 +593,9 @@ STATEMENTS: dict[str, str] = {
     "question_answer_stats": QUESTION_ANSWER_STATS,
     "unanswered_questions": UNANSWERED_QUESTIONS,
     "tag_post_counts": TAG_POST_COUNTS,
+    "tag_vote_stats": TAG_VOTE_STATS,
+    "author_profiles": AUTHOR_PROFILES,
+    "answer_wait_times": ANSWER_WAIT_TIMES,
     "top_voted_posts": TOP_VOTED_POSTS,
     "posts_by_type": POSTS_BY_TYPE,
     "bronze_ingest_votes": BRONZE_VOTES_ROWS,

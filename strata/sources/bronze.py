@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from strata import rules
 from strata.functions.text import snake_case
+from strata.sources import fs
+
+
+# Partition column below the year in slices that are loaded file by file.
+SOURCE_FILE = "source_file"
 
 
 class MissingSliceError(RuntimeError):
@@ -94,6 +99,8 @@ def write_slices(
     Every task writes its own rows, so a year holding most of the data is still written
     by all tasks in parallel; no file exceeds ``max_rows_per_file`` rows.
     """
+    if fs.exists(df.sparkSession, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream, whose file log would still name the replaced files")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -149,9 +156,39 @@ def load_year(
     return load_years(spark, {year: source}, path, schema, max_rows_per_file)[year]
 
 
+def load_files(rows: DataFrame, path: str) -> None:
+    """Load rows with the ``path`` of their file and their ``source_year``, file by file.
+
+    Each file has a partition of its own below its year, so a file loaded again replaces
+    its own rows and no others.  All rows of a file must come together.
+    """
+    named = rows.withColumn(SOURCE_FILE, F.concat(F.lit("f-"), F.md5("path"))).drop("path")
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_year", SOURCE_FILE).parquet(path)
+
+
+def replace_loaded_files(source: DataFrame, path: str, year: int, schema) -> None:
+    """Replace all files of one year in a folder that ``load_files`` fills by a republished source.
+
+    An empty source is an error.  A failed run can leave the year incomplete; run it again.
+    """
+    rows = _prepared(source, year, schema).drop("source_year")
+    if rows.isEmpty():
+        raise MissingSliceError(f"source for year(s) [{year}] is missing or empty")
+    rows = rows.withColumn(SOURCE_FILE, F.lit("republished"))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(SOURCE_FILE)
+    writer.parquet(f"{path}/source_year={year}")
+
+
+def years_present(spark: SparkSession, path: str) -> list[int]:
+    """The source years that the bronze folder ``path`` holds; none when it does not exist."""
+    prefix = "source_year="
+    years = [x.removeprefix(prefix) for x in fs.child_dirs(spark, path) if x.startswith(prefix)]
+    return sorted(int(x) for x in years if x.isdigit())
+
+
 def read_bronze(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:
     """Bronze rows, optionally only some years (pruned to those partitions)."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).drop(SOURCE_FILE)
     if years is not None:
         df = df.filter(F.col("source_year").isin(list(years)))
     return df

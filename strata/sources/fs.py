@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as listings show it."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path``; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

@@ -36,6 +36,16 @@ def scan_slice(spark: SparkSession, listing: DataFrame, dataset_root: str, year:
     return spark.read.parquet(*paths)
 
 
+def year_sources(spark: SparkSession, root: str, dataset: str, years: Iterable[int]) -> dict[int, DataFrame]:
+    """The yearly slices of one dataset below the folder ``root``, in whatever layout its files lie.
+
+    A file that names several years belongs to each of them.
+    """
+    place = f"{fs.qualified(spark, root)}/{dataset}/"
+    listing = list_files(spark, place)
+    return {year: scan_slice(spark, listing, place, year) for year in years}
+
+
 def _below(root: str) -> tuple[Column, Column]:
     root = root if root.endswith("/") else root + "/"
     path = F.col("path")
@@ -64,13 +74,19 @@ def year_token(year: int) -> str:
     return rf"(^|[/_.]){year}([/_.]|$)"
 
 
+def with_file_year(rows: DataFrame, dataset_root: str, years: Iterable[int], name: str = "year") -> DataFrame:
+    """The rows of each year, found by the year token in the relative ``path`` of their Parquet file.
+
+    Rows of a file that names several years return once for each.
+    """
+    inside, rest = _below(dataset_root)
+    matches = F.array_compact(F.array(*[F.when(rest.rlike(year_token(y)), F.lit(y)) for y in years]))
+    return rows.filter(inside).withColumn(name, F.explode(matches))
+
+
 def scan_year(listing: DataFrame, dataset_root: str, years: Iterable[int]) -> DataFrame:
     """(path, year) for each Parquet file below ``dataset_root`` whose relative path holds the year token."""
-    inside, rest = _below(dataset_root)
-    years = list(years)
-    matches = F.array(*[F.when(rest.rlike(year_token(y)), F.lit(y)) for y in years])
-    found = listing.filter(inside).select("path", F.explode(matches).alias("year"))
-    return found.filter(F.col("year").isNotNull()).select("path", F.col("year").cast("int").alias("year"))
+    return with_file_year(listing, dataset_root, years).select("path", F.col("year").cast("int").alias("year"))
 
 
 def slices_present(listing: DataFrame, root: str, datasets, years: Iterable[int]) -> DataFrame:

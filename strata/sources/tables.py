@@ -1,15 +1,15 @@
 """Keyed lake tables on plain Parquet, committed atomically as numbered versions.
 
 A table is a folder of versions ``v000001``, ``v000002``, ...; each version is a complete
-Parquet data set, and Spark's job commit writes its ``_SUCCESS`` marker only after every
-task's files are in place.  Readers take the newest version that has the marker, so a
-failed or interrupted write is never visible and leaves the previous version current.
-A new version never overwrites the folder it reads from, which lets a merge read the
-current rows and write the merged rows in one job.  One writer per table is assumed.
-
-Merges rewrite the whole table (an anti join of the current rows against the source
-keys, then a union with the source).  Catalogs with row-level operations can run a
-native ``MERGE`` instead; this module is for Parquet-only lakes.
+Parquet data set that gets a marker of its own once all its files are in place.  Readers
+take the newest version that has the marker, so a failed or interrupted write is never
+visible and leaves the previous version current.  One writer per table is assumed.
+
+A merge writes its source into the new version first, so the source is computed once,
+and then adds the current rows whose keys the written rows lack.  Catalogs with row-level
+operations can run a native ``MERGE`` instead; this module is for Parquet-only lakes.
+
+``publish`` gives the current version a catalog name, under which SQL users find it.
 """
 
 from __future__ import annotations
@@ -21,15 +21,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.combine import upsert_rows
 from strata.sources import fs
 
 log = logging.getLogger(__name__)
 
 _PREFIX = "v"
 _WIDTH = 6
-# Marker of a version made of several parts, written after every part has committed.
-_PARTS_MARKER = "_PARTS_COMMITTED"
+# Marker of a version, written after all its parts have committed.
+_MARKER = "_PARTS_COMMITTED"
 # Text of the error a write raises when its source repeats a key.
 _REPEATED_KEY = "merge source repeats key"
 
@@ -76,8 +75,7 @@ class TableStore:
 
     def _current_entry(self, name: str) -> str | None:
         for _, entry in reversed(self._entries(name)):
-            folder = f"{self.location(name)}/{entry}"
-            if fs.exists(self.spark, f"{folder}/_SUCCESS") or fs.exists(self.spark, f"{folder}/{_PARTS_MARKER}"):
+            if fs.exists(self.spark, f"{self.location(name)}/{entry}/{_MARKER}"):
                 return entry
         return None
 
@@ -124,30 +122,50 @@ class TableStore:
         path = self._next_path(name, tag)
         rows = {}
         for part, df in parts.items():
-            counter = Observation(f"rows_{part}")
-            df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{path}/{part}")
-            rows[part] = int(counter.get["rows"])
-        fs.touch(self.spark, f"{path}/{_PARTS_MARKER}")
+            rows[part] = _write(df, f"{path}/{part}")
+        fs.touch(self.spark, f"{path}/{_MARKER}")
         log.info("table %s: committed parts %s at %s", name, rows, path)
         return rows
 
+    def publish(self, name: str, catalog_name: str) -> None:
+        """Let ``catalog_name`` (such as ``silver.votes``) show the table's current version.
+
+        The namespace and the entry are created when absent; later calls only move the
+        entry to the newest version.  Files are never touched.
+        """
+        path = self.current_path(name)
+        if path is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version below {self.root}")
+        namespace = catalog_name.rsplit(".", 1)[0]
+        place = {"place": path}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :place", args={"place": f"{self.root}/{namespace}"})
+        if self.spark.catalog.tableExists(catalog_name):
+            self.spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION :place", args=place)
+            self.spark.catalog.refreshTable(catalog_name)
+        else:
+            self.spark.catalog.createTable(catalog_name, path, source="parquet")
+
     def _commit(
-        self, name: str, df: DataFrame, created: bool, tag: str | None = None, sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        created: bool,
+        tag: str | None = None,
+        sort_by: Sequence[str] = (),
+        upsert_on: Sequence[str] = (),
     ) -> WriteResult:
         path = self._next_path(name, tag)
-        if sort_by:
-            # Local sort only: rows of each file are clustered, so Parquet min/max
-            # statistics let range filters on these columns skip row groups.
-            df = df.sortWithinPartitions(*sort_by)
-        counter = Observation(f"rows_{name.replace('/', '_')}")
         try:
-            df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+            rows = _write(df, path, sort_by)
         except Exception as error:
             if _REPEATED_KEY in str(error):
                 raise DuplicateKeyError(f"{name}: {_REPEATED_KEY}") from error
             raise
-        rows = int(counter.get["rows"])
-        fs.touch(self.spark, f"{path}/{_PARTS_MARKER}")
+        if upsert_on:
+            written = self.spark.read.schema(df.schema).parquet(path).select(*upsert_on)
+            current = self.read(name)
+            rows += _write(current.join(written, list(upsert_on), "left_anti").select(df.columns), path, sort_by, "append")
+        fs.touch(self.spark, f"{path}/{_MARKER}")
         log.info("table %s: committed %d rows at %s", name, rows, path)
         return WriteResult(name, path, rows, created)
 
@@ -171,9 +189,8 @@ class TableStore:
         A source holding a key twice fails the write, so nothing is committed.
         ``sort_by`` orders the rows within each written file.
         """
-        target = self.read(name)
-        merged = upsert_rows(target, unique_keys(source, keys), keys)
-        return self._commit(name, merged, created=False, sort_by=sort_by)
+        source = unique_keys(source.select(self.read(name).columns), keys)
+        return self._commit(name, source, created=False, sort_by=sort_by, upsert_on=keys)
 
     def create_or_merge(self, name: str, df: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> WriteResult:
         """Create the table on the first run, upsert into it on later runs."""
@@ -182,6 +199,17 @@ class TableStore:
         return self._commit(name, unique_keys(df, keys), created=True, sort_by=sort_by)
 
 
+def _write(df: DataFrame, path: str, sort_by: Sequence[str] = (), mode: str = "errorifexists") -> int:
+    """Write ``df`` as Parquet and return its row count, taken during the write."""
+    if sort_by:
+        # Local sort only: rows of each file are clustered, so Parquet min/max
+        # statistics let range filters on these columns skip row groups.
+        df = df.sortWithinPartitions(*sort_by)
+    counter = Observation()
+    df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(counter.get["rows"])
+
+
 def unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` with a check that fails the job reading it when some key occurs more than once.
 

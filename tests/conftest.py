@@ -11,7 +11,10 @@ import pytest
 
 from strata.session import build_session
 
-TABLES = ["bronze_votes", "bronze_posts", "post_reload", "silver_votes_current", "gold_vote_stats_current", "bronze_files"]
+TABLES = [
+    "bronze_votes", "bronze_posts", "post_reload", "silver_posts_current", "silver_votes_current",
+    "gold_vote_stats_current", "bronze_files", "vote_files",
+]
 
 
 def pytest_configure(config):

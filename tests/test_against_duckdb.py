@@ -51,6 +51,9 @@ ODD = [
     "duplicate_report",
     "null_profile",
     "tag_post_counts",
+    "tag_vote_stats",
+    "author_profiles",
+    "answer_wait_times",
     "accepted_answer_check",
     "bounty_median_exact",
     "silver_votes_change_report",
