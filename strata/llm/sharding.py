@@ -8,8 +8,10 @@ their shard.  No step sorts or holds a whole shard, and shard sizes differ by on
 
 from __future__ import annotations
 
+import json
 import math
 import random
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,9 +81,11 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, min_bl
     rows = rows.withColumn("__block", F.pmod("__key", F.lit(blocks)).cast("int"))
     sizes = sorted(tuple(x) for x in rows.groupBy("__block").agg(F.count("*")).collect())
     matrix = communication_matrix([n for _, n in sizes], shards, seed)
-    ends = [(block, [sum(row[: i + 1]) for i in range(shards)]) for (block, _), row in zip(sizes, matrix)]
-    # One row per block: bounded by the number of rows over block_rows.
-    ends = F.broadcast(spark.createDataFrame(ends, "__block int, __ends array<bigint>"))
+    ends = [{"__block": block, "__ends": list(accumulate(row))} for (block, _), row in zip(sizes, matrix)]
+    # One row per block: bounded by the number of rows over block_rows.  Read from JSON by
+    # Spark itself, as a table made of Python rows would start Python workers.
+    ends = F.from_json(F.lit(json.dumps(ends)), "array<struct<__block: int, __ends: array<bigint>>>")
+    ends = F.broadcast(spark.range(1).select(F.inline(ends)))
     local = F.row_number().over(Window.partitionBy("__block").orderBy(F.xxhash64(F.lit(seed + 1), "__key"), "__key"))
     dealt = rows.withColumn("__local", local).join(ends, "__block").withColumn("shard", F.size(F.filter("__ends", lambda end: end < F.col("__local"))))
     dealt = dealt.drop("__block", "__ends", "__local").withColumn("__place", F.xxhash64(F.lit(seed + 2), "__key"))
