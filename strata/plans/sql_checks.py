@@ -567,6 +567,14 @@ SELECT coalesce(s.Id, t.Id) AS Id,
             WHEN {_same('s', 't', _SILVER_POST_VALUES)} THEN 'same' ELSE 'update' END AS change
 FROM new_posts s FULL OUTER JOIN old_posts t ON s.Id = t.Id"""
 
+# Rows of the first build stay where the rebuild lacks their id.
+SILVER_POSTS_AFTER_RELOAD_WITHOUT_LOAD_DATE = f"""WITH {_RELOADED_POSTS},
+{_silver_posts_from("bronze_posts", "old_posts")},
+{_silver_posts_from("reloaded", "new_posts")}
+SELECT * FROM new_posts
+UNION ALL
+SELECT * FROM old_posts WHERE Id NOT IN (SELECT Id FROM new_posts)"""
+
 BOUNTY_ACTIVITY = f"""WITH {_SILVER_VOTES}
 SELECT post_id_clean AS post_id,
        count(*) FILTER (WHERE vote_type_id_clean = {rules.BOUNTY_TYPES[0]}) AS starts,
@@ -660,6 +668,7 @@ WITHOUT_LOAD_DATE: dict[str, str] = {
     "clean_posts": CLEAN_POSTS_WITHOUT_LOAD_DATE,
     "silver_votes": SILVER_VOTES_WITHOUT_LOAD_DATE,
     "silver_posts": SILVER_POSTS_WITHOUT_LOAD_DATE,
+    "silver_posts_after_reload": SILVER_POSTS_AFTER_RELOAD_WITHOUT_LOAD_DATE,
     "vote_stats_per_post": VOTE_STATS_PER_POST_WITHOUT_LOAD_DATE,
     "vote_stats_all_years": VOTE_STATS_ALL_YEARS_WITHOUT_LOAD_DATE,
     "vote_stats_sql": VOTE_STATS_PER_POST_WITHOUT_LOAD_DATE,
