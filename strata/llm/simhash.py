@@ -86,6 +86,25 @@ def close_fingerprints(prints: DataFrame, distance: int, blocks: int, bucket_row
     return buckets.select("members").mapInPandas(compare, "a bigint, b bigint").distinct()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, distance: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint ``fp`` of each row, and per fingerprint the ``first`` row (doc_id, text_key) of its group."""
+
+    def prints_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            prints = [fingerprint(x or b"", shingle_words) for x in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"], "fp": prints})
+
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    printed = stored(texts.mapInPandas(prints_of, "doc_id bigint, text_key bigint, fp bigint"), "prints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    prints = stored(printed.groupBy("fp").agg(F.min(row).alias("own")), "prints-distinct")
+    roots = stored(components(close_fingerprints(prints, distance, blocks)), "prints-roots")
+    linked = prints.join(roots, prints["fp"] == roots["node"]).select("fp", "root", "own")
+    lowest = linked.groupBy("root").agg(F.min("own").alias("first"))
+    linked = stored(linked.join(lowest, "root").select("fp", "first"), "prints-linked")
+    return printed, stored(prints.join(linked, "fp", "left").select("fp", F.coalesce("first", "own").alias("first")), "prints-classes")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:
     """Group the rows of ``documents`` (doc_id, text) whose fingerprints link, directly or over others.
 
@@ -100,23 +119,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
     64 * (b - distance) / b bits, which should exceed the binary logarithm of the number
     of distinct texts less a few.
     """
+    printed, classes = _grouped(documents, shingle_words, distance, blocks)
+    return printed.join(classes, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
-    def prints_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fp": [fingerprint(x or b"", shingle_words) for x in batch["text"]]})
 
-    printed = stored(documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(prints_of, "doc_id bigint, fp bigint"), "prints")
-    prints = stored(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "prints-distinct")
-    roots = stored(components(close_fingerprints(prints, distance, blocks)), "prints-roots")
-    linked = prints.join(roots, prints["fp"] == roots["node"]).select("fp", "root", "first_id")
-    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = stored(linked.join(lowest, "root").select("fp", "component_id"), "prints-linked")
-    classes = stored(prints.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id")), "prints-classes")
-    return printed.join(classes, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
-
-
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id; same columns."""
-    found = near_duplicates(documents, **options)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first")).distinct()
-    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("__first"))).drop("__first").dropDuplicates(["doc_id"])
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id; same columns.
+
+    Different texts under one doc_id, or without one, are documents of their own.
+    """
+    _, classes = _grouped(documents, shingle_words, distance, blocks)
+    first = classes.select(F.col("first.doc_id").alias("__id"), F.col("first.text_key").alias("__first")).distinct()
+    keyed = documents.withColumn("__key", F.xxhash64("text"))
+    kept = keyed.join(first, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__first")))
+    return kept.dropDuplicates(["doc_id", "__key"]).select(documents.columns)
