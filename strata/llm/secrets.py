@@ -26,8 +26,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ["assign", "access", "hex"]
 
-URL_RUN = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-UNICODE_RUN = re.compile(r"[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
+# Runs start after white space or the escape sign, so a long word is tried once, not from each letter.
+URL_RUN = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+UNICODE_RUN = re.compile(r"(?<![^\s\\])[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f]")

@@ -109,6 +109,14 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert Counter(tuple(x) for x in simhash.near_duplicates(documents).collect()) == expected
 
 
+def test_one_document_of_each_group_stays(spark):
+    chance = random.Random(9)
+    a, b, c, d, e = (prose(chance, 60) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (2, c), (2, c), (None, d), (None, e), (None, a), (3, e)]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(1, a), (2, b), (2, c), (None, d), (3, e)])
+
+
 def test_crowded_buckets_keep_every_link(spark):
     """Fingerprints in a long chain of single bits, in buckets far above the piece size."""
     chain = [0]
@@ -245,4 +253,5 @@ def test_secrets_are_found_through_layers():
     for hidden, kind in ((quote(secret, safe=""), "url/assign"), (packed, "base64/url/assign"), (escaped, "unicode/assign")):
         assert secrets.spans(f"see {hidden} here") == [(kind, 4, 4 + len(hidden))]
     assert secrets.report("token: secret: abcdefghij")[0] == 0  # the short value ends the match
+    assert secrets.spans("語" * 300_000 + "% \\u " + quote(secret, safe="")) == [("url/assign", 300_005, 300_005 + len(quote(secret, safe="")))]
     assert secrets.spans("a%25252541") == [] and secrets.report("")[3] == hashlib.sha256(b"").hexdigest()
