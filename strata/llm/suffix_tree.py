@@ -31,24 +31,16 @@ DEPTH = 2
 
 
 class Level(NamedTuple):
-    """Contexts of one length: sorted packed continuations and contexts with their log10 values."""
+    """Contexts of one length: packed continuations and contexts with their log10 values."""
 
-    grams: np.ndarray
+    grams: pd.Index
     logs: np.ndarray
-    contexts: np.ndarray
+    contexts: pd.Index
     back: np.ndarray
 
 
-def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key in a sorted table, -1 where it is missing."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
-
-
-def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens of consecutive texts, about ``size`` at a time: lengths, codes and the hash of each code."""
+def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of consecutive texts, about ``size`` at a time: length of each text and hash of each token."""
     tokens: list[bytes] = []
     lengths: list[int] = []
     for at, text in enumerate(texts, 1):
@@ -57,9 +49,7 @@ def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarr
         tokens.append(END)
         lengths.append(len(words) + 1)
         if len(tokens) >= size or at == len(texts):
-            code: dict[bytes, int] = {}
-            codes = np.array([code.setdefault(x, len(code)) for x in tokens])
-            yield np.array(lengths), codes, np.array([xxhash.xxh64_intdigest(x) for x in code], dtype=np.uint64).view(np.int64)
+            yield np.array(lengths), np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
             tokens, lengths = [], []
 
 
@@ -77,7 +67,7 @@ def log_probabilities(root: np.ndarray, levels: list[Level], following: np.ndarr
     """log10 probability of each token in its longest state; for id 0 only what the states add to the root's."""
     logs = root[following]
     for level, context in zip(levels, contexts):
-        state, gram = find(level.contexts, context), find(level.grams, context << ID_BITS | following)
+        state, gram = level.contexts.get_indexer(context), level.grams.get_indexer(context << ID_BITS | following)
         if len(level.grams):
             logs = np.where(state < 0, logs, np.where(gram < 0, level.back[state] + logs, level.logs[gram]))
     return logs
@@ -96,7 +86,7 @@ def grow(root: np.ndarray, levels: list[Level], grams: np.ndarray, counts: np.nd
     stays = counts * np.abs(np.log(own / lower)) >= min_gain
     states, at = np.unique(context[stays], return_inverse=True)
     rest = (1 - np.bincount(at, own[stays], len(states))) / (1 - np.bincount(at, lower[stays], len(states)))
-    return Level(grams[stays], np.log10(own[stays]), states, np.log10(rest))
+    return Level(pd.Index(grams[stays]), np.log10(own[stays]), pd.Index(states), np.log10(rest))
 
 
 def _frequent(counts: DataFrame, key: str, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -112,21 +102,22 @@ def word_counts(training: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, codes, hashes in token_runs(batch["text"]):
-                yield pd.DataFrame({"token": hashes, "n": np.bincount(codes)})
+            for _, hashes in token_runs(batch["text"]):
+                keys, n = np.unique(hashes, return_counts=True)
+                yield pd.DataFrame({"token": keys, "n": n})
 
     return training.mapInPandas(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def gram_counts(training: DataFrame, words, contexts, length: int) -> DataFrame:
-    """Counts of the continuations of all given contexts of one length (both broadcast sorted arrays)."""
+    """Counts of the continuations of all given contexts of one length (both broadcast indexes)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lengths, codes, hashes in token_runs(batch["text"]):
-                ids = (find(words.value, hashes) + 1)[codes]
+            for lengths, hashes in token_runs(batch["text"]):
+                ids = words.value.get_indexer(hashes) + 1
                 before = contexts_of(ids, lengths, length)
-                grams = (before << ID_BITS | ids)[(before >= 0) & (ids > 0) & (find(contexts.value, before) >= 0)]
+                grams = (before << ID_BITS | ids)[(before >= 0) & (ids > 0) & (contexts.value.get_indexer(before) >= 0)]
                 keys, n = np.unique(grams, return_counts=True)
                 yield pd.DataFrame({"gram": keys, "n": n})
 
@@ -155,14 +146,14 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     # A word's id is its place among these sorted hashes plus one; all others have id 0.
     words, n_words = _frequent(counts, "token", MIN_SHARE * total)
     root = np.concatenate([[0.0], np.log10((n_words + 1) / floor)])
-    shared_words = spark.sparkContext.broadcast(words)
+    shared_words = spark.sparkContext.broadcast(pd.Index(words))
     levels: list[Level] = []
-    contexts, totals = np.arange(1, len(words) + 1), n_words
+    contexts, totals = pd.Index(np.arange(1, len(words) + 1)), n_words
     for length in range(1, DEPTH + 1):
         counted = gram_counts(training, shared_words, spark.sparkContext.broadcast(contexts), length)
         grams, n = _frequent(counted, "gram", max(2.0, MIN_SHARE * total))
-        levels.append(grow(root, levels, grams, n, totals[find(contexts, grams >> ID_BITS)] if len(grams) else n, prior, min_gain))
-        contexts, totals = grams, n
+        levels.append(grow(root, levels, grams, n, totals[contexts.get_indexer(grams >> ID_BITS)] if len(grams) else n, prior, min_gain))
+        contexts, totals = pd.Index(grams), n
     tree = spark.sparkContext.broadcast((root, [tuple(x) for x in levels]))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,15 +161,15 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
         levels = [Level(*x) for x in levels]
         for batch in batches:
             done = 0
-            for lengths, codes, hashes in token_runs(batch["text"]):
-                ids, starts = (find(words, hashes) + 1)[codes], np.cumsum(lengths) - lengths
+            for lengths, hashes in token_runs(batch["text"]):
+                ids, starts = words.get_indexer(hashes) + 1, np.cumsum(lengths) - lengths
                 logs = log_probabilities(root, levels, ids, [contexts_of(ids, lengths, n) for n in range(1, DEPTH + 1)])
                 rare = ids == 0
                 found = pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"]}).iloc[done : done + len(lengths)]
                 done += len(lengths)
                 yield found.astype({"doc_id": "Int64"}).assign(
                     n_tokens=lengths, n_common=np.add.reduceat(~rare, starts, dtype=np.int64), base=np.add.reduceat(root[ids], starts), tree=np.add.reduceat(logs, starts),
-                    rare=np.split(hashes[codes[rare]], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))[:-1]),
+                    rare=np.split(hashes[rare], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))[:-1]),
                 )
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, base double, tree double, rare array<bigint>"
