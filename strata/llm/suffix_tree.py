@@ -1,42 +1,34 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree holds variable-length contexts (up to two preceding words).  A context keeps a
+The tree holds variable-length contexts (one or more preceding words).  A context keeps a
 probability of its own only for next words whose counts diverge clearly from what the next
 shorter context predicts; everything else backs off to that one, down to the smoothed word
 frequencies at the root.  A text is scored word by word in the longest state that is a
 suffix of what precedes.
 
-Words, contexts and their continuations enter the tree only above a fixed share of all
-training words.  That bounds the tree whatever the corpus size, so every task can hold it.
-Words below the share are scored exactly too, by a join with the full word counts.
+The log probability of a text is a sum over the word sequences in it: each adds what it
+changes as a continuation, and as a context of the next word.  So the tree is a table of
+sequences and weights that grows with the corpus.  Every task holds its most frequent part;
+all other sequences are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored
 
 END = b" "  # follows the last word; no word can equal it
-ID_BITS = 21  # three word ids fit one bigint
-MIN_SHARE = 2.0**-20  # so at most 2**20 ids, 2**20 contexts and 2**20 continuations of each length
-DEPTH = 2
-
-
-class Level(NamedTuple):
-    """Contexts of one length: packed continuations and contexts with their log10 values."""
-
-    grams: pd.Index
-    logs: np.ndarray
-    contexts: pd.Index
-    back: np.ndarray
+LEAST = 2  # occurrences in training from which a sequence can be in the tree
+HELD_SHARE = 2.0**-20  # of all training words; sequences at least as frequent are held by every task
+BUCKET_TOKENS = 1 << 20  # training words to each bucket of sequences
 
 
 def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -53,48 +45,33 @@ def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarr
             tokens, lengths = [], []
 
 
-def contexts_of(ids: np.ndarray, lengths: np.ndarray, length: int) -> np.ndarray:
-    """Packed ids of the ``length`` words before each token; -1 where one is missing or without an id."""
-    place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    whole, packed = place >= length, np.zeros(len(ids), dtype=np.int64)
-    for back in range(length, 0, -1):
-        before = np.roll(ids, back)
-        packed, whole = packed << ID_BITS | before, whole & (before > 0)
-    return np.where(whole, packed, -1)
+def sequence_hash(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of a word sequence from those of its parts without the last and without the first word."""
+    x = prefix.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ x >> np.uint64(32)).view(np.int64)
 
 
-def log_probabilities(root: np.ndarray, levels: list[Level], following: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-    """log10 probability of each token in its longest state; for id 0 only what the states add to the root's."""
-    logs = root[following]
-    for level, context in zip(levels, contexts):
-        state, gram = level.contexts.get_indexer(context), level.grams.get_indexer(context << ID_BITS | following)
-        if len(level.grams):
-            logs = np.where(state < 0, logs, np.where(gram < 0, level.back[state] + logs, level.logs[gram]))
-    return logs
+def sequences(hashes: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For two words up to ``longest``: place of the last word, and hashes of sequence, prefix and suffix."""
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    for length in range(2, longest + 1):
+        at = np.flatnonzero(place >= length - 1)
+        prefix, suffix = hashes[at - 1], hashes[at]
+        hashes = np.zeros_like(hashes)
+        hashes[at] = sequence_hash(prefix, suffix)
+        yield at, hashes[at], prefix, suffix
 
 
-def grow(root: np.ndarray, levels: list[Level], grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float, min_gain: float) -> Level:
-    """The next level from its frequent continuations, their counts and the counts of their contexts.
-
-    A continuation stays when its count times the log ratio to the shorter context's
-    prediction reaches ``min_gain``.
-    """
-    context, following = grams >> ID_BITS, grams & ((1 << ID_BITS) - 1)
-    suffixes = [context & ((1 << ID_BITS * n) - 1) for n in range(1, len(levels) + 1)]
-    lower = 10 ** log_probabilities(root, levels, following, suffixes)
-    own = (counts + prior * lower) / (totals + prior)
-    stays = counts * np.abs(np.log(own / lower)) >= min_gain
-    states, at = np.unique(context[stays], return_inverse=True)
-    rest = (1 - np.bincount(at, own[stays], len(states))) / (1 - np.bincount(at, lower[stays], len(states)))
-    return Level(pd.Index(grams[stays]), np.log10(own[stays]), pd.Index(states), np.log10(rest))
+def buckets(ordered: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Where each bucket (the leading ``bits`` of a hash) lies among sorted hashes."""
+    found, starts = np.unique(ordered >> (64 - bits), return_index=True)
+    for bucket, start, end in zip(found, starts, [*starts[1:], len(ordered)]):
+        yield int(bucket), slice(start, end)
 
 
-def _frequent(counts: DataFrame, key: str, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys counted at least ``least`` times, sorted, with their counts: at most 1 / MIN_SHARE rows."""
-    rows = counts.filter(F.col("n") >= least).select(key, "n").toArrow()
-    keys, n = (rows.column(x).to_numpy() for x in (key, "n"))
-    order = np.argsort(keys)
-    return keys[order], n[order]
+def unpacked(blobs: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs), kind)
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -109,26 +86,82 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.mapInPandas(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def gram_counts(training: DataFrame, words, contexts, length: int) -> DataFrame:
-    """Counts of the continuations of all given contexts of one length (both broadcast indexes)."""
+def sequence_counts(training: DataFrame, longest: int, bits: int) -> DataFrame:
+    """Every sequence of two to ``longest`` words that occurs ``LEAST`` times or more, with its count."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lengths, hashes in token_runs(batch["text"]):
-                ids = words.value.get_indexer(hashes) + 1
-                before = contexts_of(ids, lengths, length)
-                grams = (before << ID_BITS | ids)[(before >= 0) & (ids > 0) & (contexts.value.get_indexer(before) >= 0)]
-                keys, n = np.unique(grams, return_counts=True)
-                yield pd.DataFrame({"gram": keys, "n": n})
+                for length, (_, found, prefix, suffix) in enumerate(sequences(hashes, lengths, longest), 2):
+                    keys, first, n = np.unique(found, return_index=True, return_counts=True)
+                    columns = keys, prefix[first], suffix[first], n.astype(np.int32)
+                    rows = [(length, bucket, *(x[part].tobytes() for x in columns[1:])) for bucket, part in buckets(keys, bits)]
+                    yield pd.DataFrame(rows, columns=["length", "bucket", "prefix", "suffix", "n"])
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        prefix, suffix, n = (unpacked(parts[x], kind) for x, kind in (("prefix", np.int64), ("suffix", np.int64), ("n", np.int32)))
+        found = sequence_hash(prefix, suffix)
+        order = np.argsort(found)
+        keys, starts = np.unique(found[order], return_index=True)
+        n = np.add.reduceat(n[order], starts, dtype=np.int64)
+        keep = n >= LEAST
+        first = order[starts[keep]]
+        return pd.DataFrame({"length": parts["length"].iloc[0], "seq": keys[keep], "prefix": prefix[first], "suffix": suffix[first], "n": n[keep]})
+
+    parts = training.mapInPandas(count, "length int, bucket int, prefix binary, suffix binary, n binary")
+    return parts.groupBy("length", "bucket").applyInPandas(merge, "length int, seq bigint, prefix bigint, suffix bigint, n bigint")
+
+
+def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """The next level of the tree: its sequences, and the contexts that are states.
+
+    ``shorter`` has the sequences with one word less (seq, n, log), ``counts`` those of this
+    level (seq, prefix, suffix, n).  A continuation keeps a probability of its own when its
+    count times the log ratio to the shorter context's prediction reaches ``min_gain``.
+
+    Returns seq, n, log (log10 probability of the last word after the others) and gain (what
+    this level adds to it beside ``back``), and per state seq and back, which it adds to all
+    that follows it.
+    """
+    lower = F.pow(F.lit(10.0), "lower_log")
+    own = (F.col("n") + prior * F.col("lower")) / (F.col("total") + prior)
+    weighed = (
+        counts.join(shorter.select(F.col("seq").alias("suffix"), F.col("log").alias("lower_log")), "suffix")
+        .join(shorter.select(F.col("seq").alias("prefix"), F.col("n").alias("total")), "prefix")
+        .withColumn("lower", lower).withColumn("own", own)
+        .withColumn("stays", F.col("n") * F.abs(F.ln(F.col("own") / F.col("lower"))) >= min_gain)
+        .select("seq", "prefix", "n", "lower_log", "lower", "own", "stays")
+    )
+    weighed = stored(weighed, "sequences-weighed")
+    back = F.log10((1 - F.sum("own")) / (1 - F.sum("lower")))
+    states = stored(weighed.filter("stays").groupBy("prefix").agg(back.alias("back")), "states")
+    backed = F.col("lower_log") + F.coalesce("back", F.lit(0.0))
+    log = F.when(F.col("stays"), F.log10("own")).otherwise(backed)
+    level = weighed.join(states, "prefix", "left").select("seq", "n", log.alias("log"), (log - backed).alias("gain"))
+    return stored(level, "level"), states.withColumnRenamed("prefix", "seq")
+
+
+def tree_weights(words: DataFrame, counts: DataFrame, floor: float, depth: int, prior: float, min_gain: float) -> DataFrame:
+    """Every sequence of the tree: seq, n, base (of single words, above that of unseen ones) and weight."""
+    none = F.lit(0.0)
+    level = words.select(F.col("token").alias("seq"), "n", F.log10((F.col("n") + 1) / F.lit(floor)).alias("log"))
+    weights = level.select("seq", "n", F.log10(F.col("n") + 1.0).alias("base"), none.alias("weight"))
+    for length in range(2, depth + 2):
+        level, states = grow(level, counts.filter(F.col("length") == length), prior, min_gain)
+        weights = weights.unionByName(level.select("seq", "n", none.alias("base"), F.col("gain").alias("weight")))
+        weights = weights.unionByName(states.select("seq", F.lit(0).cast("bigint").alias("n"), none.alias("base"), F.col("back").alias("weight")))
+    return weights.groupBy("seq").agg(*(F.sum(x).alias(x) for x in ("n", "base", "weight")))
 
-    return training.mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
+SUMS = ["n_known", "base", "tree"]
 
-def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float = 12.0) -> DataFrame:
+
+def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float = 12.0, depth: int = 2) -> DataFrame:
     """Train on six sevenths of ``documents`` (doc_id, text) and score all of them.
 
     A document is held out when the CRC-32 of its id as text leaves 2 modulo 7.  Tokens are
     the words between ASCII white space, A-Z lower-cased, and one end token per text.
+    Contexts have up to ``depth`` words.
 
     Returns one row per input row: doc_id, held_out, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (log10 probability by add-one word frequencies) and
@@ -140,47 +173,66 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     rows = documents.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
     training = rows.filter(~F.col("held_out")).select("text")
-    counts = stored(word_counts(training), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    floor = total + distinct + 1
-    # A word's id is its place among these sorted hashes plus one; all others have id 0.
-    words, n_words = _frequent(counts, "token", MIN_SHARE * total)
-    root = np.concatenate([[0.0], np.log10((n_words + 1) / floor)])
-    shared_words = spark.sparkContext.broadcast(pd.Index(words))
-    levels: list[Level] = []
-    contexts, totals = pd.Index(np.arange(1, len(words) + 1)), n_words
-    for length in range(1, DEPTH + 1):
-        counted = gram_counts(training, shared_words, spark.sparkContext.broadcast(contexts), length)
-        grams, n = _frequent(counted, "gram", max(2.0, MIN_SHARE * total))
-        levels.append(grow(root, levels, grams, n, totals[contexts.get_indexer(grams >> ID_BITS)] if len(grams) else n, prior, min_gain))
-        contexts, totals = pd.Index(grams), n
-    tree = spark.sparkContext.broadcast((root, [tuple(x) for x in levels]))
+    words = stored(word_counts(training), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    floor = float(total + distinct + 1)
+    bits = max(1, (total // BUCKET_TOKENS).bit_length())
+    counts = stored(sequence_counts(training, depth + 1, bits), "sequences")
+    weights = stored(tree_weights(words, counts, floor, depth, prior, min_gain), "tree")
+    frequent = F.col("n") >= HELD_SHARE * total
+    top = weights.filter(frequent).select("seq", "base", "weight").toArrow()
+    held = spark.sparkContext.broadcast(tuple(top.column(x).to_numpy() for x in ("seq", "base", "weight")))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, (root, levels) = shared_words.value, tree.value
-        levels = [Level(*x) for x in levels]
+        keys, base, weight = held.value
+        keys, base, weight = pd.Index(keys), np.append(base, 0.0), np.append(weight, 0.0)  # the last for those not held
+        row = TaskContext.get().partitionId() << 36
         for batch in batches:
             done = 0
             for lengths, hashes in token_runs(batch["text"]):
-                ids, starts = words.get_indexer(hashes) + 1, np.cumsum(lengths) - lengths
-                logs = log_probabilities(root, levels, ids, [contexts_of(ids, lengths, n) for n in range(1, DEPTH + 1)])
-                rare = ids == 0
-                found = pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"]}).iloc[done : done + len(lengths)]
+                starts, text = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
+                at = keys.get_indexer(hashes)
+                bases, known, logs = base[at], at >= 0, base[at] + weight[at]
+                rest = [(hashes[~known], text[~known])]
+                for last, found, _, _ in sequences(hashes, lengths, depth + 1):
+                    at = keys.get_indexer(found)
+                    logs[last] += weight[at]
+                    rest.append((found[at < 0], text[last[at < 0]]))
+                ids = batch.iloc[done : done + len(lengths)][["doc_id", "held_out"]].astype({"doc_id": "Int64", "held_out": "boolean"})
                 done += len(lengths)
-                yield found.astype({"doc_id": "Int64"}).assign(
-                    n_tokens=lengths, n_common=np.add.reduceat(~rare, starts, dtype=np.int64), base=np.add.reduceat(root[ids], starts), tree=np.add.reduceat(logs, starts),
-                    rare=np.split(hashes[rare], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))[:-1]),
+                yield ids.assign(
+                    row=row + np.arange(len(lengths)), n_tokens=lengths, n_known=np.add.reduceat(known, starts, dtype=np.int64),
+                    base=np.add.reduceat(bases, starts), tree=np.add.reduceat(logs, starts), bucket=pd.array([None] * len(lengths), "Int32"), seqs=None, texts=None,
                 )
-
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, base double, tree double, rare array<bigint>"
-    scored = stored(rows.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    seen = F.coalesce("n", F.lit(0))
-    rare = (
-        scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("row")
-        .agg(F.sum(F.log10((seen + 1) / F.lit(float(floor)))).alias("rest"), F.sum((seen > 0).cast("bigint")).alias("known"))
-    )
-    rest = F.coalesce("rest", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("tree") + rest).alias("score"),
+                found, text = (np.concatenate(x) for x in zip(*rest))
+                order = np.argsort(found)
+                found, text = found[order], text[order].astype(np.int32)
+                parts = [(row, bucket, found[x].tobytes(), text[x].tobytes()) for bucket, x in buckets(found, bits)]
+                blobs = pd.DataFrame(parts, columns=["row", "bucket", "seqs", "texts"])
+                yield blobs.reindex(columns=[x.split()[0] for x in schema.split(", ")]).astype({"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "n_known": "Int64"})
+                row += len(lengths)
+
+    def look_up(parts: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
+        tree = tree.sort_values("seq")
+        keys, base, weight = (tree[x].to_numpy() for x in ("seq", "base", "weight"))
+        found, text = unpacked(parts["seqs"], np.int64), unpacked(parts["texts"], np.int32)
+        text = text + np.repeat(parts["row"].to_numpy(), parts["seqs"].map(len).to_numpy(dtype=np.int64) // 8)
+        at = np.searchsorted(keys, found)
+        hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == found) if len(keys) else at[:0]
+        at, (row, text) = at[hit], np.unique(text[hit], return_inverse=True)
+        sums = (np.bincount(text, x, len(row)) for x in (base[at] > 0, base[at], base[at] + weight[at]))
+        return pd.DataFrame({"row": row, **dict(zip(SUMS, sums))}).astype({"n_known": "int64"})
+
+    schema = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, tree double, bucket int, seqs binary, texts binary"
+    scored = stored(rows.mapInPandas(score, schema), "scores")
+    rare = weights.filter(~frequent & ((F.col("base") > 0) | (F.col("weight") != 0)))
+    rare = rare.select(F.shiftright("seq", 64 - bits).cast("int").alias("bucket"), "seq", "base", "weight")
+    missing = scored.filter("bucket IS NOT NULL").select("row", "bucket", "seqs", "texts")
+    found = missing.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "row bigint, n_known bigint, base double, tree double")
+    found = found.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in SUMS))
+    n_known, base, tree = (F.col(x) + F.coalesce(f"more_{x}", F.lit(0)) for x in SUMS)
+    unseen = F.col("n_tokens") * F.log10(F.lit(floor))
+    return scored.filter("bucket IS NULL").join(found, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        (base - unseen).alias("base_score"), (tree - unseen).alias("score"),
     )

@@ -8,7 +8,6 @@ import random
 from collections import Counter
 from urllib.parse import quote
 
-import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -199,13 +198,33 @@ def test_base_scores_match_a_plain_count_and_contexts_help(spark):
     assert held_out and sum(x.score for x in held_out) > 0.8 * sum(x.base_score for x in held_out)
 
 
-def test_every_state_is_a_distribution():
-    root = np.concatenate([[0.0], np.log10([0.5, 0.3, 0.15])])  # 0.05 for all other words
-    grams = np.array([1 << 21 | 2, 2 << 21 | 1])
-    level = suffix_tree.grow(root, [], grams, np.array([80, 70]), np.array([100, 100]), 5.0, 1.0)
-    for word in (1, 2, 3):
-        logs = suffix_tree.log_probabilities(root, [level], np.array([0, 1, 2, 3]), [np.full(4, word)])
-        assert sum(10**logs * np.array([0.05, 1, 1, 1])) == pytest.approx(1)
+def test_every_state_is_a_distribution(spark):
+    root = {1: 0.5, 2: 0.3, 3: 0.15}  # 0.05 for all other words
+    words = spark.createDataFrame([(x, 100, math.log10(p)) for x, p in root.items()], "seq bigint, n bigint, log double")
+    pairs = {12: (1, 2, 80), 21: (2, 1, 70), 13: (1, 3, 15)}
+    counts = spark.createDataFrame([(seq, *x) for seq, x in pairs.items()], "seq bigint, prefix bigint, suffix bigint, n bigint")
+    level, states = suffix_tree.grow(words, counts, 5.0, 1.0)
+    logs, back = {x.seq: x.log for x in level.collect()}, {x.seq: x.back for x in states.collect()}
+    assert set(back) == {1, 2}
+    for word in root:
+        rest = 10 ** back.get(word, 0)
+        assert sum(10 ** logs[10 * word + x] if 10 * word + x in logs else p * rest for x, p in root.items()) + 0.05 * rest == pytest.approx(1)
+
+
+def test_contexts_stay_in_the_tree_when_the_corpus_grows(spark):
+    phrase = " ".join(f"w{i}" for i in range(10))
+    texts = [phrase] * 7 + ["x " * 1_000_000] * 12
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {x.doc_id: x for x in suffix_tree.score_documents(docs).collect()}
+    assert got[0].train_tokens > 7 * 2**20 and got[0].score > 0.5 * got[0].base_score
+
+
+def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
+    chance = random.Random(8)
+    docs = spark.createDataFrame([(i, prose(chance, 40)) for i in range(60)], "doc_id bigint, text string")
+    held = {x.doc_id: x.score for x in suffix_tree.score_documents(docs).collect()}
+    monkeypatch.setattr(suffix_tree, "HELD_SHARE", 2.0)
+    assert {x.doc_id: x.score for x in suffix_tree.score_documents(docs).collect()} == pytest.approx(held)
 
 
 def test_archives_return_what_was_written(spark, scratch):
