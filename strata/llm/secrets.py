@@ -2,9 +2,9 @@
 
 A worklist starts with the text itself.  Each layer is searched for secrets and for encoded
 runs (URL escapes, Unicode escapes, base64, compressed data); what a run decodes to is a
-new layer, until nothing new appears.  Layers seen before are skipped, so no chain of
-encodings goes in circles.  A secret in a decoded layer is reported at the encoded run that
-holds it in the text.
+new layer, until nothing new appears.  Below one run of the text each layer counts once, so
+no chain of encodings goes in circles.  A secret in a decoded layer is reported at every
+encoded run of the text that holds it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -93,24 +94,35 @@ def layers_in(text: str) -> Iterator[tuple[str, int, int, str]]:
             yield "base64" if content[1] else "base64-cut", *run.span(), content[0]
 
 
-def spans(text: str) -> list[tuple[str, int, int]]:
-    """All secrets of a text; those inside encoded runs carry the encodings, as in base64/assign."""
-    found: dict[tuple[str, int, int], None] = dict.fromkeys(secrets_in(text))
-    known = {text[start:end] for _, start, end in found}
-    todo = [("", start, end, name, content) for name, start, end, content in layers_in(text)]
-    seen = {text}
+def hidden(content: str, name: str, scanned: dict[str, tuple]) -> Iterator[tuple[str, Counter]]:
+    """Encodings and secrets of every layer below an encoded run; ``scanned`` keeps what is known of each content."""
+    todo, seen = [(f"{name}/", content)], set()
     while todo:
-        outer, start, end, name, content = todo.pop()
+        chain, content = todo.pop()
         if content in seen:
             continue
         seen.add(content)
-        chain = f"{outer}{name}/"
-        if name == "base64-cut":
-            found[f"{chain}unread", start, end] = None
-        for kind, first, last in secrets_in(content):
-            if content[first:last] not in known:  # an escape elsewhere in a run leaves open secrets as they are
+        if content not in scanned:
+            secrets = Counter((kind, content[first:last]) for kind, first, last in secrets_in(content))
+            scanned[content] = secrets, [(inner, more) for inner, _, _, more in layers_in(content)]
+        secrets, layers = scanned[content]
+        if chain.endswith("base64-cut/"):
+            secrets = secrets + Counter([("unread", "")])
+        yield chain, secrets
+        todo += [(f"{chain}{inner}/", more) for inner, more in layers]
+
+
+def spans(text: str) -> list[tuple[str, int, int]]:
+    """All secrets of a text; those inside encoded runs carry the encodings, as in base64/assign."""
+    found: dict[tuple[str, int, int], None] = dict.fromkeys(secrets_in(text))
+    scanned: dict[str, tuple] = {}
+    for name, start, end, content in layers_in(text):
+        known = None
+        for chain, secrets in hidden(content, name, scanned):
+            if secrets and known is None:  # an escape elsewhere in a run leaves its open secrets as they are
+                known = Counter((kind, text[start + first : start + last]) for kind, first, last in secrets_in(text[start:end]))
+            for kind, _ in secrets - known if secrets else ():
                 found[f"{chain}{kind}", start, end] = None
-        todo += [(chain, start, end, inner, more) for inner, _, _, more in layers_in(content)]
     order = {x: i for i, x in enumerate(KINDS)}
     return sorted(found, key=lambda x: (x[1], order.get(x[0], len(order)), x[0], x[2]))
 

@@ -274,3 +274,15 @@ def test_secrets_are_found_through_layers():
     assert secrets.report("token: secret: abcdefghij")[0] == 0  # the short value ends the match
     assert secrets.spans("語" * 300_000 + "% \\u " + quote(secret, safe="")) == [("url/assign", 300_005, 300_005 + len(quote(secret, safe="")))]
     assert secrets.spans("a%25252541") == [] and secrets.report("")[3] == hashlib.sha256(b"").hexdigest()
+
+
+def test_every_encoded_copy_of_a_secret_is_reported():
+    secret = "password=made-up-1234"  # made up for the test
+    packed, escaped = base64.b64encode(secret.encode()).decode(), quote(secret, safe="")
+    outer = [base64.b64encode(f"{x} {packed}".encode()).decode() for x in ("first", "second")]
+    text = " ".join([secret, packed, escaped, packed, *outer, f"{secret}&{escaped}"])
+    got = secrets.spans(text)
+    covered = "".join(" " if any(a <= i < b for _, a, b in got) else c for i, c in enumerate(text))
+    assert not covered.strip()
+    assert [x[0] for x in got] == ["assign", "base64/assign", "url/assign", "base64/assign", "base64/base64/assign", "base64/base64/assign", "assign", "url/assign"]
+    assert secrets.spans(f"{secret}&a%20b") == [("assign", 0, len(secret))]
