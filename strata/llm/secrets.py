@@ -10,7 +10,6 @@ encoded run of the text that holds it.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -32,7 +31,8 @@ URL_RUN = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 UNICODE_RUN = re.compile(r"(?<![^\s\\])[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f]")
+# A run that goes on over further lines, each of which holds nothing else.
+WRAPPED_RUN = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++(?=[\x20\t]*+(?:[\r\n="']|\Z)))++={0,2}""")
 # Bytes to which one run may inflate; a run that holds more is reported as base64-cut/unread.
 MAX_INFLATED = 1 << 26
 
@@ -52,32 +52,41 @@ def inflate(data: bytes) -> tuple[bytes, bool] | None:
     """Content of gzip or zlib data and whether it is whole; None for other data."""
     if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] == 0x78 and (data[0] << 8 | data[1]) % 31 == 0):
         return None
-    stream = zlib.decompressobj(47)
-    try:
-        return stream.decompress(data, MAX_INFLATED), not stream.unconsumed_tail
-    except zlib.error:
-        return None
-
-
-def decoded(run: str) -> bytes | None:
-    """What a base64 run (either alphabet, padded or not) stands for."""
-    body = run.rstrip("=").translate(str.maketrans("-_", "+/"))
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return None
-
-
-def readable(data: bytes | None) -> tuple[str, bool] | None:
-    """Decoded data as text after undoing any compression, and whether it is whole; None when it is no text."""
-    whole = True
-    while data is not None and (content := inflate(data)) is not None:
+    parts, room = [], MAX_INFLATED
+    while True:  # gzip files may hold several streams
+        stream = zlib.decompressobj(47)
+        try:
+            parts.append(stream.decompress(data, room))
+        except zlib.error:
+            return (b"".join(parts), False) if any(parts) else None
+        room, data = room - len(parts[-1]), stream.unused_data
+        if not stream.eof or data[:2] != b"\x1f\x8b" or room <= 0:
+            whole = stream.eof and data[:2] != b"\x1f\x8b"
+            return (b"".join(parts), whole) if whole or any(parts) else None
+
+
+def decoded(run: str) -> bytes:
+    """What a base64 run (either alphabet, padded or not, on one line or several) stands for."""
+    body = "".join(run.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
+    body = body[: len(body) - (len(body) % 4 == 1)]  # a single last letter stands for no byte
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def readable(data: bytes) -> tuple[list[str], bool]:
+    """Decoded data as text after undoing any compression, and whether it is whole.
+
+    Secrets are ASCII, so bytes that are no UTF-8 are read as Latin-1, and UTF-16 is read by
+    leaving out its zero bytes.
+    """
+    whole, seen = True, set()
+    while data not in seen and (content := inflate(data)) is not None:
+        seen.add(data)
         data, whole = content[0], whole and content[1]
     try:
-        text = (data or b"").decode("utf-8", "strict" if whole else "ignore")
+        text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return (text, whole) if text and not CONTROL.search(text) else None
+        text = data.decode("latin-1")
+    return [text, text.replace("\0", "")] if "\0" in text else [text], whole
 
 
 def layers_in(text: str) -> Iterator[tuple[str, int, int, str]]:
@@ -89,9 +98,19 @@ def layers_in(text: str) -> Iterator[tuple[str, int, int, str]]:
         for run in UNICODE_RUN.finditer(text):
             units = UNICODE.sub(lambda x: chr(int(x[1], 16)), run[0])
             yield "unicode", *run.span(), units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    wrapped = 0  # end of the last run over several lines
+    blocks = WRAPPED_RUN.finditer(text) if "\n" in text else iter(())
+    block = next(blocks, None)
     for run in BASE64_RUN.finditer(text):
-        if (content := readable(decoded(run[0]))) is not None:
-            yield "base64" if content[1] else "base64-cut", *run.span(), content[0]
+        while block and block.start() <= run.start():
+            contents, whole = readable(decoded(block[0]))
+            for content in contents:
+                yield "base64" if whole else "base64-cut", *block.span(), content
+            wrapped, block = block.end(), next(blocks, None)
+        contents, whole = readable(decoded(run[0]))
+        if whole or run.start() >= wrapped:  # one line of compressed data is never whole
+            for content in contents:
+                yield "base64" if whole else "base64-cut", *run.span(), content
 
 
 def hidden(content: str, name: str, scanned: dict[str, tuple]) -> Iterator[tuple[str, Counter]]:
@@ -116,13 +135,18 @@ def spans(text: str) -> list[tuple[str, int, int]]:
     """All secrets of a text; those inside encoded runs carry the encodings, as in base64/assign."""
     found: dict[tuple[str, int, int], None] = dict.fromkeys(secrets_in(text))
     scanned: dict[str, tuple] = {}
+    wrapped = 0  # end of the last run over several lines that holds a secret
     for name, start, end, content in layers_in(text):
+        if name == "base64" and end <= wrapped and "\n" not in text[start:end]:
+            continue
         known = None
         for chain, secrets in hidden(content, name, scanned):
             if secrets and known is None:  # an escape elsewhere in a run leaves its open secrets as they are
                 known = Counter((kind, text[start + first : start + last]) for kind, first, last in secrets_in(text[start:end]))
             for kind, _ in secrets - known if secrets else ():
                 found[f"{chain}{kind}", start, end] = None
+                if name.startswith("base64") and "\n" in text[start:end]:
+                    wrapped = end
     order = {x: i for i, x in enumerate(KINDS)}
     return sorted(found, key=lambda x: (x[1], order.get(x[0], len(order)), x[0], x[2]))
 

@@ -286,3 +286,17 @@ def test_every_encoded_copy_of_a_secret_is_reported():
     assert not covered.strip()
     assert [x[0] for x in got] == ["assign", "base64/assign", "url/assign", "base64/assign", "base64/base64/assign", "base64/base64/assign", "assign", "url/assign"]
     assert secrets.spans(f"{secret}&a%20b") == [("assign", 0, len(secret))]
+
+
+def test_encoded_secrets_are_found_in_any_bytes_and_over_lines():
+    chance = random.Random(2)
+    secret = "password=made-up-1234"  # made up for the test
+    noise = "".join(chance.choice("ghijklmnop \n") for _ in range(400))
+    for data in (secret.encode("utf-16"), secret.encode("utf-16-be"), f"é {secret}".encode("latin-1"), f"\x1b[1m{secret}\x1b[0m".encode()):
+        packed = base64.b64encode(data).decode()
+        assert secrets.spans(f"see {packed} here") == [("base64/assign", 4, 4 + len(packed))]
+    for data in (f"{'.' * 50}{secret}".encode(), gzip.compress(f"{noise} {secret}".encode()), gzip.compress(noise.encode()) + gzip.compress(secret.encode())):
+        packed = base64.encodebytes(data).decode().strip()
+        assert "\n" in packed and secrets.spans(f"see:\n{packed}\n\nhere") == [("base64/assign", 5, 5 + len(packed))]
+    cut = base64.b64encode(gzip.compress(noise.encode())[:-40]).decode()
+    assert secrets.spans(cut) == [("base64-cut/unread", 0, len(cut))]
