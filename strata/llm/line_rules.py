@@ -25,7 +25,7 @@ WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SCHEMA = (
     "doc_id bigint, text_key bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, "
-    "n_dup_lines bigint, n_repeat_words bigint, line array<bigint>, around array<bigint>, size array<int>, places array<array<int>>"
+    "n_dup_lines bigint, n_repeat_words bigint, line array<bigint>, size array<int>, places array<array<int>>"
 )
 
 
@@ -51,24 +51,24 @@ def line_hash(line: str) -> int:
 
 
 def measure(text: str) -> tuple:
-    """Measures of one text, then its distinct lines: hash, hash of both neighbours, words, line numbers."""
+    """Measures of one text, then its distinct lines: hash, words, line numbers."""
     words = WORD.findall(text)
     numbered = [(i, x) for i, x in enumerate(text.split("\n")) if WORD.search(x)]
     filled = [x for _, x in numbered]
-    hashes = [0, *map(line_hash, filled), 0]
-    lines: dict[int, tuple[int, int, list[int]]] = {}
-    for i, (place, line) in enumerate(numbered, 1):
-        around, size, places = lines.get(hashes[i]) or (hash((hashes[i - 1], hashes[i + 1])), 0, [])
-        lines[hashes[i]] = (around, size + len(WORD.findall(line)), [*places, place])
+    lines: dict[int, tuple[int, list[int]]] = {}
+    for place, line in numbered:
+        key = line_hash(line)
+        size, places = lines.get(key) or (0, [])
+        lines[key] = (size + len(WORD.findall(line)), [*places, place])
     return (
         len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), len(filled) - len(set(filled)), repeated_words(words),
-        list(lines), *([x[i] for x in lines.values()] for i in range(3)),
+        list(lines), *([x[i] for x in lines.values()] for i in range(2)),
     )
 
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = pd.DataFrame([measure(x or "") for x in batch.pop("text")], columns=[*MEASURES, "line", "around", "size", "places"])
+        found = pd.DataFrame([measure(x or "") for x in batch.pop("text")], columns=[*MEASURES, "line", "size", "places"])
         yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
 
@@ -84,9 +84,10 @@ def line_rules(
     """Judge every document of ``documents`` (doc_id, text and a host column).
 
     A line is removed when it stands in more than ``max_documents`` documents of its host
-    and in more than ``max_share`` of them, with different lines around it in at least
-    half of those: lines that always stand in the same place belong to copies of one
-    document, which are a matter of deduplication.  A document fails the base rules with
+    and in more than ``max_share`` of them, unless these are copies of one document, which
+    are a matter of deduplication.  So the documents must also differ beyond the same limits
+    in their other text: each set of lines that the host does not share counts once, if it
+    makes up at least ``min_left`` of its document.  A document fails the base rules with
     fewer than ``min_words`` words or more than ``max_repeated`` of them in repeated
     windows.  It is depleted when removal leaves less than ``min_left`` of its words.
 
@@ -99,23 +100,33 @@ def line_rules(
     measured = stored(
         narrow.mapInPandas(_measure_batches, SCHEMA).withColumn("row", F.monotonically_increasing_id()), "lines-measured"
     )
-    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("line", "around", "size", "places")).alias("x"))
+    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("line", "size", "places")).alias("x"))
     lines = lines.select("row", "host", "x.*")
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("of_host"))
-    common = (
-        lines.groupBy("host", "line", "around").agg(F.count("*").alias("n"))
-        .groupBy("host", "line").agg(F.sum("n").alias("n"), F.count("*").alias("places"))
-        .filter((F.col("n") > max_documents) & (2 * F.col("places") >= F.col("n")))
+    shared = (
+        lines.groupBy("host", "line").agg(F.count("*").alias("n"))
+        .filter(F.col("n") > max_documents)
         .join(hosts, "host").filter(F.col("n") > max_share * F.col("of_host"))
+        .select("host", "line", F.greatest(F.lit(max_documents), max_share * F.col("of_host")).alias("limit"))
     )
+    shared = stored(shared, "lines-shared")
+    held = stored(lines.join(shared.select("host", "line"), ["host", "line"]), "lines-held")
+    own = (
+        held.groupBy("row").agg(F.sum("size").alias("lost"), F.bit_xor("line").alias("shared_key"))
+        .join(measured.select("row", "n_words", F.aggregate("line", F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)).alias("key")), "row")
+        .filter(F.col("n_words") - F.col("lost") >= min_left * F.col("n_words"))
+        .select("row", F.col("key").bitwiseXOR(F.col("shared_key")).alias("own"))
+    )
+    texts = held.join(own, "row").select("host", "line", "own").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
+    common = shared.join(texts, ["host", "line"]).filter(F.col("texts") > F.col("limit"))
     removed = (
-        lines.join(stored(common.select("host", "line"), "lines-common"), ["host", "line"])
+        held.join(stored(common.select("host", "line"), "lines-common"), ["host", "line"])
         .groupBy("row").agg(F.flatten(F.collect_list("places")).alias("removed"), F.sum("size").alias("lost"))
     )
     n = F.col("n_words")
     base_failed = (n < min_words) | (F.col("n_repeat_words") > max_repeated * n)
     return (
-        measured.drop("line", "around", "size", "places").join(removed, "row", "left").drop("row")
+        measured.drop("line", "size", "places").join(removed, "row", "left").drop("row")
         .withColumn("words_left", n - F.coalesce("lost", F.lit(0))).drop("lost")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * n))

@@ -79,6 +79,18 @@ def test_line_rules_remove_shared_lines_but_not_copies(spark):
     assert cut[3] == unique[3][1].replace("\n" + banner.format(3), "") and set(cut) == {i for i, x in got.items() if x.kept}
 
 
+def test_line_rules_remove_whole_footers(spark):
+    chance = random.Random(11)
+    footer, article = ([prose(chance, 4) for _ in range(10)] for _ in range(2))
+    pages = [(i, "\n".join([prose(chance, 60), prose(chance, 40), *footer]), "h") for i in range(40)]
+    poor = [(100 + i, "\n".join([prose(chance, 5), *footer]), "h") for i in range(5)]
+    copies = [(200 + i, "\n".join([*article, prose(chance, 4), *footer]), "h") for i in range(40)]
+    got = {x.doc_id: x for x in line_rules.line_rules(spark.createDataFrame(pages + poor + copies, "doc_id bigint, text string, source string")).collect()}
+    assert all(sorted(got[i].removed) == list(range(2, 12)) and got[i].kept for i in range(40))
+    assert not any(got[i].kept for i in range(100, 105))
+    assert all(sorted(got[i].removed) == list(range(11, 21)) and got[i].kept for i in range(200, 240))
+
+
 def test_repeated_words_match_a_plain_count():
     chance = random.Random(3)
     for _ in range(50):
