@@ -10,6 +10,7 @@ from strata.llm.html_text import extract_text
 from strata.llm.licences import scan_licences
 from strata.llm.line_rules import line_rules
 from strata.llm.mixing import mix
+from strata.llm.personal import FORMATS, personal_data, span_text
 from strata.llm.secrets import scan_secrets
 from strata.llm.sharding import shuffle_into_shards
 from strata.llm.simhash import near_duplicates
@@ -87,3 +88,10 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the share of its shingles they hold."""
     found = contained_items(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
     return found.drop("text_key")
+
+
+def private_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Personal data in each document: counts by known format, and the places of all of it."""
+    found = personal_data(read_table(spark, input_dir, "documents"))
+    formats = F.filter("spans", lambda x: x["kind"] < len(FORMATS))
+    return found.withColumns({"base_sha256": F.sha2(span_text(formats).cast("binary"), 256), "spans": span_text(F.col("spans"))})
