@@ -34,7 +34,7 @@ def test_formats_match_plain_expressions(spark):
     chance = random.Random(5)
     parts = ["a.b@c.de", "@", "x_y", ".", "-", " ", "é", "\n", "😀", "1.2.3.4", "256", "0001", "+4", "(12) 34", "4111 1111-11111111", "79927398713", "+", "99999999999999999999"]
     texts = ["".join(chance.choices(parts, k=12)) for _ in range(800)]
-    texts += [None, "", "1" * 50_000, "a-" * 50_000, "a" * 200_000, "1 " * 50_000, "+1(" * 9_000, "a@b" + ".c" * 50_000]
+    texts += [None, ""]
     rows = [(i, x, 1, "v") for i, x in enumerate(texts)] + [(3, texts[3], 1, "v"), (None, texts[4], 1, "v")]
     found = personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, row int, value string")).collect()
     got = sorted(((x.doc_id is None, x.doc_id), [tuple(y) for y in x.spans if y.kind < len(PLAIN)]) for x in found if x.doc_id is not None)
@@ -43,6 +43,13 @@ def test_formats_match_plain_expressions(spark):
     assert all(x.n_card == sum(y.kind == KINDS.index("card") for y in x.spans) for x in found)
 
 
+def test_long_runs_take_linear_time(spark):
+    texts = ["1" * 500_000, "a-" * 500_000, "a" * 1_000_000, "1 " * 200_000, "+1(" * 90_000, "1." * 200_000 + "x", "a@b" + ".c" * 500_000]
+    rows = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    found = {x.doc_id: [tuple(y) for y in x.spans if y.kind == KINDS.index("email")] for x in rows}
+    assert {i: x for i, x in found.items() if x} == {6: [(0, 0, 1_000_003)]}
+
+
 def test_surroundings_reveal_identifiers_of_unknown_format(spark):
     # Made-up support notes.
     texts = [f"please call me at +1 (202) 555-01{i} today" for i in range(10, 30)]
