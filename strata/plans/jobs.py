@@ -69,13 +69,16 @@ def _silver_posts(spark, input_dir) -> DataFrame:
     return silver_posts_frame(_read(spark, input_dir, "bronze_posts"), years=rules.SOURCE_YEARS)
 
 
-def _silver_posts_without_text(spark, input_dir) -> DataFrame:
-    """Silver posts without the body and the columns after it, which are then never read.
+def _posts_without_text(spark, input_dir) -> DataFrame:
+    """Raw posts without the body and the columns after it, which are then never read.
 
-    Ties between versions are decided in column order, so the other columns are the same.
+    Ties between versions are decided in column order, so the winner's other columns are the same.
     """
-    raw = _read(spark, input_dir, "bronze_posts").drop("body", "title", "tags", "content_license", "parent_id")
-    return silver_posts_frame(raw, years=rules.SOURCE_YEARS)
+    return _read(spark, input_dir, "bronze_posts").drop("body", "title", "tags", "content_license", "parent_id")
+
+
+def _silver_posts_without_text(spark, input_dir) -> DataFrame:
+    return silver_posts_frame(_posts_without_text(spark, input_dir), years=rules.SOURCE_YEARS)
 
 
 def _stored_posts(
@@ -223,7 +226,7 @@ def latest_vote(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def latest_post(spark: SparkSession, input_dir: str) -> DataFrame:
     """Most recently active raw row of each post id within each slice, values untouched."""
-    return latest_post_rows(_read(spark, input_dir, "bronze_posts")).select(
+    return latest_post_rows(_posts_without_text(spark, input_dir)).select(
         F.col("source_year").cast("int").alias("source_year"), "id", "creation_date", "last_activity_date", "score"
     )
 
@@ -246,7 +249,7 @@ def conform_posts(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cleaned posts and votes each slice keeps per month, January to April."""
     return reports.monthly_distribution(
-        clean_post_slices(_read(spark, input_dir, "bronze_posts")),
+        clean_post_slices(_posts_without_text(spark, input_dir)),
         clean_vote_slices(_read(spark, input_dir, "bronze_votes")),
     )
 
@@ -413,7 +416,7 @@ def posts_without_votes(spark: SparkSession, input_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows at each stage of one refresh, from bronze to gold."""
     posts, votes = _read(spark, input_dir, "bronze_posts"), _read(spark, input_dir, "bronze_votes")
-    sp = silver_posts_frame(posts, years=rules.SOURCE_YEARS)
+    sp = _silver_posts_without_text(spark, input_dir)
     sv = silver_votes_frame(votes, years=rules.SOURCE_YEARS)
     return reports.row_counts(
         {

@@ -3,7 +3,8 @@
 Each table is committed atomically (see ``strata.sources.tables``).  The first run
 creates the silver and gold tables, later runs upsert into them, and bronze slices are
 replaced, never appended, so running the refresh again on unchanged input leaves every
-table with the same rows apart from ``load_date``.  A run has an id; after each step
+table with the same rows apart from ``load_date``.  Silver reads only slices it does not
+hold yet: a new year is added without opening the files of earlier ones.  A run has an id; after each step
 commits, a marker for that step is written in the run's journal, and a run started
 again with the same id skips the steps that already committed.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,10 @@ from strata import rules
 from strata.functions.dates import utc_instant, year_range
 from strata.plans.common import load_stamp, run_time
 from strata.plans.gold import vote_stats, vote_stats_sql
-from strata.plans.silver import silver_posts_frame, silver_votes_frame
+from strata.plans.silver import latest_posts_read_late, silver_votes_frame
 from strata.session import prepare_session
 from strata.sources import bronze, fs, schema
-from strata.sources.tables import TableStore, WriteResult
+from strata.sources.tables import Split, TableStore, WriteResult
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +37,18 @@ GOLD = "gold/vote_stats_per_post"
 GOLD_TWIN = "gold/vote_stats_per_post_sql"
 QUARANTINE_VOTES = "silver/quarantine_votes"
 QUARANTINE_POSTS = "silver/quarantine_posts"
+# Tables kept by month, so that a merge writes only the months that change.
+SPLITS = {
+    SILVER_POSTS: Split("substring(creation_date_str, 1, 7)"),
+    SILVER_VOTES: Split("substring(creation_date_str, 1, 7)"),
+    GOLD: Split("format_string('%04d-%02d', year, month)", of_key=True),
+}
 # Names under which SQL users find the tables.
 CATALOG_NAMES = {SILVER_POSTS: "silver.posts", SILVER_VOTES: "silver.votes", GOLD: "gold.vote_stats_per_post"}
 
+# Says that the catalog names show this lake's tables.
+_PUBLISHED = "_published"
+
 
 @dataclass
 class RefreshSettings:
@@ -74,7 +84,7 @@ class Refresh:
         self.root = self.root.rstrip("/")
         self.bronze_posts = self.bronze_posts or f"{self.root}/bronze/posts"
         self.bronze_votes = self.bronze_votes or f"{self.root}/bronze/votes"
-        self.store = TableStore(self.spark, self.root)
+        self.store = TableStore(self.spark, self.root, SPLITS)
 
     # ------------------------------------------------------------ journal
 
@@ -124,40 +134,73 @@ class Refresh:
             log.info("refresh %s: %s wrote %s rows per year", self.run_id, dataset, counts)
             self._mark(dataset)
 
-    def _bronze(self, path: str, what: str, expected) -> DataFrame:
-        """Bronze rows, after checking the columns and that every source year has rows."""
-        df = bronze.read_bronze(self.spark, path)
+    def _bronze(self, path: str, what: str, expected, years: Iterable[int] | None = None) -> DataFrame:
+        """Bronze rows (of all slices, or of some ``years``), after checking the columns and that every source year has rows."""
+        df = bronze.read_bronze(self.spark, path, years)
         schema.schema_report(self.spark, {what: df}, {what: expected})
         known = self.loaded.get(path, {})
         if not all(known.get(y, 0) > 0 for y in self.settings.source_years):
-            bronze.require_slices(df, self.settings.source_years, what)
+            empty = [y for y, n in bronze.slice_rows(self.spark, path, self.settings.source_years).items() if n == 0]
+            if empty:
+                raise bronze.MissingSliceError(f"{what}: no rows for source year(s) {empty}")
         return df
 
-    def silver_posts_rows(self) -> DataFrame:
-        raw = self._bronze(self.bronze_posts, "bronze posts", rules.BRONZE_POSTS_SCHEMA)
+    def silver_posts_rows(self, years: Iterable[int] | None = None) -> DataFrame:
+        raw = self._bronze(self.bronze_posts, "bronze posts", rules.BRONZE_POSTS_SCHEMA, years)
         s = self.settings
-        return silver_posts_frame(raw, self.load_ts, s.first_month, s.last_month, years=s.source_years)
+        return latest_posts_read_late(raw, self.load_ts, s.first_month, s.last_month, years or s.source_years)
 
-    def silver_votes_rows(self) -> DataFrame:
-        raw = self._bronze(self.bronze_votes, "bronze votes", rules.BRONZE_VOTES_SCHEMA)
+    def silver_votes_rows(self, years: Iterable[int] | None = None) -> DataFrame:
+        raw = self._bronze(self.bronze_votes, "bronze votes", rules.BRONZE_VOTES_SCHEMA, years)
         s = self.settings
-        return silver_votes_frame(raw, self.load_ts, s.first_month, s.last_month, years=s.source_years)
+        return silver_votes_frame(raw, self.load_ts, s.first_month, s.last_month, years=years or s.source_years)
 
-    def build_silver_posts(self) -> WriteResult | None:
-        if self.done(SILVER_POSTS):
+    def _slices(self, path: str) -> set[str]:
+        """The slices bronze holds now, each with the version it was loaded as; none if bronze lies elsewhere."""
+        return {f"{year}-{version}" for year, version in bronze.slice_versions(self.spark, path).items()}
+
+    def _new_years(self, table: str, path: str) -> list[int] | None:
+        """Years to add to a silver table that holds all other slices; None if it must be built from all of them.
+
+        Adding is possible for years after all those in the table.  Once a slice was loaded
+        again, the table may hold rows that no slice has any more, which only a full build
+        replaces.
+        """
+        done = set(fs.child_names(self.spark, self._slice_log(table)))
+        new = self._slices(path) - done
+        held = [int(x.split("-")[0]) for x in done]
+        years = sorted(int(x.split("-")[0]) for x in new)
+        addable = held and self.store.exists(table) and len(set(held)) == len(held) and (not years or years[0] > max(held))
+        return years if addable else None
+
+    def _slice_log(self, table: str) -> str:
+        s = self.settings
+        return f"{self.root}/_journal/slices/{table.replace('/', '__')}-{s.first_month}-{s.last_month}"
+
+    def _build_silver(self, table: str, path: str, rows: Callable[..., DataFrame], key: str, newest: str, sort_by: Sequence[str] = ()) -> WriteResult | None:
+        """Merge the silver rows of all slices, or only of those the table does not hold yet."""
+        if self.done(table):
             return None
-        result = self._record(self.store.create_or_merge(SILVER_POSTS, self.silver_posts_rows(), ["Id"]))
-        self._mark(SILVER_POSTS)
-        return result
+        years = self._new_years(table, path)
+        if years is None:
+            result = self.store.create_or_merge(table, rows(), [key], sort_by)
+        elif years:
+            added = rows(years)
+            stored = self.store.read(table).select(key, F.col(newest).alias("_stored"))
+            newer = F.col("_stored").isNotNull() & (F.col(newest).isNull() | (F.col("_stored") > F.col(newest)))
+            result = self.store.merge(table, added.join(stored, key, "left").filter(~newer).drop("_stored"), [key], sort_by)
+        else:
+            result = WriteResult(table, self.store.current_path(table), self.store.rows(table), False)
+        for x in self._slices(path):
+            fs.touch(self.spark, f"{self._slice_log(table)}/{x}")
+        self._mark(table)
+        return self._record(result)
+
+    def build_silver_posts(self) -> WriteResult | None:
+        return self._build_silver(SILVER_POSTS, self.bronze_posts, self.silver_posts_rows, "Id", "LastActivityDate")
 
     def build_silver_votes(self) -> WriteResult | None:
-        if self.done(SILVER_VOTES):
-            return None
-        result = self._record(
-            self.store.create_or_merge(SILVER_VOTES, self.silver_votes_rows(), ["id"], sort_by=["creation_ts"])
-        )
-        self._mark(SILVER_VOTES)
-        return result
+        return self._build_silver(SILVER_VOTES, self.bronze_votes, self.silver_votes_rows, "id", "creation_ts", ["creation_ts"])
 
     def gold_rows(self, year: int | None = None, month: int | None = None) -> DataFrame:
         """Gold rows from the stored silver tables for a report year (and optionally one month)."""
@@ -193,9 +236,10 @@ class Refresh:
         return self._record(self.store.create(GOLD_TWIN, twin))
 
     def publish(self) -> None:
-        """Let the catalog names show the newest silver and gold tables."""
+        """Let the catalog names show the newest silver and gold tables, now and after every later run."""
         for table, name in CATALOG_NAMES.items():
             self.store.publish(table, name)
+        fs.touch(self.spark, f"{self.root}/{_PUBLISHED}")
 
     def written_rows(self) -> DataFrame:
         """Rows written per table by this run, as a small DataFrame (one row per table)."""
@@ -211,6 +255,8 @@ class Refresh:
         self.build_silver_posts()
         self.build_silver_votes()
         self.build_gold()
+        if fs.exists(self.spark, f"{self.root}/{_PUBLISHED}"):
+            self.publish()
         log.info("refresh %s: rows written %s", self.run_id, self.written)
         return self.store.read(GOLD)
 
@@ -236,5 +282,12 @@ def refresh_lake(
 
 
 def split_years(df: DataFrame, years: Iterable[int]) -> dict[int, DataFrame]:
-    """A multi-year data set with ``source_year`` as one source per year (without that column)."""
+    """A multi-year data set with ``source_year`` as one source per year (without that column).
+
+    Rows of any other year are an error, as they would be lost; so are rows without a year.
+    """
+    years = list(years)
+    others = df.filter(F.coalesce(~F.col("source_year").isin(years), F.lit(True))).select("source_year").limit(1).collect()
+    if others:
+        raise ValueError(f"source years are {years}, but there are rows of {others[0].source_year}")
     return {y: df.filter(F.col("source_year") == y).drop("source_year") for y in years}

@@ -21,8 +21,10 @@ from strata.functions.dates import utc_date_text
 from strata.functions.text import decode_utf8, id_text
 from strata.operators.filters import exclude_ids, filter_months, require_not_null
 from strata.operators.latest import keep_latest
+from strata.operators.positions import FILE, ROW, rows_at, with_place
 from strata.operators.stats import approx_median, lower_median
 from strata.plans.common import load_stamp
+from strata.session import fresh_dir
 
 VOTE_TIE_ORDER = ("vote_type_id", "post_id", "user_id", "bounty_amount")
 
@@ -106,10 +108,13 @@ def _convert(source: str | Column, kind: str) -> Column:
 
 
 def conform_posts(raw_posts: DataFrame) -> DataFrame:
-    """Give every raw post row the silver names and types; nothing is dropped or deduplicated."""
+    """Give every raw post row the silver names and types; nothing is dropped or deduplicated.
+
+    Raw columns that are not there have no silver column.
+    """
     return raw_posts.select(
         F.col("source_year").cast("int").alias("source_year"),
-        *[_convert(src, kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES],
+        *[_convert(src, kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES if src in raw_posts.columns],
     )
 
 
@@ -261,6 +266,51 @@ def _silver_posts_one_shuffle(
     )
 
 
+def latest_posts_read_late(
+    raw_posts: DataFrame,
+    load_ts: dt.datetime | None,
+    first: int,
+    last: int,
+    years: Iterable[int],
+    artificial_ids: Iterable[int] = rules.ARTIFICIAL_POST_IDS,
+) -> DataFrame:
+    """Silver posts of bronze files, as ``silver_posts_frame`` gives them, without shuffling text of versions that lose.
+
+    Versions are compared by the columns before the body, and only rows that may win are then
+    read whole.  Where versions are equal in all these columns, the others decide.
+    """
+    years = list(years)
+    late = raw_posts.columns.index("body")
+    narrow = [c for c in raw_posts.columns[:late] if c not in ("id", "source_year")]
+    usable = exclude_ids(known_slices(with_place(raw_posts, "id", "source_year", *narrow), years), "id", artificial_ids)
+    same = F.xxhash64("id", "source_year", *narrow)
+    placed = usable.withColumns({"_same": same, "_place": F.xxhash64(FILE, ROW)})
+    order = [post_activity(placed).alias("_activity"), *narrow]
+    rest = ["_same", "_place", FILE, ROW]
+
+    def best(year: int, *last_fields: str | Column) -> Column:
+        return F.max(F.when(F.col("source_year") == year, F.struct(*order, *last_fields)))
+
+    per_id = placed.groupBy("id").agg(
+        *[best(y, "_place", *rest[:1], *rest[2:]).alias(f"_w{y}") for y in years],
+        *[best(y, F.bitwise_not("_place").alias("_other")).alias(f"_o{y}") for y in years],
+    )
+    # The greatest and the smallest place among equal versions differ where there are several.
+    tied = {f"_w{y}": F.when(F.col(f"_w{y}").isNotNull(), F.col(f"_w{y}").withField("_tied", F.col(f"_w{y}._place") != F.bitwise_not(f"_o{y}._other"))) for y in years}
+    chosen = _choose_across_slices(per_id.withColumns(tied), years, "last_activity_date", first, last)
+    path = fresh_dir(raw_posts.sparkSession, "winners")
+    chosen.select(F.col("_raw._same").alias("_same"), F.col(f"_raw.{FILE}").alias(FILE), F.col(f"_raw.{ROW}").alias(ROW), F.col("_raw._tied").alias("_tied")).write.parquet(path)
+    winners = raw_posts.sparkSession.read.parquet(path)
+    rows = rows_at(raw_posts, winners.filter("NOT _tied"))
+    equal = winners.filter("_tied").select("_same")
+    if not equal.isEmpty():
+        candidates = rows_at(raw_posts, placed.join(equal, "_same", "left_semi"))
+        rows = rows.unionByName(keep_latest(candidates, ["id"], []))
+    converted = [_convert(src, kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES]
+    dates = [utc_date_text("creation_date").alias("creation_date_str"), F.year("creation_date").alias("year")]
+    return rows.select(*converted, *dates, load_stamp(load_ts).alias("load_date"), F.lit(1).alias("rank"))
+
+
 def silver_posts_frame(
     raw_posts: DataFrame,
     load_ts: dt.datetime | None = None,

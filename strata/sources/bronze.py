@@ -1,8 +1,10 @@
-"""Bronze layer: raw yearly slices stored as Parquet partitioned by ``source_year``.
+"""Bronze layer: raw yearly slices, each a part of a versioned table (see ``strata.sources.tables``).
 
-Loading a year rewrites only that year's partition (dynamic partition overwrite), so
-reloading is idempotent and leaves the other years alone.  Files hold a bounded number
-of rows, which bounds the memory any later reader needs per file.
+Loading a year writes a new version of that year's slice beside the old one, which readers
+see until all files of the new one are in place; the other years are left alone.  Files hold
+a bounded number of rows, which bounds the memory any later reader needs per file.
+
+Folders with ``source_year=`` partitions, such as those a stream fills, can be read too.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from strata import rules
 from strata.functions.text import snake_case
 from strata.sources import fs
+from strata.sources.tables import EmptyPartError, Split, TableStore
 
 
 # Partition column below the year in slices that are loaded file by file.
@@ -89,25 +92,34 @@ def require_slices(df: DataFrame, years: Iterable[int], what: str) -> dict[int,
     return counts
 
 
-def write_slices(
-    df: DataFrame,
-    path: str,
-    max_rows_per_file: int = rules.MAX_ROWS_PER_FILE,
-) -> None:
-    """Write rows partitioned by ``source_year``, replacing only the years present in ``df``.
+def slice_store(spark: SparkSession, path: str) -> tuple[TableStore, str]:
+    """The store of the bronze data set at ``path``, and its name there."""
+    root, name = path.rstrip("/").rsplit("/", 1)
+    return TableStore(spark, root, {name: Split("source_year", of_key=True)}), name
+
+
+def write_slices(df: DataFrame, path: str, years: Iterable[int], max_rows_per_file: int = rules.MAX_ROWS_PER_FILE) -> dict[int, int]:
+    """Replace the slices of ``years`` by the rows of ``df``, all at once; returns rows per year.
 
     Every task writes its own rows, so a year holding most of the data is still written
     by all tasks in parallel; no file exceeds ``max_rows_per_file`` rows.
     """
-    if fs.exists(df.sparkSession, f"{path}/_spark_metadata"):
-        raise ValueError(f"{path} is written by a stream, whose file log would still name the replaced files")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_rows_per_file)
-        .partitionBy("source_year")
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    if any(x.startswith(("source_year=", "_spark_metadata")) for x in fs.child_dirs(spark, path)):
+        raise ValueError(f"{path} is written by a stream or another tool, which would not see the new slices")
+    store, name = slice_store(spark, path)
+    try:
+        store.replace_split(name, df, [str(y) for y in years], max_rows_per_file)
+    except EmptyPartError as error:
+        raise MissingSliceError(f"source year missing or empty: {error}") from error
+    return slice_rows(spark, path, years)
+
+
+def slice_rows(spark: SparkSession, path: str, years: Iterable[int]) -> dict[int, int]:
+    """Rows of each year's slice, 0 where there is none; read from the table's own counts where it has them."""
+    store, name = slice_store(spark, path)
+    parts = store.parts(name)
+    return {y: parts[str(y)].rows if str(y) in parts else 0 for y in years} if parts else slice_counts(read_bronze(spark, path), years)
 
 
 def _prepared(source: DataFrame, year: int, schema) -> DataFrame:
@@ -130,18 +142,12 @@ def load_years(
     """Load yearly sources into bronze, replacing each loaded year's slice; returns rows per year.
 
     Column names are normalised to snake case and each year is stamped as
-    ``source_year``.  All years are checked first, in one aggregate: a missing or empty
-    source is an error before anything is written, because dynamic overwrite would
-    silently keep the old slice.  Then all years are written by one job.
+    ``source_year``.  All years are written by one job.  A missing or empty source is an
+    error, and then every slice stays as it was.
     """
     years = sorted(sources)
     rows = reduce(DataFrame.unionByName, [_prepared(sources[y], y, schema) for y in years])
-    counts = slice_counts(rows, years)
-    empty = [y for y, n in counts.items() if n == 0]
-    if empty:
-        raise MissingSliceError(f"source for year(s) {empty} is missing or empty")
-    write_slices(rows, path, max_rows_per_file)
-    return counts
+    return write_slices(rows, path, years, max_rows_per_file)
 
 
 def load_year(
@@ -179,15 +185,25 @@ def replace_loaded_files(source: DataFrame, path: str, year: int, schema) -> Non
     writer.parquet(f"{path}/source_year={year}")
 
 
+def slice_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The version each year's slice was loaded as; none for folders that are not versioned."""
+    store, name = slice_store(spark, path)
+    prefix = f"{store.location(name)}/"
+    return {int(year): part.path.removeprefix(prefix).split("/")[0] for year, part in store.parts(name).items() if part.rows}
+
+
 def years_present(spark: SparkSession, path: str) -> list[int]:
     """The source years that the bronze folder ``path`` holds; none when it does not exist."""
-    prefix = "source_year="
-    years = [x.removeprefix(prefix) for x in fs.child_dirs(spark, path) if x.startswith(prefix)]
+    store, name = slice_store(spark, path)
+    years = [x.removeprefix("source_year=") for x in [*store.parts(name), *fs.child_dirs(spark, path)]]
     return sorted(int(x) for x in years if x.isdigit())
 
 
 def read_bronze(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:
-    """Bronze rows, optionally only some years (pruned to those partitions)."""
+    """Bronze rows, optionally only some years (other slices are not opened)."""
+    store, name = slice_store(spark, path)
+    if store.exists(name):
+        return store.read(name, only=None if years is None else [str(y) for y in years])
     df = spark.read.parquet(path).drop(SOURCE_FILE)
     if years is not None:
         df = df.filter(F.col("source_year").isin(list(years)))

@@ -32,25 +32,24 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything directly below ``path``; empty when it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its folders)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
 
 
-def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time in ms) of every file below ``root``, at any depth.
-
-    Unlike Spark's recursive file lookup this keeps names that start with '_' or '.',
-    since yearly folders such as ``_2022/`` can hold data.  A missing root gives an
-    empty list.  The listing runs on the driver, like Spark's own file index.
-    """
+def hidden_entries(spark: SparkSession, root: str) -> list[str]:
+    """Files and folders below ``root``, at any depth, whose names start with '_' or '.'."""
     fs, hpath = _fs_and_path(spark, root)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        found.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    glob = lambda pattern: fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern))
+    found, level = [], hpath.toString()
+    while len(glob(f"{level}/*") or []):
+        found += [x.getPath().toString() for x in glob(f"{level}/[._]*")]
+        level += "/*"
     return found

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +15,16 @@ PARQUET_SUFFIX = ".parquet"
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """A listing (``path, length, modification_time``) of every file below ``root``, at any depth.
 
-    File contents are not read.  Names that start with '_' or '.' are kept (see
-    ``strata.sources.fs.list_files``); a missing root gives an empty listing.
+    File contents are not read, and Spark lists large trees on the executors.  Spark skips
+    names that start with '_' or '.', but yearly folders such as ``_2022/`` can hold data, so
+    these are looked up and listed as well.  A missing root gives an empty listing.
     """
-    rows = [(p, n, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)) for p, n, ms in fs.list_files(spark, root)]
-    return spark.createDataFrame(rows, "path string, length long, modification_time timestamp")
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], "path string, length long, modification_time timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([root, *fs.hidden_entries(spark, root)])
+    # A file is a split of its own here; their facts are small enough for a few tasks.
+    files = files.coalesce(4 * spark.sparkContext.defaultParallelism)
+    return files.select("path", "length", F.col("modificationTime").alias("modification_time"))
 
 
 def scan_slice(spark: SparkSession, listing: DataFrame, dataset_root: str, year: int) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from strata import rules
 from strata.__main__ import main
-from strata.plans.refresh import GOLD, SILVER_VOTES, refresh_lake, split_years
+from strata.plans.refresh import GOLD, SILVER_POSTS, SILVER_VOTES, Refresh, RefreshSettings, refresh_lake, split_years
 from strata.sources import bronze
-from strata.sources.tables import DuplicateKeyError, TableStore
+from strata.sources.tables import DuplicateKeyError, Split, TableStore
 from strata.streaming.ingest import load_arrivals
 
 
@@ -28,7 +28,7 @@ def test_the_refresh_command_merges_into_the_lake_of_the_first_run(spark, sf0001
     command = ["refresh", f"{scratch}/lake", "--files", f"{scratch}/files"]
     assert main(command) == 0
     first = spark.table("gold.vote_stats_per_post").drop("load_date").collect()
-    gone = spark.read.parquet(f"{scratch}/lake/bronze/votes").filter("source_year = 2023").limit(1).first().id
+    gone = bronze.read_bronze(spark, f"{scratch}/lake/bronze/votes").filter("source_year = 2023").limit(1).first().id
     # The second run gets fewer votes; silver keeps the ones it has.
     fewer = spark.read.parquet(f"{sf0001}/bronze_votes.parquet").filter(F.col("source_year") == 2022).drop("source_year")
     refresh_lake(spark, f"{scratch}/lake", {}, {2022: fewer.filter(F.col("id") != gone)})
@@ -40,7 +40,7 @@ def test_the_refresh_command_merges_into_the_lake_of_the_first_run(spark, sf0001
 
 
 def test_a_new_year_must_come_for_both_datasets(spark, sf0001, scratch):
-    votes = split_years(spark.read.parquet(f"{sf0001}/bronze_votes.parquet"), [2023])
+    votes = {2023: spark.read.parquet(f"{sf0001}/bronze_votes.parquet").filter("source_year = 2023").drop("source_year")}
     with pytest.raises(bronze.MissingSliceError):
         refresh_lake(spark, scratch, {}, {2024: votes[2023]})
     assert not TableStore(spark, scratch).exists(SILVER_VOTES) and not os.path.exists(f"{scratch}/bronze")
@@ -56,6 +56,108 @@ def test_catalog_names_follow_the_newest_version(spark, scratch):
     assert sorted(tuple(r) for r in spark.sql("SELECT k, V FROM shelf.things").collect()) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_published_names_follow_every_later_run(spark, sf0001, scratch):
+    posts = spark.read.parquet(f"{sf0001}/bronze_posts.parquet")
+    votes = spark.read.parquet(f"{sf0001}/bronze_votes.parquet")
+    first = Refresh(spark, scratch)
+    first.run(split_years(posts, rules.SOURCE_YEARS), split_years(votes, rules.SOURCE_YEARS))
+    first.publish()
+    one = spark.table("silver.posts").first().Id
+    changed = posts.withColumn("score", F.when(F.col("id") == one, 12345).otherwise(F.col("score")))
+    Refresh(spark, scratch).run(split_years(changed, rules.SOURCE_YEARS))
+    assert spark.table("silver.posts").filter(F.col("Id") == one).first().Score == 12345
+
+
+def test_a_new_year_is_added_without_opening_the_others(spark, sf0001, scratch, monkeypatch):
+    posts, votes = (spark.read.parquet(f"{sf0001}/bronze_{x}.parquet") for x in ("posts", "votes"))
+    old = [split_years(x, rules.SOURCE_YEARS) for x in (posts, votes)]
+    # Made-up files of 2024: some known posts with older or newer activity, and votes under new and known ids.
+    new_posts = old[0][2023].withColumn("last_activity_date", F.when(F.col("id") % 2 == 0, F.expr("last_activity_date + INTERVAL 9 DAYS")).when(F.col("id") % 3 > 0, F.expr("last_activity_date - INTERVAL 9 DAYS")))
+    new_votes = old[1][2023].withColumn("creation_date", F.when(F.col("id") % 2 == 0, F.expr("creation_date + INTERVAL 9 DAYS")).otherwise(F.expr("creation_date - INTERVAL 9 DAYS")))
+    settings = RefreshSettings(source_years=(2022, 2023, 2024))
+    Refresh(spark, f"{scratch}/a").run(*old)
+    opened = []
+    read = bronze.read_bronze
+    monkeypatch.setattr(bronze, "read_bronze", lambda *x: opened.append(read(*x).inputFiles()) or read(*x))
+    added = Refresh(spark, f"{scratch}/a", settings)
+    added.run({2024: new_posts}, {2024: new_votes})
+    assert opened and all("=2024/" in x for files in opened for x in files)
+    whole = Refresh(spark, f"{scratch}/b", settings)
+    whole.run({**old[0], 2024: new_posts}, {**old[1], 2024: new_votes})
+    for table in (SILVER_POSTS, SILVER_VOTES):
+        a, b = (x.store.read(table).drop("load_date") for x in (added, whole))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), table
+
+
+def test_rows_of_other_years_are_never_lost(spark, sf0001):
+    votes = spark.read.parquet(f"{sf0001}/bronze_votes.parquet")
+    for other in (2021, None):
+        more = votes.unionByName(votes.limit(1).withColumn("source_year", F.lit(other).cast("int")))
+        with pytest.raises(ValueError, match="there are rows of"):
+            split_years(more, rules.SOURCE_YEARS)
+
+
+def monthly(spark, root):
+    store = TableStore(spark, root, {"t": Split("substring(day, 1, 7)")})
+    store.replace("t", spark.createDataFrame([(1, "2023-01-05", 0), (2, "2023-02-05", 0), (3, "2023-03-05", 0), (4, "2023-03-06", 0)], "k int, day string, v int"))
+    return store
+
+
+def test_a_merge_writes_only_the_parts_that_change(spark, scratch):
+    store = monthly(spark, scratch)
+    files = {x for x in store.read("t").inputFiles() if "=2023-01" in x}
+    # Row 3 moves from March to February, row 5 comes with a month of its own.
+    result = store.merge("t", spark.createDataFrame([(3, "2023-02-07", 1), (5, "2023-04-01", 1)], "k int, day string, v int"), ["k"])
+    assert result.rows == store.rows("t") == store.read("t").count() == 5
+    assert sorted(map(tuple, store.read("t").select("k", "v").collect())) == [(1, 0), (2, 0), (3, 1), (4, 0), (5, 1)]
+    assert {x for x in store.read("t").inputFiles() if "=2023-01" in x} == files
+    assert {k: v.rows for k, v in store.parts("t").items()} == {"2023-01": 1, "2023-02": 2, "2023-03": 1, "2023-04": 1}
+    # The last row of a month leaves it.
+    store.merge("t", spark.createDataFrame([(4, "2023-01-09", 2)], "k int, day string, v int"), ["k"])
+    assert store.parts("t")["2023-03"].rows == 0 and store.read("t").count() == 5
+    store.merge("t", store.read("t").limit(0), ["k"])
+    assert store.read("t").count() == 5
+
+
+def test_rows_can_be_deleted_and_earlier_versions_restored(spark, scratch):
+    store = monthly(spark, scratch)
+    store.delete("t", spark.createDataFrame([(2,), (9,)], "k int"), ["k"])
+    store.delete("t", store.read("t").select("k"), ["k"])
+    assert store.read("t").count() == store.rows("t") == 0 and store.read("t").columns == ["k", "day", "v"]
+    store.restore("t", 2)
+    assert store.versions("t") == [1, 2, 3, 4]
+    assert [store.read("t", version=x).count() for x in (1, 2, 3, 4)] == [4, 3, 0, 3]
+    store.merge("t", spark.createDataFrame([(2, "2023-02-01", 7)], "k int, day string, v int"), ["k"])
+    assert sorted(x.k for x in store.read("t").collect()) == [1, 2, 3, 4]
+    with pytest.raises(FileNotFoundError):
+        store.restore("t", 17)
+
+
+def test_a_gold_month_refresh_leaves_other_months_alone(spark, sf0001, scratch):
+    refresh = Refresh(spark, scratch, bronze_posts=f"{sf0001}/bronze_posts.parquet", bronze_votes=f"{sf0001}/bronze_votes.parquet")
+    refresh.run()
+    before = set(refresh.store.read(GOLD).inputFiles())
+    refresh.build_gold(year=2023, month=3)
+    after = set(refresh.store.read(GOLD).inputFiles())
+    assert before - after and all("=2023-03/" in x for x in before ^ after)
+
+
+def test_a_load_that_stops_halfway_leaves_the_old_slice(spark, scratch):
+    def rows(*ids):
+        return spark.createDataFrame([(i, 2) for i in ids], "id int, v int")
+
+    path = f"{scratch}/votes"
+    bronze.load_years(spark, {2022: rows(1), 2023: rows(2, 3)}, path)
+    broken = rows(4, 5).withColumn("v", F.when(F.col("id") == 5, F.raise_error(F.lit("made to fail"))).otherwise(1).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        bronze.load_years(spark, {2023: broken}, path)
+    with pytest.raises(bronze.MissingSliceError):
+        bronze.load_years(spark, {2022: rows(7), 2023: rows()}, path)
+    assert sorted(x.id for x in bronze.read_bronze(spark, path).collect()) == [1, 2, 3]
+    assert bronze.load_years(spark, {2023: rows(6)}, path) == {2023: 1}
+    assert sorted(x.id for x in bronze.read_bronze(spark, path).collect()) == [1, 6]
+
+
 def test_a_merge_reads_its_source_once_and_fails_whole(spark, scratch):
     store = TableStore(spark, scratch)
     store.create("t", spark.createDataFrame([(1, 0), (None, 0)], "k int, v int"))
@@ -106,4 +208,4 @@ def test_a_streamed_slice_can_be_replaced_between_runs(spark, scratch):
 def test_slices_are_not_replaced_below_a_stream(spark, scratch):
     os.makedirs(f"{scratch}/_spark_metadata")
     with pytest.raises(ValueError, match="written by a stream"):
-        bronze.write_slices(spark.createDataFrame([(1, 2022)], "id int, source_year int"), scratch)
+        bronze.write_slices(spark.createDataFrame([(1, 2022)], "id int, source_year int"), scratch, [2022])

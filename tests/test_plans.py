@@ -47,10 +47,8 @@ def test_bronze_years_are_pruned(spark, sf0001, scratch):
     votes = spark.read.parquet(f"{sf0001}/bronze_votes.parquet")
     path = f"{scratch}/bronze/votes"
     bronze.load_years(spark, split_years(votes, rules.SOURCE_YEARS), path, rules.BRONZE_VOTES_SCHEMA)
-    plan = executed(bronze.read_bronze(spark, path, [2023]))
-    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    filters = scan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    assert "source_year" in filters and "2023" in filters
+    files = bronze.read_bronze(spark, path, [2023]).inputFiles()
+    assert files and all("=2023/" in x for x in files)
 
 
 def test_gold_join_sees_votes_already_aggregated(spark, sf0001):
@@ -65,7 +63,9 @@ def test_stored_silver_votes_are_clustered_by_time(spark, sf0001, scratch):
     refresh = Refresh(spark, scratch, bronze_posts=f"{sf0001}/bronze_posts.parquet", bronze_votes=f"{sf0001}/bronze_votes.parquet")
     refresh.build_silver_votes()
     path = refresh.store.current_path("silver/votes").replace("file:", "")
-    for f in glob.glob(f"{path}/*.parquet"):
+    files = glob.glob(f"{path}/**/*.parquet", recursive=True)
+    assert files
+    for f in files:
         table = pq.read_table(f, columns=["creation_ts"])
         values = table.column("creation_ts").to_pylist()
         assert values == sorted(values)
@@ -75,3 +75,9 @@ def test_monthly_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = executed(jobs.top_posts_by_month(spark, sf0001))
     limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
+
+
+def test_reports_without_text_do_not_read_it(spark, sf0001):
+    for name in ("latest_post", "monthly_distribution", "layer_row_counts", "posts_by_type"):
+        scans = [x for x in executed(getattr(jobs, name)(spark, sf0001)).splitlines() if "FileScan parquet" in x]
+        assert scans and not any("body" in x.split("ReadSchema", 1)[1] for x in scans), name

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata import rules
 from strata.operators.combine import key_diff
 from strata.plans.gold import vote_stats, vote_stats_sql
+from strata.sources import bronze
 from strata.plans.refresh import GOLD, SILVER_POSTS, SILVER_VOTES, Refresh, split_years
 from strata.plans.silver import silver_posts_frame, silver_votes_frame
 from tests.compare import spark_rows
@@ -56,11 +57,11 @@ def test_rerun_with_a_fixed_load_time_changes_nothing(spark, sf0001, scratch):
     Refresh(spark, scratch, load_ts=LOAD).run(*sources)
     store = Refresh(spark, scratch, load_ts=LOAD).store
     first = {t: sorted(map(repr, spark_rows(store.read(t)))) for t in (SILVER_POSTS, SILVER_VOTES, GOLD)}
-    bronze_first = spark.read.parquet(f"{scratch}/bronze/votes").count()
+    bronze_first = bronze.read_bronze(spark, f"{scratch}/bronze/votes").count()
     Refresh(spark, scratch, load_ts=LOAD).run(*sources)
     for table, rows in first.items():
         assert sorted(map(repr, spark_rows(store.read(table)))) == rows, table
-    assert spark.read.parquet(f"{scratch}/bronze/votes").count() == bronze_first
+    assert bronze.read_bronze(spark, f"{scratch}/bronze/votes").count() == bronze_first
 
 
 def test_one_shuffle_silver_equals_the_two_step_plan(spark, odd):

@@ -18,7 +18,7 @@ def sources(spark, folder):
 
 
 def versions(store: TableStore, name: str) -> int:
-    return len(store._versions(name))
+    return len(store.versions(name))
 
 
 def test_restart_skips_committed_steps(spark, sf0001, scratch):

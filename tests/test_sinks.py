@@ -26,13 +26,13 @@ def test_reloading_a_year_replaces_only_that_slice(spark, scratch):
     path = f"{scratch}/bronze/votes"
     bronze.load_years(spark, {2022: votes(spark, vote_rows(30)), 2023: votes(spark, vote_rows(20, 100))}, path, rules.BRONZE_VOTES_SCHEMA)
     bronze.load_year(spark, votes(spark, vote_rows(5, 500)), path, 2023, rules.BRONZE_VOTES_SCHEMA)
-    df = spark.read.parquet(path)
+    df = bronze.read_bronze(spark, path)
     assert df.columns[:3] == ["id", "post_id", "vote_type_id"]
     got = {r.source_year: sorted(x.id for x in df.filter(F.col("source_year") == r.source_year).collect()) for r in df.select("source_year").distinct().collect()}
     assert got[2022] == list(range(30)) and got[2023] == list(range(500, 505))
     # Loading the same year again gives the same rows.
     bronze.load_year(spark, votes(spark, vote_rows(5, 500)), path, 2023, rules.BRONZE_VOTES_SCHEMA)
-    assert spark.read.parquet(path).count() == 35
+    assert bronze.read_bronze(spark, path).count() == 35
 
 
 def test_empty_reload_is_an_error_and_keeps_the_slice(spark, scratch):
@@ -40,7 +40,7 @@ def test_empty_reload_is_an_error_and_keeps_the_slice(spark, scratch):
     bronze.load_year(spark, votes(spark, vote_rows(3)), path, 2022, rules.BRONZE_VOTES_SCHEMA)
     with pytest.raises(bronze.MissingSliceError):
         bronze.load_year(spark, votes(spark, []), path, 2022, rules.BRONZE_VOTES_SCHEMA)
-    assert spark.read.parquet(path).count() == 3
+    assert bronze.read_bronze(spark, path).count() == 3
 
 
 def test_files_hold_a_bounded_number_of_rows(spark, scratch):
@@ -118,7 +118,7 @@ def test_bad_values_fail_the_load(spark, scratch):
             bronze.load_year(spark, src, f"{scratch}/bronze", 2023, schema)
     good = spark.createDataFrame([("3", None, "2023-01-02 00:00:00")], "Id string, Score string, CreationDate string")
     bronze.load_year(spark, good, f"{scratch}/bronze", 2023, schema)
-    assert [(r.id, r.score, r.creation_date) for r in spark.read.parquet(f"{scratch}/bronze").collect()] == [(3, None, dt.datetime(2023, 1, 2))]
+    assert [(r.id, r.score, r.creation_date) for r in bronze.read_bronze(spark, f"{scratch}/bronze").collect()] == [(3, None, dt.datetime(2023, 1, 2))]
 
 
 def test_upsert_without_success_markers(spark, scratch):
@@ -146,7 +146,7 @@ def test_refresh_fails_on_a_missing_year(spark, sf0001, scratch):
 
     posts = spark.read.parquet(f"{sf0001}/bronze_posts.parquet")
     votes = spark.read.parquet(f"{sf0001}/bronze_votes.parquet")
-    only_2022 = {2022: split_years(votes, [2022])[2022]}
+    only_2022 = {2022: votes.filter("source_year = 2022").drop("source_year")}
     with pytest.raises(bronze.MissingSliceError):
         Refresh(spark, scratch).run(split_years(posts, rules.SOURCE_YEARS), only_2022)
     empty_2023 = {**only_2022, 2023: votes.limit(0).drop("source_year")}
