@@ -20,7 +20,7 @@ from strata import rules
 from strata.operators.combine import change_report, key_diff
 from strata.plans import reports
 from strata.plans.gold import vote_stats, vote_summary as summarize_votes
-from strata.plans.refresh import CATALOG_NAMES, GOLD, GOLD_TWIN, QUARANTINE_POSTS, QUARANTINE_VOTES, Refresh, split_years
+from strata.plans.refresh import CATALOG_NAMES, GOLD, GOLD_TWIN, POST_HISTORY, QUARANTINE_POSTS, QUARANTINE_VOTES, Refresh, split_years
 from strata.plans.silver import (
     bounty_medians,
     clean_posts as clean_post_slices,
@@ -533,3 +533,12 @@ def publish_lake_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     refresh.run()
     refresh.publish()
     return reports.table_columns({name: spark.table(name) for name in CATALOG_NAMES.values()})
+
+
+def post_version_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of each post with its time of validity, from bronze and then from the republished 2023 file."""
+    refresh = _refresh(spark, input_dir)
+    refresh.merge_post_history(_read(spark, input_dir, "bronze_posts"))
+    reload = bronze.normalize_column_names(_read(spark, input_dir, "post_reload")).withColumn("source_year", F.lit(2023))
+    refresh.merge_post_history(bronze.conform_to(bronze.encode_text(reload), rules.BRONZE_POSTS_SCHEMA))
+    return refresh.store.read(POST_HISTORY)

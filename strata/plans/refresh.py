@@ -24,7 +24,7 @@ from strata import rules
 from strata.functions.dates import utc_instant, year_range
 from strata.plans.common import load_stamp, run_time
 from strata.plans.gold import vote_stats, vote_stats_sql
-from strata.plans.silver import latest_posts_read_late, silver_votes_frame
+from strata.plans.silver import latest_posts_read_late, post_versions, silver_votes_frame, with_validity
 from strata.session import prepare_session
 from strata.sources import bronze, fs, schema
 from strata.sources.tables import Split, TableStore, WriteResult
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 SILVER_POSTS = "silver/posts"
 SILVER_VOTES = "silver/votes"
 GOLD = "gold/vote_stats_per_post"
+POST_HISTORY = "silver/post_history"
 GOLD_TWIN = "gold/vote_stats_per_post_sql"
 QUARANTINE_VOTES = "silver/quarantine_votes"
 QUARANTINE_POSTS = "silver/quarantine_posts"
@@ -41,6 +42,7 @@ QUARANTINE_POSTS = "silver/quarantine_posts"
 SPLITS = {
     SILVER_POSTS: Split("substring(creation_date_str, 1, 7)"),
     SILVER_VOTES: Split("substring(creation_date_str, 1, 7)"),
+    POST_HISTORY: Split("date_format(valid_from, 'yyyy-MM')", of_key=True),
     GOLD: Split("format_string('%04d-%02d', year, month)", of_key=True),
 }
 # Names under which SQL users find the tables.
@@ -235,6 +237,39 @@ class Refresh:
         twin = twin.withColumn("load_date", load_stamp(self.load_ts))
         return self._record(self.store.create(GOLD_TWIN, twin))
 
+    def merge_post_history(self, raw_posts: DataFrame) -> WriteResult:
+        """Merge raw posts into the history of post versions; the first call creates it.
+
+        A version that is already there is replaced, and none is removed.  Only the history
+        of posts in ``raw_posts`` is read whole and written again.
+        """
+        new = post_versions(raw_posts)
+        if self.store.exists(POST_HISTORY):
+            stored = self.store.read(POST_HISTORY).drop("valid_to", "is_current")
+            old = stored.join(new.select("Id"), "Id", "left_semi").join(new.select("Id", "valid_from"), ["Id", "valid_from"], "left_anti")
+            new = new.unionByName(old)
+        return self._record(self.store.create_or_merge(POST_HISTORY, with_validity(new), ["Id", "valid_from"]))
+
+    def remove_deleted_posts(self) -> DataFrame:
+        """Remove posts that no bronze slice holds any more from silver posts and gold.
+
+        Returns one row per removed post: silver_rows and gold_rows removed, and the total_votes
+        of the latter.  Silver votes stay.  A missing or empty source year is an error, as
+        its posts would all count as deleted.
+        """
+        posts, gold = self.store.read(SILVER_POSTS), self.store.read(GOLD)
+        counted = posts.select(F.col("Id").alias("post_id"), F.lit(1).alias("silver_rows"), F.lit(0).alias("gold_rows"), F.lit(0).alias("total_votes"))
+        counted = counted.unionByName(gold.select("post_id", F.lit(0).alias("silver_rows"), F.lit(1).alias("gold_rows"), "total_votes"))
+        counts = [F.sum(x).cast("bigint").alias(x) for x in ("silver_rows", "gold_rows", "total_votes")]
+        present = self._bronze(self.bronze_posts, "bronze posts", rules.BRONZE_POSTS_SCHEMA).select(F.col("id").alias("post_id"))
+        path = f"{self.root}/_journal/{self.run_id}/deleted_posts"
+        counted.groupBy("post_id").agg(*counts).join(present, "post_id", "left_anti").write.parquet(path)
+        deleted = self.spark.read.parquet(path)
+        if not deleted.isEmpty():
+            self.store.delete(SILVER_POSTS, deleted.select(F.col("post_id").alias("Id")), ["Id"])
+            self.store.delete(GOLD, deleted, ["post_id"])
+        return deleted
+
     def publish(self) -> None:
         """Let the catalog names show the newest silver and gold tables, now and after every later run."""
         for table, name in CATALOG_NAMES.items():

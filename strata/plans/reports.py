@@ -9,6 +9,7 @@ shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from strata.operators.combine import union_slices
 from strata.operators.filters import filter_months, valid_votes
 from strata.operators.stats import approx_quantiles
 from strata.plans.gold import vote_summary
+from strata.sources.tables import TableStore
 
 # ---------------------------------------------------------------- raw profiles
 
@@ -541,3 +543,10 @@ def reconcile_counts(gold: DataFrame, twin: DataFrame) -> DataFrame:
     return one.select(
         g.alias("gold_rows"), t.alias("twin_rows"), (g == t).alias("counts_equal")
     )
+
+
+def gold_versions(store: TableStore, table: str) -> DataFrame:
+    """Posts and votes per month in every version of the gold table, earlier ones included."""
+    sums = [F.count("*").alias("posts"), *(F.sum(x).alias(x) for x in ("upvotes", "downvotes", "total_votes"))]
+    read = lambda version: store.read(table, version=version).groupBy("year", "month").agg(*sums)
+    return reduce(DataFrame.unionByName, [read(v).select(F.lit(v).alias("version"), "*") for v in store.versions(table)])

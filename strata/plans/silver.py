@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import rules
@@ -332,3 +332,22 @@ def silver_posts_frame(
     cleaned = filter_months(clean_posts(raw_posts, load_ts, artificial_ids), "CreationDate", first_month, last_month)
     latest = keep_latest(cleaned, ["Id"], ["LastActivityDate", "source_year"])
     return latest.select(*[c for c in cleaned.columns if c != "source_year"], F.lit(1).alias("rank"))
+
+
+def post_versions(raw_posts: DataFrame, artificial_ids: Iterable[int] = rules.ARTIFICIAL_POST_IDS) -> DataFrame:
+    """Every version of each post, with the time from which it was valid: its last activity, or else its creation.
+
+    Of rows that share post and time, the later slice's counts, then the greater row.  Rows
+    without any time are left out.
+    """
+    usable = exclude_ids(raw_posts, "id", artificial_ids).withColumn("valid_from", post_activity(raw_posts)).filter("valid_from IS NOT NULL")
+    latest = keep_latest(usable, ["id", "valid_from"], ["source_year"])
+    converted = [_convert(src, kind).alias(dst) for src, dst, kind in rules.POST_CONFORM_RULES]
+    return latest.select(converted[0], "valid_from", *converted[1:])
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Post versions with ``valid_to``, when the next one came, and whether each is the current one."""
+    ends = F.lead("valid_from").over(Window.partitionBy("Id").orderBy("valid_from"))
+    rest = [c for c in versions.columns if c not in ("Id", "valid_from")]
+    return versions.withColumn("valid_to", ends).select("Id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *rest)

@@ -567,6 +567,20 @@ SELECT coalesce(s.Id, t.Id) AS Id,
             WHEN {_same('s', 't', _SILVER_POST_VALUES)} THEN 'same' ELSE 'update' END AS change
 FROM new_posts s FULL OUTER JOIN old_posts t ON s.Id = t.Id"""
 
+# Rows of the republished file win over stored versions of the same time.
+POST_VERSION_HISTORY = f"""WITH {_RELOADED_POSTS},
+rows AS (
+    SELECT {', '.join(_POST_RAW)}, source_year, 0 AS again FROM bronze_posts
+    UNION ALL SELECT {', '.join(_POST_RAW)}, source_year, 1 FROM reloaded WHERE source_year = 2023),
+versions AS (
+    SELECT *, row_number() OVER (PARTITION BY id, valid_from ORDER BY again DESC, source_year DESC, {_POST_TIE}) AS rn
+    FROM (SELECT *, coalesce(last_activity_date, creation_date) AS valid_from FROM rows)
+    WHERE id NOT IN ({_in(rules.ARTIFICIAL_POST_IDS)}) AND valid_from IS NOT NULL),
+named AS ({_conformed("versions WHERE rn = 1").replace("AS source_year,", "AS source_year, valid_from,")})
+SELECT Id, valid_from, lead(valid_from) OVER later AS valid_to, lead(valid_from) OVER later IS NULL AS is_current,
+       * EXCLUDE (Id, valid_from, source_year)
+FROM named WINDOW later AS (PARTITION BY Id ORDER BY valid_from)"""
+
 # Rows of the first build stay where the rebuild lacks their id.
 SILVER_POSTS_AFTER_RELOAD_WITHOUT_LOAD_DATE = f"""WITH {_RELOADED_POSTS},
 {_silver_posts_from("bronze_posts", "old_posts")},
@@ -660,6 +674,7 @@ STATEMENTS: dict[str, str] = {
     "silver_posts_reload_changes": SILVER_POSTS_RELOAD_CHANGES,
     "bounty_activity": BOUNTY_ACTIVITY,
     "votes_by_post_type": VOTES_BY_POST_TYPE,
+    "post_version_history": POST_VERSION_HISTORY,
 }
 
 # Jobs checked on every column except the run time they stamp as load_date.

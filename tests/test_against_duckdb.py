@@ -62,6 +62,7 @@ ODD = [
     "bounty_activity",
     "votes_by_post_type",
     "silver_posts_reload_changes",
+    "post_version_history",
 ]
 
 

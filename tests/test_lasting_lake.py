@@ -142,6 +142,21 @@ def test_a_gold_month_refresh_leaves_other_months_alone(spark, sf0001, scratch):
     assert before - after and all("=2023-03/" in x for x in before ^ after)
 
 
+def test_posts_deleted_at_the_source_leave_the_lake(spark, sf0001, scratch):
+    posts, votes = (split_years(spark.read.parquet(f"{sf0001}/bronze_{x}.parquet"), rules.SOURCE_YEARS) for x in ("posts", "votes"))
+    Refresh(spark, scratch).run(posts, votes)
+    lake = Refresh(spark, scratch)
+    voted = lake.store.read(GOLD).groupBy("post_id").sum("total_votes").orderBy("post_id").first()
+    silent = lake.store.read(SILVER_POSTS).select("Id").join(lake.store.read(GOLD).select(F.col("post_id").alias("Id")), "Id", "left_anti").first().Id
+    rows = {x: lake.store.rows(x) for x in (SILVER_POSTS, GOLD)}
+    lake.load_bronze({y: x.filter(~F.coalesce(F.col("id").isin(voted[0], silent), F.lit(False))) for y, x in posts.items()})
+    removed = {x.post_id: tuple(x)[1:] for x in lake.remove_deleted_posts().collect()}
+    gone = rows[GOLD] - lake.store.rows(GOLD)
+    assert removed == {voted[0]: (1, gone, voted[1]), silent: (1, 0, 0)} and gone > 0
+    assert lake.store.rows(SILVER_POSTS) == rows[SILVER_POSTS] - 2
+    assert Refresh(spark, scratch).remove_deleted_posts().count() == 0
+
+
 def test_a_load_that_stops_halfway_leaves_the_old_slice(spark, scratch):
     def rows(*ids):
         return spark.createDataFrame([(i, 2) for i in ids], "id int, v int")
