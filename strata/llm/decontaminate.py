@@ -29,17 +29,24 @@ def shingles_of(words: Column, length: int) -> Column:
     return F.transform(starts, lambda first, i: F.xxhash64(first, *[F.get(words, i + n) for n in range(1, length)]))
 
 
+def all_shingles(words: Column, lengths: list[int]) -> Column:
+    return F.concat(*(shingles_of(words, n) for n in lengths))
+
+
 def contained_items(documents: DataFrame, items: DataFrame, shingle_words: int = 5, min_share: float = 0.8) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) it contains.
 
     A document contains an item when it holds at least ``min_share`` of the item's distinct
     shingles.  Returns doc_id, text_key (hash of the document's text), item_id, n_shingles
-    of the item and containment.  Null and empty texts and items shorter than a shingle
-    match nothing; repeated rows return once; rows with a null id are matched and returned
+    of the item and containment.  An item of fewer words than a shingle is one shingle of its
+    own length.  Null texts and texts without words match nothing; repeated rows return once; rows with a null id are matched and returned
     with it; empty tables give an empty result; other columns are ignored.
     """
-    texts = items.select("item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") >= shingle_words)
-    sized = texts.select("item_id", F.array_distinct(shingles_of(F.col("words"), shingle_words)).alias("item")).distinct()
+    texts = items.select("item_id", words_of(F.col("text")).alias("words")).filter(F.col("words")[0] != "")
+    short = texts.filter(F.size("words") < shingle_words).select(F.size("words")).distinct().collect()  # a few numbers
+    lengths = [shingle_words, *sorted(x[0] for x in short)]
+    own = F.coalesce(*(F.when(F.size("words") == n, shingles_of(F.col("words"), n)) for n in lengths[1:]), shingles_of(F.col("words"), shingle_words))
+    sized = texts.select("item_id", F.array_distinct(own).alias("item")).distinct()
     sized = stored(sized.withColumn("item_key", F.xxhash64("item")).withColumn("n_shingles", F.size("item")), "items")
     may_miss = F.floor(F.lit(1 - min_share) * F.col("n_shingles") + 1e-9)
     largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1  # of the item's size partition
@@ -51,14 +58,14 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle_words: int =
         sketch = F.broadcast(sketch)
     worded = documents.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"))
     found = (
-        worded.select("doc_id", "text_key", F.explode(shingles_of(F.col("words"), shingle_words)).alias("shingle"))
+        worded.select("doc_id", "text_key", F.explode(all_shingles(F.col("words"), lengths)).alias("shingle"))
         .join(sketch, "shingle").groupBy("doc_id", "text_key", "item_key", "shingle").agg(F.first("least").alias("least"))
         .groupBy("doc_id", "text_key", "item_key").agg(F.count("*").alias("n"), F.first("least").alias("least"))
         .filter("n >= least").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item_key")
     )
     found = stored(found, "candidates")
     mine = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    held = F.size(F.array_intersect("item", shingles_of(F.col("words"), shingle_words)))
+    held = F.size(F.array_intersect("item", all_shingles(F.col("words"), lengths)))
     return (
         documents.select("doc_id", "text").join(found, mine).select("doc_id", "key", "item_key", words_of(F.col("text")).alias("words"))
         .join(sized, "item_key").select("doc_id", F.col("key").alias("text_key"), "item_id", "n_shingles", (held / F.col("n_shingles")).alias("containment"))

@@ -41,13 +41,54 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "creative commons zero": "cc0",
     "all rights reserved": "all-rights-reserved",
+    "licensed under the apache license": "apache",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "european union public license": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "academic free license": "afl",
+    "open software license": "osl",
+    "artistic license": "artistic",
+    "isc license": "isc",
+    "zlib license": "zlib",
+    "bsd license": "bsd",
+    "sil open font license": "ofl",
+    "gnu free documentation license": "gfdl",
+    "open database license": "odbl",
+    "open data commons attribution license": "odc-by",
+    "public domain dedication and license": "pddl",
+    "python software foundation license": "psf",
+    "postgresql license": "postgresql",
+    "microsoft public license": "ms-pl",
+    "server side public license": "sspl",
+    "business source license": "busl",
+    "elastic license": "elastic",
+    "do what the fuck you want to public license": "wtfpl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "for non commercial use only": "non-commercial",
+    "for research purposes only": "research-only",
+    "proprietary and confidential": "proprietary",
 }
+# Families of licence identifiers; versions and variants follow after a hyphen.
+FAMILIES = set(
+    "0bsd afl agpl apache apsl artistic blueoak bsd bsl busl bzip2 cc-by cc-pddc cc0 cddl cecill cpl curl ecl elastic epl eupl fsfap ftl gfdl gpl hpnd "
+    "icu ijg imagemagick intel ipl isc jasper json lgpl libpng libtiff licenseref lppl mit mpl ms-pl ms-rl mulanpsl ncsa odbl odc-by ofl openssl osl pddl "
+    "php postgresql psf python qpl ruby sissl sleepycat sspl tcl ucb unicode unlicense upl vim w3c wtfpl x11 zlib zpl".split()
+)
 TAG = "spdx license identifier"
 TAG_TEXT = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)")
 EXPRESSION = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 # How freely a licence lets a text be used, from 0 to 1, by the start of its label.
 FREEDOM = {
-    "all-rights-reserved": 0.0, "cc-by-nc": 0.2, "cc-by-nd": 0.3, "agpl": 0.4, "gpl": 0.5, "cc-by-sa": 0.6, "lgpl": 0.7, "mpl": 0.7, "epl": 0.7,
+    "all-rights-reserved": 0.0, "proprietary": 0.0, "research-only": 0.1, "non-commercial": 0.2, "sspl": 0.3, "busl": 0.3, "cc-by-nc": 0.2, "cc-by-nd": 0.3, "agpl": 0.4, "gpl": 0.5, "cc-by-sa": 0.6, "lgpl": 0.7, "mpl": 0.7, "epl": 0.7,
     "cc-by": 0.9, "apache": 0.9, "mit": 0.9, "bsd": 0.9, "isc": 0.9, "zlib": 0.9, "cc0": 1.0, "unlicense": 1.0, "0bsd": 1.0,
 }
 UNKNOWN = 0.1
@@ -60,11 +101,17 @@ def freedom(label: str) -> float:
     return max(((len(x), value) for x, value in FREEDOM.items() if label.startswith(x)), default=(0, UNKNOWN))[1]
 
 
+def known(identifier: str) -> bool:
+    """Whether a word names a licence: a family, alone or with a version or variant."""
+    base = identifier.rstrip("+")
+    return any(base[:at] in FAMILIES for at in [*(i for i, x in enumerate(base) if x == "-"), len(base)])
+
+
 def evaluate(expression: str) -> tuple[list[str], float] | None:
     """Licences named in a lower-case expression and its freedom; None when it is malformed.
 
     ``or`` lets the reader choose the freer side, ``and`` binds to both, and ``with`` adds an
-    exception to a licence.
+    exception to a licence.  The expression ends before the first word that is neither.
     """
     values: list[tuple[str, float]] = []
     waiting: list[str] = []
@@ -82,6 +129,12 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
             if token == "(":
                 waiting.append(token)
                 continue
+            if not ("exception" in token if waiting and waiting[-1] == "with" else known(token)):
+                if not values or waiting[-1] == "(":
+                    return None
+                waiting.pop()  # "MIT and more text": the operator is text, too
+                expect_value = False
+                break
             values.append((token, freedom(token)))
             if not (waiting and waiting[-1] == "with"):
                 labels.append(token)

@@ -9,6 +9,7 @@ epoch, and stops where its budget ends.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,18 @@ from strata.llm.common import stored
 BUCKET_BITS = 12
 
 
-def _weight(level: str, weights: Mapping[str, float]) -> Column:
-    """The weight of a node by its value; 1 for values without one."""
-    known = [F.when(F.col(level) == value, F.lit(float(w))) for value, w in weights.items()]
+def _weight(node: Sequence[str], weights: Mapping[str | tuple[str, ...], float]) -> Column:
+    """The weight of a node by its path from the root, or else by its own value; 1 for nodes without one."""
+
+    def at(path: tuple[str, ...]) -> Column:
+        return reduce(Column.__and__, [F.col(level) == value for level, value in zip(node[-len(path) :], path)])
+
+    paths = {(key,) if isinstance(key, str) else tuple(key): w for key, w in weights.items()}
+    known = [F.when(at(path), F.lit(float(w))) for path, w in sorted(paths.items(), key=lambda x: -len(x[0]))]
     return F.coalesce(*known, F.lit(1.0))
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str | tuple[str, ...], float]], budget: float) -> DataFrame:
     """Add ``budget`` to a table of leaves with their levels and the tokens they can give (``room``).
 
     Siblings share their parent's budget by weight, each up to its room.  With siblings in
@@ -34,7 +40,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     given = leaves.withColumn("budget", F.lit(float(budget)))
     for depth, level in enumerate(levels):
         parent, node = list(levels[:depth]), list(levels[: depth + 1])
-        siblings = given.groupBy(*node).agg(F.sum("room").alias("__room"), F.first("budget").alias("__budget")).withColumn("__weight", _weight(level, weights.get(level, {})))
+        siblings = given.groupBy(*node).agg(F.sum("room").alias("__room"), F.first("budget").alias("__budget")).withColumn("__weight", _weight(node, weights.get(level, {})))
         order = Window.partitionBy(*parent, F.lit(0)).orderBy(F.col("__room") / F.nullif("__weight", F.lit(0.0)), level)
         used = F.coalesce(F.sum(F.when(F.col("__weight") > 0, F.col("__room"))).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         open_weight = F.sum("__weight").over(order.rowsBetween(0, Window.unboundedFollowing))
@@ -57,8 +63,9 @@ def mix(
     """Choose documents (doc_id, text and the level columns) for a budget of tokens.
 
     The budget is ``budget_share`` of all tokens, which are words between ASCII white space.
-    ``weights`` gives weights by level and value; others weigh 1, and a weight of 0 takes a
-    node out.  A leaf repeats its documents up to ``max_epochs`` times.  The document at
+    ``weights`` gives weights by level and value, such as ``{"lang": {"en": 3}}``, or by level and
+    path from the root, such as ``{"lang": {("web", "en"): 3}}``, for a single node of the tree;
+    others weigh 1, and a weight of 0 takes a node out.  A leaf repeats its documents up to ``max_epochs`` times.  The document at
     the end of its budget is in when at least half of it fits.
 
     Returns one row per chosen input row: doc_id, text_key (hash of the text), the levels,

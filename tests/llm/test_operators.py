@@ -150,11 +150,15 @@ def test_contained_items_match_exact_containment(spark):
             words[len(words) // 2] = "changed"
         docs.append((i, f"{prose(chance, 800)}, {' '.join(words).upper()}! {prose(chance, 10)}"))
 
-    def shingles(text):
+    def shingles(text, n):
         words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
-    expected = {(d, i) for d, text in docs for i, item in items if shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+    def contains(text, item):
+        n = min(5, len(item.split()))
+        return len(shingles(item, n) & shingles(text, n)) >= 0.8 * len(shingles(item, n))
+
+    expected = {(d, i) for d, text in docs for i, item in items if item and contains(text, item)}
     got = decontaminate.contained_items(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
     assert expected and {(x.doc_id, x.item_id) for x in got.collect()} == expected
 
