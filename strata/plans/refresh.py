@@ -24,7 +24,7 @@ from strata import rules
 from strata.functions.dates import utc_instant, year_range
 from strata.plans.common import load_stamp, run_time
 from strata.plans.gold import vote_stats, vote_stats_sql
-from strata.plans.silver import latest_posts_read_late, post_versions, silver_votes_frame, with_validity
+from strata.plans.silver import latest_posts_read_late, post_versions, silver_posts_frame, silver_votes_frame, with_validity
 from strata.session import prepare_session
 from strata.sources import bronze, fs, schema
 from strata.sources.tables import Split, TableStore, WriteResult
@@ -61,6 +61,9 @@ class RefreshSettings:
     last_month: int = rules.LAST_MONTH
     report_year: int | None = rules.REPORT_YEAR
     max_rows_per_file: int = rules.MAX_ROWS_PER_FILE
+    # From this many raw posts on, their text is read after the newest versions are known.
+    # With fewer, the extra jobs take longer than shuffling the text.
+    late_text_rows: int = 1_000_000
 
 
 @dataclass
@@ -150,7 +153,10 @@ class Refresh:
     def silver_posts_rows(self, years: Iterable[int] | None = None) -> DataFrame:
         raw = self._bronze(self.bronze_posts, "bronze posts", rules.BRONZE_POSTS_SCHEMA, years)
         s = self.settings
-        return latest_posts_read_late(raw, self.load_ts, s.first_month, s.last_month, years or s.source_years)
+        years = list(years or s.source_years)
+        large = sum(bronze.slice_rows(self.spark, self.bronze_posts, years).values()) >= s.late_text_rows
+        build = latest_posts_read_late if large else silver_posts_frame
+        return build(raw, self.load_ts, s.first_month, s.last_month, years)
 
     def silver_votes_rows(self, years: Iterable[int] | None = None) -> DataFrame:
         raw = self._bronze(self.bronze_votes, "bronze votes", rules.BRONZE_VOTES_SCHEMA, years)

@@ -83,15 +83,6 @@ def slice_counts(df: DataFrame, years: Iterable[int]) -> dict[int, int]:
     return {y: found.get(y, 0) for y in years}
 
 
-def require_slices(df: DataFrame, years: Iterable[int], what: str) -> dict[int, int]:
-    """Fail unless every requested year has rows; returns the counts."""
-    counts = slice_counts(df, years)
-    missing = [y for y, n in counts.items() if n == 0]
-    if missing:
-        raise MissingSliceError(f"{what}: no rows for source year(s) {missing}")
-    return counts
-
-
 def slice_store(spark: SparkSession, path: str) -> tuple[TableStore, str]:
     """The store of the bronze data set at ``path``, and its name there."""
     root, name = path.rstrip("/").rsplit("/", 1)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata import rules
 from strata.operators import positions
+from strata.plans.refresh import SILVER_POSTS, Refresh, RefreshSettings
 from strata.plans.silver import latest_posts_read_late, silver_posts_frame
 
 
@@ -31,3 +32,13 @@ def test_text_read_late_gives_the_same_posts(spark, odd, scratch):
     plain = silver_posts_frame(posts, years=rules.SOURCE_YEARS).drop("load_date")
     assert late.columns == plain.columns and late.count() == plain.count()
     assert late.exceptAll(plain).isEmpty()
+
+
+def test_a_refresh_reads_text_late_from_some_size_on(spark, sf0001, scratch):
+    paths = {f"bronze_{x}": f"{sf0001}/bronze_{x}.parquet" for x in ("posts", "votes")}
+    built = []
+    for rows in (0, 10**9):
+        refresh = Refresh(spark, f"{scratch}/{rows}", RefreshSettings(late_text_rows=rows), **paths)
+        refresh.build_silver_posts()
+        built.append(refresh.store.read(SILVER_POSTS).drop("load_date"))
+    assert built[0].count() == built[1].count() > 0 and built[0].exceptAll(built[1]).isEmpty()
