@@ -10,6 +10,12 @@ The log probability of a text is a sum over the word sequences in it: each adds
 changes as a continuation, and as a context of the next word.  So the tree is a table of
 sequences and weights that grows with the corpus.  Every task holds its most frequent part;
 all other sequences are looked up by a join.
+
+Most sequences of a corpus occur once.  A first pass over the texts therefore shuffles four
+bytes for each and marks those that come again in a bitmap that every task receives; only
+marked sequences are counted with their parts.  A second bitmap marks the tree's sequences,
+so that a text looks up no others.  Unmarked sequences are certain to be missing; a few that
+are marked by chance are dropped where they are counted or looked up.
 """
 
 from __future__ import annotations
@@ -29,6 +35,8 @@ END = b" "  # follows the last word; no word can equal it
 LEAST = 2  # occurrences in training from which a sequence can be in the tree
 HELD_SHARE = 2.0**-20  # of all training words; sequences at least as frequent are held by every task
 BUCKET_TOKENS = 1 << 20  # training words to each bucket of sequences
+MARK_BITS = 22  # log2 of the marks for each bucket, about sixteen to a sequence that comes again
+MAX_MARK_BITS = 31  # log2 of all marks of a bitmap, 256 MB; a fuller bitmap lets more sequences through
 
 
 def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,6 +82,55 @@ def unpacked(blobs: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), kind)
 
 
+def mark_width(bits: int) -> int:
+    """Log2 of the marks for each of ``2**bits`` buckets."""
+    return max(3, min(MARK_BITS, MAX_MARK_BITS - bits))
+
+
+def marks(cells: np.ndarray, width: int) -> bytes:
+    """The marks of one bucket, set for ``cells``, which are the 32 bits of a hash after its bucket."""
+    found = np.zeros(1 << width, np.uint8)
+    found[cells >> np.uint32(32 - width)] = 1
+    return np.packbits(found, bitorder="little").tobytes()
+
+
+def bitmap(slices: DataFrame, bits: int) -> np.ndarray:
+    """The marks of all buckets (bucket, marks), at most ``2**MAX_MARK_BITS`` of them, in order of hash."""
+    size = 1 << mark_width(bits) - 3
+    joined = np.zeros(size << bits, np.uint8)
+    found = slices.toArrow()
+    for bucket, part in zip(found["bucket"].to_pylist(), found["marks"]):
+        at = bucket % (1 << bits) * size
+        joined[at : at + size] = np.frombuffer(part.as_buffer(), np.uint8)
+    return joined
+
+
+def marked(joined: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has its mark set."""
+    at = hashes.view(np.uint64) >> np.uint64(65 - (len(joined) * 8).bit_length())
+    return (joined[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def repeated_sequences(training: DataFrame, longest: int, bits: int) -> DataFrame:
+    """Marks (bucket, marks) of every sequence of two to ``longest`` words that occurs ``LEAST`` times or more."""
+    width = mark_width(bits)
+
+    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lengths, hashes in token_runs(batch["text"]):
+                found = np.sort(np.concatenate([x for _, x, _, _ in sequences(hashes, lengths, longest)]))
+                first = np.append(True, found[1:] != found[:-1])[: len(found)]
+                found = found[first | np.append(True, first[:-1])[: len(found)]]  # each sequence twice at most
+                after = (found.view(np.uint64) << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+                yield pd.DataFrame([(bucket, after[part].tobytes()) for bucket, part in buckets(found, bits)], columns=["bucket", "cells"])
+
+    def again(parts: pd.DataFrame) -> pd.DataFrame:
+        found = np.sort(unpacked(parts["cells"], np.uint32))
+        return pd.DataFrame({"bucket": parts["bucket"].iloc[:1], "marks": [marks(found[1:][found[1:] == found[:-1]], width)]})
+
+    return training.mapInPandas(cells, "bucket int, cells binary").groupBy("bucket").applyInPandas(again, "bucket int, marks binary")
+
+
 def word_counts(training: DataFrame) -> DataFrame:
     """Count of every token (by its hash) in the binary column ``text``."""
 
@@ -88,11 +145,14 @@ def word_counts(training: DataFrame) -> DataFrame:
 
 def sequence_counts(training: DataFrame, longest: int, bits: int) -> DataFrame:
     """Every sequence of two to ``longest`` words that occurs ``LEAST`` times or more, with its count."""
+    again = training.sparkSession.sparkContext.broadcast(bitmap(repeated_sequences(training, longest, bits), bits))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lengths, hashes in token_runs(batch["text"]):
-                for length, (_, found, prefix, suffix) in enumerate(sequences(hashes, lengths, longest), 2):
+                for length, (_, *parts) in enumerate(sequences(hashes, lengths, longest), 2):
+                    kept = marked(again.value, parts[0])
+                    found, prefix, suffix = (x[kept] for x in parts)
                     keys, first, n = np.unique(found, return_index=True, return_counts=True)
                     columns = keys, prefix[first], suffix[first], n.astype(np.int32)
                     rows = [(length, bucket, *(x[part].tobytes() for x in columns[1:])) for bucket, part in buckets(keys, bits)]
@@ -112,12 +172,13 @@ def sequence_counts(training: DataFrame, longest: int, bits: int) -> DataFrame:
     return parts.groupBy("length", "bucket").applyInPandas(merge, "length int, seq bigint, prefix bigint, suffix bigint, n bigint")
 
 
-def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float) -> tuple[DataFrame, DataFrame]:
+def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float, last: bool = False) -> tuple[DataFrame, DataFrame]:
     """The next level of the tree: its sequences, and the contexts that are states.
 
     ``shorter`` has the sequences with one word less (seq, n, log), ``counts`` those of this
     level (seq, prefix, suffix, n).  A continuation keeps a probability of its own when its
-    count times the log ratio to the shorter context's prediction reaches ``min_gain``.
+    count times the log ratio to the shorter context's prediction reaches ``min_gain``; the
+    ``last`` level has no others, as no longer context needs them.
 
     Returns seq, n, log (log10 probability of the last word after the others) and gain (what
     this level adds to it beside ``back``), and per state seq and back, which it adds to all
@@ -132,7 +193,7 @@ def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float) -
         .withColumn("stays", F.col("n") * F.abs(F.ln(F.col("own") / F.col("lower"))) >= min_gain)
         .select("seq", "prefix", "n", "lower_log", "lower", "own", "stays")
     )
-    weighed = stored(weighed, "sequences-weighed")
+    weighed = stored(weighed.filter("stays") if last else weighed, "sequences-weighed")
     back = F.log10((1 - F.sum("own")) / (1 - F.sum("lower")))
     states = stored(weighed.filter("stays").groupBy("prefix").agg(back.alias("back")), "states")
     backed = F.col("lower_log") + F.coalesce("back", F.lit(0.0))
@@ -147,10 +208,10 @@ def tree_weights(words: DataFrame, counts: DataFrame, floor: float, depth: int,
     level = words.select(F.col("token").alias("seq"), "n", F.log10((F.col("n") + 1) / F.lit(floor)).alias("log"))
     weights = level.select("seq", "n", F.log10(F.col("n") + 1.0).alias("base"), none.alias("weight"))
     for length in range(2, depth + 2):
-        level, states = grow(level, counts.filter(F.col("length") == length), prior, min_gain)
+        level, states = grow(level, counts.filter(F.col("length") == length), prior, min_gain, last=length == depth + 1)
         weights = weights.unionByName(level.select("seq", "n", none.alias("base"), F.col("gain").alias("weight")))
         weights = weights.unionByName(states.select("seq", F.lit(0).cast("bigint").alias("n"), none.alias("base"), F.col("back").alias("weight")))
-    return weights.groupBy("seq").agg(*(F.sum(x).alias(x) for x in ("n", "base", "weight")))
+    return weights.groupBy("seq").agg(*(F.sum(x).alias(x) for x in ("n", "base", "weight"))).filter("base > 0 OR weight != 0")
 
 
 SUMS = ["n_known", "base", "tree"]
@@ -182,6 +243,15 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     frequent = F.col("n") >= HELD_SHARE * total
     top = weights.filter(frequent).select("seq", "base", "weight").toArrow()
     held = spark.sparkContext.broadcast(tuple(top.column(x).to_numpy() for x in ("seq", "base", "weight")))
+    rare = weights.filter(~frequent).select(F.shiftright("seq", 64 - bits).cast("int").alias("bucket"), "seq", "base", "weight")
+    width = mark_width(bits)
+
+    def mark(parts: pd.DataFrame) -> pd.DataFrame:
+        cells = (parts["seq"].to_numpy().view(np.uint64) << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+        return pd.DataFrame({"bucket": parts["bucket"].iloc[:1], "marks": [marks(cells, width)]})
+
+    listed = rare.select("bucket", "seq").groupBy("bucket").applyInPandas(mark, "bucket int, marks binary")
+    listed = spark.sparkContext.broadcast(bitmap(listed, bits))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, base, weight = held.value
@@ -205,6 +275,8 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
                     base=np.add.reduceat(bases, starts), tree=np.add.reduceat(logs, starts), bucket=pd.array([None] * len(lengths), "Int32"), seqs=None, texts=None,
                 )
                 found, text = (np.concatenate(x) for x in zip(*rest))
+                kept = marked(listed.value, found)
+                found, text = found[kept], text[kept]
                 order = np.argsort(found)
                 found, text = found[order], text[order].astype(np.int32)
                 parts = [(row, bucket, found[x].tobytes(), text[x].tobytes()) for bucket, x in buckets(found, bits)]
@@ -225,8 +297,6 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
 
     schema = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, tree double, bucket int, seqs binary, texts binary"
     scored = stored(rows.mapInPandas(score, schema), "scores")
-    rare = weights.filter(~frequent & ((F.col("base") > 0) | (F.col("weight") != 0)))
-    rare = rare.select(F.shiftright("seq", 64 - bits).cast("int").alias("bucket"), "seq", "base", "weight")
     missing = scored.filter("bucket IS NOT NULL").select("row", "bucket", "seqs", "texts")
     found = missing.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "row bigint, n_known bigint, base double, tree double")
     found = found.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in SUMS))
