@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 
 from strata.session import fresh_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the session's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation, and
     generated row numbers stay as they were written.  The exact sizes of the written
-    table also let adaptive execution broadcast it when small and split its hot keys.
+    table also let adaptive execution broadcast it when small and split its hot keys.  Shuffle
+    files of the write are removed once it ends, as nothing reads them again.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -98,7 +98,7 @@ def bitmap(slices: DataFrame, bits: int) -> np.ndarray:
     """The marks of all buckets (bucket, marks), at most ``2**MAX_MARK_BITS`` of them, in order of hash."""
     size = 1 << mark_width(bits) - 3
     joined = np.zeros(size << bits, np.uint8)
-    found = slices.toArrow()
+    found = stored(slices, "marks").toArrow()
     for bucket, part in zip(found["bucket"].to_pylist(), found["marks"]):
         at = bucket % (1 << bits) * size
         joined[at : at + size] = np.frombuffer(part.as_buffer(), np.uint8)
