@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import fresh_dir
+from strata.sources import fs
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,8 +18,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     table also let adaptive execution broadcast it when small and split its hot keys.  Shuffle
     files of the write are removed once it ends, as nothing reads them again.
     """
+    return _written(df, fresh_dir(df.sparkSession, label))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = fresh_dir(spark, label)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -26,3 +30,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Stored tables that are needed for a while: those it has written are deleted when its block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, []
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        """As the function of that name, until the block ends."""
+        path = fresh_dir(self._spark, label)
+        self._made.append(path)
+        return _written(df, path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for path in self._made:
+            fs.remove(self._spark, path)

@@ -20,7 +20,7 @@ are marked by chance are dropped where they are counted or looked up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.llm.common import Scratch, stored
+
+Keep = Callable[[DataFrame, str], DataFrame]  # how a table is stored
 
 END = b" "  # follows the last word; no word can equal it
 LEAST = 2  # occurrences in training from which a sequence can be in the tree
@@ -172,7 +174,7 @@ def sequence_counts(training: DataFrame, longest: int, bits: int) -> DataFrame:
     return parts.groupBy("length", "bucket").applyInPandas(merge, "length int, seq bigint, prefix bigint, suffix bigint, n bigint")
 
 
-def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float, last: bool = False) -> tuple[DataFrame, DataFrame]:
+def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float, last: bool = False, keep: Keep = stored) -> tuple[DataFrame, DataFrame]:
     """The next level of the tree: its sequences, and the contexts that are states.
 
     ``shorter`` has the sequences with one word less (seq, n, log), ``counts`` those of this
@@ -184,31 +186,36 @@ def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float, l
     this level adds to it beside ``back``), and per state seq and back, which it adds to all
     that follows it.
     """
-    lower = F.pow(F.lit(10.0), "lower_log")
-    own = (F.col("n") + prior * F.col("lower")) / (F.col("total") + prior)
+
+    def judged(sequences: DataFrame) -> DataFrame:
+        own = (F.col("n") + prior * F.col("lower")) / (F.col("total") + prior)
+        stays = F.col("n") * F.abs(F.ln(F.col("own") / F.col("lower"))) >= min_gain
+        return sequences.withColumn("lower", F.pow(F.lit(10.0), "lower_log")).withColumn("own", own).withColumn("stays", stays)
+
     weighed = (
         counts.join(shorter.select(F.col("seq").alias("suffix"), F.col("log").alias("lower_log")), "suffix")
         .join(shorter.select(F.col("seq").alias("prefix"), F.col("n").alias("total")), "prefix")
-        .withColumn("lower", lower).withColumn("own", own)
-        .withColumn("stays", F.col("n") * F.abs(F.ln(F.col("own") / F.col("lower"))) >= min_gain)
-        .select("seq", "prefix", "n", "lower_log", "lower", "own", "stays")
+        .select("seq", "prefix", "n", "total", "lower_log")
     )
-    weighed = stored(weighed.filter("stays") if last else weighed, "sequences-weighed")
-    back = F.log10((1 - F.sum("own")) / (1 - F.sum("lower")))
-    states = stored(weighed.filter("stays").groupBy("prefix").agg(back.alias("back")), "states")
-    backed = F.col("lower_log") + F.coalesce("back", F.lit(0.0))
-    log = F.when(F.col("stays"), F.log10("own")).otherwise(backed)
-    level = weighed.join(states, "prefix", "left").select("seq", "n", log.alias("log"), (log - backed).alias("gain"))
-    return stored(level, "level"), states.withColumnRenamed("prefix", "seq")
-
-
-def tree_weights(words: DataFrame, counts: DataFrame, floor: float, depth: int, prior: float, min_gain: float) -> DataFrame:
+    if last:
+        weighed = judged(weighed).filter("stays").select(weighed.columns)
+    with Scratch(counts.sparkSession) as scratch:
+        weighed = judged(scratch.stored(weighed, "sequences-weighed"))
+        back = F.log10((1 - F.sum("own")) / (1 - F.sum("lower")))
+        states = keep(weighed.filter("stays").groupBy("prefix").agg(back.alias("back")), "states")
+        backed = F.col("lower_log") + F.coalesce("back", F.lit(0.0))
+        log = F.when(F.col("stays"), F.log10("own")).otherwise(backed)
+        level = weighed.join(states, "prefix", "left").select("seq", "n", log.alias("log"), (log - backed).alias("gain"))
+        return keep(level, "level"), states.withColumnRenamed("prefix", "seq")
+
+
+def tree_weights(words: DataFrame, counts: DataFrame, floor: float, depth: int, prior: float, min_gain: float, keep: Keep = stored) -> DataFrame:
     """Every sequence of the tree: seq, n, base (of single words, above that of unseen ones) and weight."""
     none = F.lit(0.0)
     level = words.select(F.col("token").alias("seq"), "n", F.log10((F.col("n") + 1) / F.lit(floor)).alias("log"))
     weights = level.select("seq", "n", F.log10(F.col("n") + 1.0).alias("base"), none.alias("weight"))
     for length in range(2, depth + 2):
-        level, states = grow(level, counts.filter(F.col("length") == length), prior, min_gain, last=length == depth + 1)
+        level, states = grow(level, counts.filter(F.col("length") == length), prior, min_gain, length == depth + 1, keep)
         weights = weights.unionByName(level.select("seq", "n", none.alias("base"), F.col("gain").alias("weight")))
         weights = weights.unionByName(states.select("seq", F.lit(0).cast("bigint").alias("n"), none.alias("base"), F.col("back").alias("weight")))
     return weights.groupBy("seq").agg(*(F.sum(x).alias(x) for x in ("n", "base", "weight"))).filter("base > 0 OR weight != 0")
@@ -234,12 +241,13 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     rows = documents.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
     training = rows.filter(~F.col("held_out")).select("text")
-    words = stored(word_counts(training), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    floor = float(total + distinct + 1)
-    bits = max(1, (total // BUCKET_TOKENS).bit_length())
-    counts = stored(sequence_counts(training, depth + 1, bits), "sequences")
-    weights = stored(tree_weights(words, counts, floor, depth, prior, min_gain), "tree")
+    with Scratch(spark) as scratch:
+        words = scratch.stored(word_counts(training), "words")
+        total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        floor = float(total + distinct + 1)
+        bits = max(1, (total // BUCKET_TOKENS).bit_length())
+        counts = scratch.stored(sequence_counts(training, depth + 1, bits), "sequences")
+        weights = stored(tree_weights(words, counts, floor, depth, prior, min_gain, scratch.stored), "tree")
     frequent = F.col("n") >= HELD_SHARE * total
     top = weights.filter(frequent).select("seq", "base", "weight").toArrow()
     held = spark.sparkContext.broadcast(tuple(top.column(x).to_numpy() for x in ("seq", "base", "weight")))
