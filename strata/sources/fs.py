@@ -44,6 +44,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def hidden_entries(spark: SparkSession, root: str) -> list[str]:
     """Files and folders below ``root``, at any depth, whose names start with '_' or '.'."""
     fs, hpath = _fs_and_path(spark, root)
