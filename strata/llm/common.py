@@ -15,34 +15,36 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation, and
     generated row numbers stay as they were written.  The exact sizes of the written
-    table also let adaptive execution broadcast it when small and split its hot keys.  Shuffle
-    files of the write are removed once it ends, as nothing reads them again.
+    table also let adaptive execution broadcast it when small and split its hot keys.
     """
-    return _written(df, fresh_dir(df.sparkSession, label))
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 class Scratch:
-    """Stored tables that are needed for a while: those it has written are deleted when its block ends."""
+    """Stored tables of a job that needs much disk.
+
+    Shuffle files of each write are removed once it ends, as nothing reads them again.  When
+    the block ends, the tables written through it are deleted, except those to ``keep``.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark, self._made = spark, []
 
-    def stored(self, df: DataFrame, label: str) -> DataFrame:
-        """As the function of that name, until the block ends."""
+    def stored(self, df: DataFrame, label: str, keep: bool = False) -> DataFrame:
+        """As the function of that name."""
         path = fresh_dir(self._spark, label)
-        self._made.append(path)
-        return _written(df, path)
+        if not keep:
+            self._made.append(path)
+        before = self._spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP, before)
+        return self._spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self

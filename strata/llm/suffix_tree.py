@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,9 +98,10 @@ def marks(cells: np.ndarray, width: int) -> bytes:
 
 def bitmap(slices: DataFrame, bits: int) -> np.ndarray:
     """The marks of all buckets (bucket, marks), at most ``2**MAX_MARK_BITS`` of them, in order of hash."""
-    size = 1 << mark_width(bits) - 3
+    with Scratch(slices.sparkSession) as scratch:
+        found = scratch.stored(slices, "marks").toArrow()
+    size = len(found["marks"][0].as_buffer()) if len(found) else 1
     joined = np.zeros(size << bits, np.uint8)
-    found = stored(slices, "marks").toArrow()
     for bucket, part in zip(found["bucket"].to_pylist(), found["marks"]):
         at = bucket % (1 << bits) * size
         joined[at : at + size] = np.frombuffer(part.as_buffer(), np.uint8)
@@ -145,9 +146,8 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.mapInPandas(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def sequence_counts(training: DataFrame, longest: int, bits: int) -> DataFrame:
-    """Every sequence of two to ``longest`` words that occurs ``LEAST`` times or more, with its count."""
-    again = training.sparkSession.sparkContext.broadcast(bitmap(repeated_sequences(training, longest, bits), bits))
+def sequence_counts(training: DataFrame, longest: int, bits: int, again: Broadcast) -> DataFrame:
+    """Every sequence of two to ``longest`` words that occurs ``LEAST`` times or more, with its count; ``again`` marks them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,13 +246,15 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
         total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         floor = float(total + distinct + 1)
         bits = max(1, (total // BUCKET_TOKENS).bit_length())
-        counts = scratch.stored(sequence_counts(training, depth + 1, bits), "sequences")
-        weights = stored(tree_weights(words, counts, floor, depth, prior, min_gain, scratch.stored), "tree")
+        again = spark.sparkContext.broadcast(bitmap(repeated_sequences(training, depth + 1, bits), bits))
+        counts = scratch.stored(sequence_counts(training, depth + 1, bits, again), "sequences")
+        again.unpersist()
+        weights = scratch.stored(tree_weights(words, counts, floor, depth, prior, min_gain, scratch.stored), "tree", keep=True)
     frequent = F.col("n") >= HELD_SHARE * total
     top = weights.filter(frequent).select("seq", "base", "weight").toArrow()
     held = spark.sparkContext.broadcast(tuple(top.column(x).to_numpy() for x in ("seq", "base", "weight")))
     rare = weights.filter(~frequent).select(F.shiftright("seq", 64 - bits).cast("int").alias("bucket"), "seq", "base", "weight")
-    width = mark_width(bits)
+    width = max(3, mark_width(bits) - 1)  # the tree has fewer sequences than come again
 
     def mark(parts: pd.DataFrame) -> pd.DataFrame:
         cells = (parts["seq"].to_numpy().view(np.uint64) << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
@@ -304,7 +306,7 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
         return pd.DataFrame({"row": row, **dict(zip(SUMS, sums))}).astype({"n_known": "int64"})
 
     schema = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, tree double, bucket int, seqs binary, texts binary"
-    scored = stored(rows.mapInPandas(score, schema), "scores")
+    scored = Scratch(spark).stored(rows.mapInPandas(score, schema), "scores", keep=True)
     missing = scored.filter("bucket IS NOT NULL").select("row", "bucket", "seqs", "texts")
     found = missing.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "row bigint, n_known bigint, base double, tree double")
     found = found.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in SUMS))
