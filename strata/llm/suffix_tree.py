@@ -21,10 +21,10 @@ are marked by chance are dropped where they are counted or looked up.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,35 +33,64 @@ from strata.llm.common import Scratch, stored
 
 Keep = Callable[[DataFrame, str], DataFrame]  # how a table is stored
 
-END = b" "  # follows the last word; no word can equal it
+# Bytes of a text as codes: zero for ASCII white space, A-Z as a-z, and the code of the space for zero bytes.
+CODES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r \0", b"abcdefghijklmnopqrstuvwxyz\0\0\0\0\0\0 ")
+END = b"\0A\0"  # follows the last word; no word can equal it
+MAX_TEXTS = 1 << 16  # hashed at a time, so that two bytes tell them apart
+BLOCK = 1 << 18  # codes hashed at a time, more only for a longer word
 LEAST = 2  # occurrences in training from which a sequence can be in the tree
 HELD_SHARE = 2.0**-20  # of all training words; sequences at least as frequent are held by every task
 BUCKET_TOKENS = 1 << 20  # training words to each bucket of sequences
 MARK_BITS = 22  # log2 of the marks for each bucket, about sixteen to a sequence that comes again
+BATCH_BYTES = 3 << 20  # of text handed to Python at a time, about half a million words
 MAX_MARK_BITS = 31  # log2 of all marks of a bitmap, 256 MB; a fuller bitmap lets more sequences through
 
 
-def token_runs(texts: pd.Series, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens of consecutive texts, about ``size`` at a time: length of each text and hash of each token."""
-    tokens: list[bytes] = []
-    lengths: list[int] = []
+@lru_cache(maxsize=1)
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of an odd number and of its inverse, modulo 2**64."""
+    odd = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.full(length, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
+
+
+def word_hashes(codes: bytes) -> np.ndarray:
+    """Hash of every word; words end in zero bytes.  A word counts as the digits of a number, wherever it stands."""
+    found, start = [np.zeros(0, np.uint64)], 0
+    while start < len(codes):
+        end = codes.rfind(b"\0", start, start + BLOCK) + 1 or codes.index(b"\0", start) + 1
+        part = np.frombuffer(codes, np.uint8, end - start, start)
+        word = part > 0
+        first = np.flatnonzero(word & ~np.append(False, word[:-1]))
+        if len(first):
+            up, down = powers(max(BLOCK, len(part)))
+            found.append(np.add.reduceat(part * up[: len(part)], first) * down[first])
+        start = end
+    return mixed(np.concatenate(found))
+
+
+def token_runs(texts: pd.Series, size: int = BATCH_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of consecutive texts, about ``size`` bytes at a time: number in each text and hash of each token."""
+    run: list[bytes] = []
+    held = 0
     for at, text in enumerate(texts, 1):
-        words = (text or b"").lower().split()  # of bytes: A-Z only, ASCII white space only
-        tokens += words
-        tokens.append(END)
-        lengths.append(len(words) + 1)
-        if len(tokens) >= size or at == len(texts):
-            yield np.array(lengths), np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
-            tokens, lengths = [], []
+        run.append((text or b"").translate(CODES))
+        held += len(run[-1])
+        if held >= size or len(run) == MAX_TEXTS or at == len(texts):
+            hashes = word_hashes(END.join([*run, b""]))
+            yield np.diff(np.flatnonzero(hashes == word_hashes(END)), prepend=-1), hashes
+            run, held = [], 0
 
 
-def sequence_hash(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """Hash of a word sequence from those of its parts without the last and without the first word."""
-    x = prefix.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return (x ^ x >> np.uint64(32)).view(np.int64)
 
 
+def sequence_hash(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of a word sequence from those of its parts without the last and without the first word."""
+    return mixed(prefix.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64))
+
+
 def sequences(hashes: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For two words up to ``longest``: place of the last word, and hashes of sequence, prefix and suffix."""
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -84,6 +113,17 @@ def unpacked(blobs: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), kind)
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """Seven bytes of each hash; its bucket stands for the leading one."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def unpacked_hashes(blobs: pd.Series) -> np.ndarray:
+    """Hashes from ``packed``, with a leading byte of zero."""
+    found = unpacked(blobs, np.uint8).reshape(-1, 7)
+    return np.pad(found, ((0, 0), (0, 1))).view(np.int64).ravel()
+
+
 def mark_width(bits: int) -> int:
     """Log2 of the marks for each of ``2**bits`` buckets."""
     return max(3, min(MARK_BITS, MAX_MARK_BITS - bits))
@@ -241,7 +281,7 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     rows = documents.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
     training = rows.filter(~F.col("held_out")).select("text")
-    with Scratch(spark) as scratch:
+    with Scratch(spark, BATCH_BYTES) as scratch:
         words = scratch.stored(word_counts(training), "words")
         total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         floor = float(total + distinct + 1)
@@ -269,7 +309,7 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             done = 0
-            for lengths, hashes in token_runs(batch["text"]):
+            for lengths, hashes in token_runs(batch["text"], BATCH_BYTES // 2):
                 starts, text = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
                 at = keys.get_indexer(hashes)
                 bases, known, logs = base[at], at >= 0, base[at] + weight[at]
@@ -288,17 +328,17 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
                 kept = marked(listed.value, found)
                 found, text = found[kept], text[kept]
                 order = np.argsort(found)
-                found, text = found[order], text[order].astype(np.int32)
-                parts = [(row, bucket, found[x].tobytes(), text[x].tobytes()) for bucket, x in buckets(found, bits)]
+                found, text = found[order], text[order].astype(np.uint16)
+                parts = [(row, bucket, packed(found[x]), text[x].tobytes()) for bucket, x in buckets(found, bits)]
                 blobs = pd.DataFrame(parts, columns=["row", "bucket", "seqs", "texts"])
                 yield blobs.reindex(columns=[x.split()[0] for x in schema.split(", ")]).astype({"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "n_known": "Int64"})
                 row += len(lengths)
 
     def look_up(parts: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
-        tree = tree.sort_values("seq")
+        tree = tree.assign(seq=tree["seq"] & (1 << 56) - 1).sort_values("seq")
         keys, base, weight = (tree[x].to_numpy() for x in ("seq", "base", "weight"))
-        found, text = unpacked(parts["seqs"], np.int64), unpacked(parts["texts"], np.int32)
-        text = text + np.repeat(parts["row"].to_numpy(), parts["seqs"].map(len).to_numpy(dtype=np.int64) // 8)
+        found, text = unpacked_hashes(parts["seqs"]), unpacked(parts["texts"], np.uint16)
+        text = text + np.repeat(parts["row"].to_numpy(), parts["texts"].map(len).to_numpy(dtype=np.int64) // 2)
         at = np.searchsorted(keys, found)
         hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == found) if len(keys) else at[:0]
         at, (row, text) = at[hit], np.unique(text[hit], return_inverse=True)
@@ -306,7 +346,7 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
         return pd.DataFrame({"row": row, **dict(zip(SUMS, sums))}).astype({"n_known": "int64"})
 
     schema = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, tree double, bucket int, seqs binary, texts binary"
-    scored = Scratch(spark).stored(rows.mapInPandas(score, schema), "scores", keep=True)
+    scored = Scratch(spark, BATCH_BYTES).stored(rows.mapInPandas(score, schema), "scores", keep=True)
     missing = scored.filter("bucket IS NOT NULL").select("row", "bucket", "seqs", "texts")
     found = missing.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "row bigint, n_known bigint, base double, tree double")
     found = found.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in SUMS))

@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from strata.llm import suffix_tree
+from strata.llm.common import Scratch
 
 PRIOR, GAIN = 5.0, 12.0
 
@@ -68,3 +70,20 @@ def test_marks_are_found_again(bits):
         joined[at : at + size] = np.frombuffer(suffix_tree.marks(cells, width), np.uint8)
     assert suffix_tree.marked(joined, hashes).all()
     assert suffix_tree.marked(joined, ~hashes).mean() < 0.01
+
+
+def test_words_are_told_apart_by_their_bytes():
+    texts = [b"Ab\tAB \x0bab\x0c", None, b"", b"a \0 a\0 \0a \x1c", "\u00c4b \u00e4b\u00a0 A".encode(), b"x" * 600_000 + b" x\r\n" + b"X" * 600_000, b"ab " * 200_000]
+    words = [[*(x or b"").lower().split(), None] for x in texts]
+    for size in (1, 1 << 30):
+        lengths, hashes = (np.concatenate(x) for x in zip(*suffix_tree.token_runs(pd.Series(texts), size)))
+        assert lengths.tolist() == [len(x) for x in words]
+        pairs = set(zip([w for x in words for w in x], hashes.tolist()))
+        assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
+def test_python_gets_texts_in_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"size": [x["text"].str.len().sum()]}) for x in batches), "size long")
+    found = [x["size"] for x in Scratch(spark, suffix_tree.BATCH_BYTES).stored(sizes, "sizes").collect()]
+    assert sum(found) == 30_000_000 and max(found) < 1.1 * suffix_tree.BATCH_BYTES
