@@ -186,19 +186,19 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.mapInPandas(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def sequence_counts(training: DataFrame, longest: int, bits: int, again: Broadcast) -> DataFrame:
-    """Every sequence of two to ``longest`` words that occurs ``LEAST`` times or more, with its count; ``again`` marks them."""
+def sequence_counts(training: DataFrame, length: int, bits: int, again: Broadcast) -> DataFrame:
+    """Every sequence of ``length`` words that occurs ``LEAST`` times or more, with its count; ``again`` marks them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lengths, hashes in token_runs(batch["text"]):
-                for length, (_, *parts) in enumerate(sequences(hashes, lengths, longest), 2):
-                    kept = marked(again.value, parts[0])
-                    found, prefix, suffix = (x[kept] for x in parts)
-                    keys, first, n = np.unique(found, return_index=True, return_counts=True)
-                    columns = keys, prefix[first], suffix[first], n.astype(np.int32)
-                    rows = [(length, bucket, *(x[part].tobytes() for x in columns[1:])) for bucket, part in buckets(keys, bits)]
-                    yield pd.DataFrame(rows, columns=["length", "bucket", "prefix", "suffix", "n"])
+                *_, (_, *parts) = sequences(hashes, lengths, length)
+                kept = marked(again.value, parts[0])
+                found, prefix, suffix = (x[kept] for x in parts)
+                keys, first, n = np.unique(found, return_index=True, return_counts=True)
+                columns = prefix[first], suffix[first], n.astype(np.int32)
+                rows = [(bucket, *(x[part].tobytes() for x in columns)) for bucket, part in buckets(keys, bits)]
+                yield pd.DataFrame(rows, columns=["bucket", "prefix", "suffix", "n"])
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         prefix, suffix, n = (unpacked(parts[x], kind) for x, kind in (("prefix", np.int64), ("suffix", np.int64), ("n", np.int32)))
@@ -208,10 +208,10 @@ def sequence_counts(training: DataFrame, longest: int, bits: int, again: Broadca
         n = np.add.reduceat(n[order], starts, dtype=np.int64)
         keep = n >= LEAST
         first = order[starts[keep]]
-        return pd.DataFrame({"length": parts["length"].iloc[0], "seq": keys[keep], "prefix": prefix[first], "suffix": suffix[first], "n": n[keep]})
+        return pd.DataFrame({"seq": keys[keep], "prefix": prefix[first], "suffix": suffix[first], "n": n[keep]})
 
-    parts = training.mapInPandas(count, "length int, bucket int, prefix binary, suffix binary, n binary")
-    return parts.groupBy("length", "bucket").applyInPandas(merge, "length int, seq bigint, prefix bigint, suffix bigint, n bigint")
+    parts = training.mapInPandas(count, "bucket int, prefix binary, suffix binary, n binary")
+    return parts.groupBy("bucket").applyInPandas(merge, "seq bigint, prefix bigint, suffix bigint, n bigint")
 
 
 def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float, last: bool = False, keep: Keep = stored) -> tuple[DataFrame, DataFrame]:
@@ -249,19 +249,26 @@ def grow(shorter: DataFrame, counts: DataFrame, prior: float, min_gain: float, l
         return keep(level, "level"), states.withColumnRenamed("prefix", "seq")
 
 
-def tree_weights(words: DataFrame, counts: DataFrame, floor: float, depth: int, prior: float, min_gain: float, keep: Keep = stored) -> DataFrame:
-    """Every sequence of the tree: seq, n, base (of single words, above that of unseen ones) and weight."""
+def tree_weights(words: DataFrame, counts: Callable[[int, Scratch], DataFrame], floor: float, depth: int, prior: float, min_gain: float, keep: Keep = stored) -> DataFrame:
+    """Every sequence of the tree: seq, n, base (of single words, above that of unseen ones) and weight.
+
+    ``counts`` stores the sequences of a length.  Each length is counted when its level grows and
+    deleted after it, so that only one length at a time takes up disk.
+    """
     none = F.lit(0.0)
     level = words.select(F.col("token").alias("seq"), "n", F.log10((F.col("n") + 1) / F.lit(floor)).alias("log"))
     weights = level.select("seq", "n", F.log10(F.col("n") + 1.0).alias("base"), none.alias("weight"))
     for length in range(2, depth + 2):
-        level, states = grow(level, counts.filter(F.col("length") == length), prior, min_gain, length == depth + 1, keep)
+        with Scratch(words.sparkSession, BATCH_BYTES) as scratch:
+            level, states = grow(level, counts(length, scratch), prior, min_gain, length == depth + 1, keep)
         weights = weights.unionByName(level.select("seq", "n", none.alias("base"), F.col("gain").alias("weight")))
         weights = weights.unionByName(states.select("seq", F.lit(0).cast("bigint").alias("n"), none.alias("base"), F.col("back").alias("weight")))
     return weights.groupBy("seq").agg(*(F.sum(x).alias(x) for x in ("n", "base", "weight"))).filter("base > 0 OR weight != 0")
 
 
-SUMS = ["n_known", "base", "tree"]
+# What is known of each text, and what is summed over its sequences.
+DOCUMENT = np.dtype([("doc_id", np.int64), ("no_id", bool), ("held_out", bool), ("n_tokens", np.int64)])
+SUMS = {"n_known": np.int32, "base": np.float64, "tree": np.float64}
 
 
 def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float = 12.0, depth: int = 2) -> DataFrame:
@@ -275,22 +282,48 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     training), train_tokens, base_score (log10 probability by add-one word frequencies) and
     score (by the tree).  A null text counts as empty and consists of the end token; a null
     doc_id is training text; repeated rows count as often as they come; an empty table
-    gives an empty result; other columns are ignored.
+    gives an empty result; other columns are ignored.  Rows are told apart by their place, so
+    they must come in the same order when Spark repeats a task, as they do from files.
     """
     spark = documents.sparkSession
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    rows = documents.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
+    doc_id = F.col("doc_id").cast("bigint")
+    rows = documents.select(
+        F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("no_id"), held_out.alias("held_out"), F.col("text").cast("binary").alias("text")
+    )
     training = rows.filter(~F.col("held_out")).select("text")
-    with Scratch(spark, BATCH_BYTES) as scratch:
-        words = scratch.stored(word_counts(training), "words")
-        total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        floor = float(total + distinct + 1)
-        bits = max(1, (total // BUCKET_TOKENS).bit_length())
-        again = spark.sparkContext.broadcast(bitmap(repeated_sequences(training, depth + 1, bits), bits))
-        counts = scratch.stored(sequence_counts(training, depth + 1, bits, again), "sequences")
-        again.unpersist()
-        weights = scratch.stored(tree_weights(words, counts, floor, depth, prior, min_gain, scratch.stored), "tree", keep=True)
-    frequent = F.col("n") >= HELD_SHARE * total
+    with Scratch(spark, BATCH_BYTES) as whole:
+        with Scratch(spark, BATCH_BYTES) as scratch:
+            words = scratch.stored(word_counts(training), "words")
+            total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+            floor = float(total + distinct + 1)
+            bits = max(1, (total // BUCKET_TOKENS).bit_length())
+            again = spark.sparkContext.broadcast(bitmap(repeated_sequences(training, depth + 1, bits), bits))
+
+            def counts(length: int, level: Scratch) -> DataFrame:
+                found = level.stored(sequence_counts(training, length, bits, again), "sequences")
+                if length > depth:
+                    again.destroy()  # the longest come last, and executors keep a copy on disk
+                return found
+
+            weights = whole.stored(tree_weights(words, counts, floor, depth, prior, min_gain, scratch.stored), "tree")
+        sums = whole.stored(text_sums(rows, weights, HELD_SHARE * total, bits, depth), "scores", keep=True)
+    unseen = F.col("n_tokens") * F.log10(F.lit(floor))
+    return sums.select(
+        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("base") - unseen).alias("base_score"), (F.col("tree") - unseen).alias("score"),
+    )
+
+
+def text_sums(rows: DataFrame, weights: DataFrame, held_from: float, bits: int, depth: int) -> DataFrame:
+    """Known tokens of each text, and the sums of base and weight over its sequences.
+
+    Sequences that occur ``held_from`` times or more are held by every task.  The others go to
+    their part of the tree, and their sums go back to the texts they came with, both packed by
+    run of texts.  Nothing is stored on the way, as these are the largest tables of the job.
+    """
+    spark = rows.sparkSession
+    frequent = F.col("n") >= held_from
     top = weights.filter(frequent).select("seq", "base", "weight").toArrow()
     held = spark.sparkContext.broadcast(tuple(top.column(x).to_numpy() for x in ("seq", "base", "weight")))
     rare = weights.filter(~frequent).select(F.shiftright("seq", 64 - bits).cast("int").alias("bucket"), "seq", "base", "weight")
@@ -306,7 +339,7 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, base, weight = held.value
         keys, base, weight = pd.Index(keys), np.append(base, 0.0), np.append(weight, 0.0)  # the last for those not held
-        row = TaskContext.get().partitionId() << 36
+        run = TaskContext.get().partitionId() << 32
         for batch in batches:
             done = 0
             for lengths, hashes in token_runs(batch["text"], BATCH_BYTES // 2):
@@ -318,41 +351,47 @@ def score_documents(documents: DataFrame, prior: float = 5.0, min_gain: float =
                     at = keys.get_indexer(found)
                     logs[last] += weight[at]
                     rest.append((found[at < 0], text[last[at < 0]]))
-                ids = batch.iloc[done : done + len(lengths)][["doc_id", "held_out"]].astype({"doc_id": "Int64", "held_out": "boolean"})
+                texts = np.zeros(len(lengths), DOCUMENT)
+                for name in DOCUMENT.names[:-1]:
+                    texts[name] = batch[name].iloc[done : done + len(lengths)]
+                texts["n_tokens"] = lengths
                 done += len(lengths)
-                yield ids.assign(
-                    row=row + np.arange(len(lengths)), n_tokens=lengths, n_known=np.add.reduceat(known, starts, dtype=np.int64),
-                    base=np.add.reduceat(bases, starts), tree=np.add.reduceat(logs, starts), bucket=pd.array([None] * len(lengths), "Int32"), seqs=None, texts=None,
-                )
+                sums = (np.add.reduceat(x, starts, dtype=kind).tobytes() for x, kind in zip((known, bases, logs), SUMS.values()))
                 found, text = (np.concatenate(x) for x in zip(*rest))
                 kept = marked(listed.value, found)
                 found, text = found[kept], text[kept]
                 order = np.argsort(found)
                 found, text = found[order], text[order].astype(np.uint16)
-                parts = [(row, bucket, packed(found[x]), text[x].tobytes()) for bucket, x in buckets(found, bits)]
-                blobs = pd.DataFrame(parts, columns=["row", "bucket", "seqs", "texts"])
-                yield blobs.reindex(columns=[x.split()[0] for x in schema.split(", ")]).astype({"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "n_known": "Int64"})
-                row += len(lengths)
+                parts = [(run, bucket, packed(found[x]), text[x].tobytes(), None, None, None, None) for bucket, x in buckets(found, bits)]
+                own = run, run % (1 << bits) - (1 << bits - 1), None, np.arange(len(lengths), dtype=np.uint16).tobytes(), texts.tobytes(), *sums
+                yield pd.DataFrame([own, *parts], columns=["run", "bucket", "seqs", "texts", "documents", *SUMS])
+                run += 1
 
     def look_up(parts: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
         tree = tree.assign(seq=tree["seq"] & (1 << 56) - 1).sort_values("seq")
         keys, base, weight = (tree[x].to_numpy() for x in ("seq", "base", "weight"))
-        found, text = unpacked_hashes(parts["seqs"]), unpacked(parts["texts"], np.uint16)
-        text = text + np.repeat(parts["row"].to_numpy(), parts["texts"].map(len).to_numpy(dtype=np.int64) // 2)
+        own = parts["seqs"].isna()
+        asked = parts[~own]
+        found, text = unpacked_hashes(asked["seqs"]), unpacked(asked["texts"], np.uint16)
+        text = text + (np.repeat(np.arange(len(asked)), asked["texts"].map(len).to_numpy(dtype=np.int64) // 2) << 16)
         at = np.searchsorted(keys, found)
         hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == found) if len(keys) else at[:0]
-        at, (row, text) = at[hit], np.unique(text[hit], return_inverse=True)
-        sums = (np.bincount(text, x, len(row)) for x in (base[at] > 0, base[at], base[at] + weight[at]))
-        return pd.DataFrame({"row": row, **dict(zip(SUMS, sums))}).astype({"n_known": "int64"})
-
-    schema = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, tree double, bucket int, seqs binary, texts binary"
-    scored = Scratch(spark, BATCH_BYTES).stored(rows.mapInPandas(score, schema), "scores", keep=True)
-    missing = scored.filter("bucket IS NOT NULL").select("row", "bucket", "seqs", "texts")
-    found = missing.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, "row bigint, n_known bigint, base double, tree double")
-    found = found.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in SUMS))
-    n_known, base, tree = (F.col(x) + F.coalesce(f"more_{x}", F.lit(0)) for x in SUMS)
-    unseen = F.col("n_tokens") * F.log10(F.lit(floor))
-    return scored.filter("bucket IS NULL").join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (base - unseen).alias("base_score"), (tree - unseen).alias("score"),
+        at, (text, place) = at[hit], np.unique(text[hit], return_inverse=True)
+        sums = [np.bincount(place, x, len(text)).astype(kind) for x, kind in zip((base[at] > 0, base[at], base[at] + weight[at]), SUMS.values())]
+        ends = np.searchsorted(text, np.arange(len(asked) + 1) << 16)
+        columns = text.astype(np.uint16), *sums
+        rows = [(run, None, *(x[start:end].tobytes() for x in columns)) for run, start, end in zip(asked["run"], ends, ends[1:]) if start < end]
+        names = ["run", "documents", "texts", *SUMS]
+        return pd.DataFrame([*parts.loc[own, names].itertuples(index=False, name=None), *rows], columns=names)
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        texts = pd.DataFrame(unpacked(parts["documents"].dropna(), DOCUMENT))
+        at = unpacked(parts["texts"], np.uint16)
+        return texts.assign(**{x: np.bincount(at, unpacked(parts[x], kind), len(texts)) for x, kind in SUMS.items()}).astype({"n_known": np.int64})
+
+    sums = "documents binary, n_known binary, base binary, tree binary"
+    asked = rows.mapInPandas(score, f"run bigint, bucket int, seqs binary, texts binary, {sums}")
+    found = asked.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(look_up, f"run bigint, documents binary, texts binary, {sums.split(', ', 1)[1]}")
+    return found.groupBy("run").applyInPandas(
+        add_up, "doc_id bigint, no_id boolean, held_out boolean, n_tokens bigint, n_known bigint, base double, tree double"
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tempfile
 import zlib
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from strata.llm import suffix_tree
+from strata.llm import common, suffix_tree
 from strata.llm.common import Scratch
 
 PRIOR, GAIN = 5.0, 12.0
@@ -87,3 +88,11 @@ def test_python_gets_texts_in_small_batches(spark):
     sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"size": [x["text"].str.len().sum()]}) for x in batches), "size long")
     found = [x["size"] for x in Scratch(spark, suffix_tree.BATCH_BYTES).stored(sizes, "sizes").collect()]
     assert sum(found) == 30_000_000 and max(found) < 1.1 * suffix_tree.BATCH_BYTES
+
+
+def test_only_the_scores_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "fresh_dir", lambda _, label: tempfile.mkdtemp(prefix=f"{label}-", dir=tmp_path) + "/table")
+    texts = spark.range(300).selectExpr("id AS doc_id", "concat('again and again ', id % 7, ' times ', id) AS text")
+    assert suffix_tree.score_documents(texts).count() == 300
+    (left,) = tmp_path.glob("*/table")
+    assert set(spark.read.parquet(str(left)).columns) == {"doc_id", "no_id", "held_out", "n_tokens", "n_known", "base", "tree"}
